@@ -1,0 +1,30 @@
+"""Split one CSV line into its fields with Spark's own regex functions.
+
+A field is either a double-quoted run (a doubled quote inside stands for one
+quote) or any run without commas. The line is prefixed with a comma so that
+every field is "a comma and what follows it"; fields are matched left to right
+with possessive quantifiers, so a line is scanned once however long its quoted
+fields are. A quoted field loses its quotes; nothing else is trimmed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+# One field after its comma. The quoted alternative must end right before a
+# comma or the end of the line; otherwise (an unclosed quote) the field is
+# taken as plain text.
+FIELD_PATTERN = r',("(?:[^"]++|"")*+"(?=,|$)|[^,]*+)'
+
+
+def split_fields(line: Column) -> Column:
+    """Array of field texts, quotes removed from quoted fields (an empty line has one field)."""
+    raw = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(FIELD_PATTERN), 1)
+    return F.transform(raw, _unquote)
+
+
+def _unquote(field: Column) -> Column:
+    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
+    inner = F.substr(field, F.lit(2), F.length(field) - 2)
+    return F.when(quoted, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
