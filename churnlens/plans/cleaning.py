@@ -17,19 +17,23 @@ TOTAL_AS_DECIMAL_SQL = (
     "THEN TRY_CAST(trim(TotalCharges) AS DECIMAL(6,2)) END"
 )
 
-# Rows with a usable TotalCharges, as decimal, before the service recode.
-TYPED_SUBSCRIBERS_SQL = f"""
+
+def typed_subscribers_sql(source: str) -> str:
+    """Rows of ``source`` with a usable TotalCharges, as decimal, before the service recode."""
+    return f"""
 SELECT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService,
        MultipleLines, InternetService, OnlineSecurity, OnlineBackup, DeviceProtection,
        TechSupport, StreamingTV, StreamingMovies, Contract, PaperlessBilling, PaymentMethod,
        MonthlyCharges, {TOTAL_AS_DECIMAL_SQL} AS TotalCharges, Churn
-FROM subscribers
+FROM {source}
 WHERE {TOTAL_AS_DECIMAL_SQL} IS NOT NULL
 """
 
-# The cleaned subscribers: typed rows with 'No internet service' folded into
-# 'No' in OnlineSecurity and TechSupport.
-CLEAN_SUBSCRIBERS_SQL = f"""
+
+def clean_subscribers_sql(source: str) -> str:
+    """Cleaned rows of ``source``: typed, 'No internet service' folded into 'No'
+    in OnlineSecurity and TechSupport."""
+    return f"""
 SELECT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneService,
        MultipleLines, InternetService,
        CASE WHEN OnlineSecurity = 'No internet service' THEN 'No' ELSE OnlineSecurity END AS OnlineSecurity,
@@ -37,9 +41,13 @@ SELECT customerID, gender, SeniorCitizen, Partner, Dependents, tenure, PhoneServ
        CASE WHEN TechSupport = 'No internet service' THEN 'No' ELSE TechSupport END AS TechSupport,
        StreamingTV, StreamingMovies, Contract, PaperlessBilling, PaymentMethod,
        MonthlyCharges, TotalCharges, Churn
-FROM ({TYPED_SUBSCRIBERS_SQL}) typed
+FROM ({typed_subscribers_sql(source)}) typed
 """
 
+
+TYPED_SUBSCRIBERS_SQL = typed_subscribers_sql("subscribers")
+CLEAN_SUBSCRIBERS_SQL = clean_subscribers_sql("subscribers")
+
 _STRING_COLUMNS = [n for n, t in S.SUBSCRIBER_FIELDS if t.typeName() == "string"]
 
 SINGLE_SPACE_COUNTS_SQL = " UNION ALL ".join(
