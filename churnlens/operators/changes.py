@@ -92,28 +92,49 @@ def latest_change_per_subscriber(changes: DataFrame) -> DataFrame:
     )
 
 
-def merge_changes(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
-    """The subscriber table after applying the change feed in source order.
+def latest_records(changes: DataFrame) -> DataFrame:
+    """Per customerID, its last valid change with the full record: ``customerID, last``.
 
-    Keys whose last valid change is an insert or update get exactly that
-    record (both mean upsert); keys whose last change is a delete disappear;
-    keys without a valid change keep their rows as they are. Bad-op changes
-    are never applied. Merging the same changes again gives the same table.
+    Copies and repeats do not change a max, so no dedupe shuffle is needed,
+    and partial results (e.g. one per micro-batch) combine by taking the max
+    again.
     """
-    record = S.RECORD_COLUMNS
-    # Copies and repeats do not change a max, so no dedupe shuffle is needed.
-    last = (
+    return (
         changes.where(is_valid_op())
         .groupBy("customerID")
-        .agg(F.max(_order_key("op", *record)).alias("last"))
+        .agg(F.max(_order_key("op", *S.RECORD_COLUMNS)).alias("last"))
     )
-    upserts = last.where(F.col("last.op") != F.lit(S.DELETE_OP)).select(
+
+
+def combine_latest(latest: DataFrame) -> DataFrame:
+    """Fold several partial ``latest_records`` results into one row per key."""
+    return latest.groupBy("customerID").agg(F.max("last").alias("last"))
+
+
+def apply_latest(subscribers: DataFrame, latest: DataFrame) -> DataFrame:
+    """Apply per-key last changes to a subscriber table.
+
+    Keys whose last change is an insert or update get exactly that record
+    (both mean upsert); keys whose last change is a delete disappear; keys
+    without a change keep their rows as they are, repeats included.
+    """
+    record = S.RECORD_COLUMNS
+    upserts = latest.where(F.col("last.op") != F.lit(S.DELETE_OP)).select(
         "customerID", *[F.col(f"last.{c}").alias(c) for c in record]
     )
-    untouched = subscribers.join(last.select("customerID"), on="customerID", how="left_anti")
+    untouched = subscribers.join(latest.select("customerID"), on="customerID", how="left_anti")
     return untouched.select(*S.SUBSCRIBER_COLUMNS).unionByName(upserts.select(*S.SUBSCRIBER_COLUMNS))
 
 
+def merge_changes(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
+    """The subscriber table after applying the change feed in source order.
+
+    Bad-op changes are never applied. Merging the same changes again gives
+    the same table, whatever their arrival order or number of copies.
+    """
+    return apply_latest(subscribers, latest_records(changes))
+
+
 def previous_change(changes: DataFrame, payload: Sequence[str]) -> DataFrame:
     """Each change with the payload of the key's previous change in source order.
 

@@ -38,13 +38,15 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("export_id", F.col("line").alias("header"))
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Add ``kind`` (header, empty, repeated_header, data) and ``fields`` to each line.
 
-    ``fields`` is only computed for data lines. A file without a line 1 has
-    no header, so none of its lines counts as a repeated header.
+    ``headers`` (export_id, header) defaults to the line 1 of each file among
+    ``lines``. ``fields`` is only computed for data lines. A file without a
+    line 1 has no header, so none of its lines counts as a repeated header.
     """
-    joined = lines.join(file_headers(lines), on="export_id", how="left")
+    known = file_headers(lines) if headers is None else headers
+    joined = lines.join(known, on="export_id", how="left")
     kind = (
         F.when(F.col("line_no") == 1, F.lit(HEADER))
         .when(F.col("line") == F.lit(""), F.lit(EMPTY))
