@@ -100,9 +100,10 @@ def _pearson_aggs(x: Column, y: Column) -> list[Column]:
     xm = F.when(both, x.cast(T.DoubleType()))
     ym = F.when(both, y.cast(T.DoubleType()))
     denominator = F.stddev_samp(xm) * F.stddev_samp(ym)
-    r = F.when(denominator > 0, F.covar_samp(xm, ym) / denominator)
-    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
-    return [F.count_if(both), clipped]
+    # Clip rounding noise into [-1, 1]; least and greatest skip NULLs, so the
+    # clip sits inside the condition that leaves an undefined r NULL.
+    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_samp(xm, ym) / denominator))
+    return [F.count_if(both), F.when(denominator > 0, clipped)]
 
 
 def correlations(df: DataFrame, pairs: Sequence[tuple[str | tuple[str, Column], str | tuple[str, Column]]]) -> DataFrame:

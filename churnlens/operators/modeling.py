@@ -82,6 +82,20 @@ def labelled_rows(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
     return feature_rows(clean).where(F.col(label).isin(S.RETAINED, S.CHURNED))
 
 
+def training_frame(train: DataFrame, partitions: int, key: str = S.KEY) -> DataFrame:
+    """Training rows spread over ``partitions`` tasks in a repeatable layout.
+
+    Tree induction samples rows per partition, so the same rows must land in
+    the same partitions in the same order for a refit to give the same model:
+    rows are hash-partitioned by key and sorted within each partition.
+    """
+    return (
+        train.repartition(max(partitions, 1), key)
+        .sortWithinPartitions(key, *FEATURE_COLUMNS, "label")
+        .select("label", "features")
+    )
+
+
 def _binary_training_frame(train: DataFrame) -> DataFrame:
     """Training rows with the label's category metadata removed.
 

@@ -180,7 +180,7 @@ def fitted_model_path(spark: SparkSession, root: str, kind: str = "gbt", seed: i
     if memo in _FITTED:
         return _FITTED[memo]
     prepared = prepare(spark, root, seed)
-    train = prepared.train.select("label", "features").persist()
+    train = M.training_frame(prepared.train, spark.sparkContext.defaultParallelism).persist()
     try:
         model = M.fit_gbt(train, seed) if kind == "gbt" else M.fit_random_forest(train, seed)
     finally:

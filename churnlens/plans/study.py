@@ -121,8 +121,10 @@ def run_churn_study(
     positive, negative = M.label_of(indexer, S.CHURNED), M.label_of(indexer, S.RETAINED)
     labelled = indexer.transform(M.add_features(M.labelled_rows(clean))).withColumn(
         "split", M.split_column(S.KEY, seed)
-    ).select(S.KEY, "label", "features", "split")
-    train = labelled.where(F.col("split") == "train").select("label", "features").persist()
+    ).select(S.KEY, *M.FEATURE_COLUMNS, "label", "features", "split")
+    train = M.training_frame(
+        labelled.where(F.col("split") == "train"), spark.sparkContext.defaultParallelism
+    ).persist()
     try:
         model = M.fit_gbt(train, seed)
     finally:
