@@ -97,3 +97,14 @@ def clean_subscribers(
 ) -> DataFrame:
     """The study's cleaning: usable decimal ``TotalCharges`` and folded service values."""
     return recode_category(typed_subscribers(df), recode_columns)
+
+
+def total_defects(df: DataFrame, column: str = S.TOTAL) -> DataFrame:
+    """Single-space cells, and NULL-or-empty cells before and after the blank repair, in one pass."""
+    value = F.col(column)
+    repaired = F.nullif(value, F.lit(" "))
+    return df.agg(
+        F.count_if(value == F.lit(" ")).alias("n_single_space_before"),
+        F.count_if(value.isNull() | (value == F.lit(""))).alias("n_missing_before"),
+        F.count_if(repaired.isNull() | (repaired == F.lit(""))).alias("n_missing_after"),
+    )

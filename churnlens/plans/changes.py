@@ -49,6 +49,17 @@ def quarantine_bad_ops(spark: SparkSession, root: str) -> tuple[DataFrame, DataF
     return CH.split_valid(tables.subscriber_changes(spark, root))
 
 
+QUARANTINED_CHANGES_SQL = (
+    f"SELECT DISTINCT * FROM subscriber_changes WHERE op IS NULL OR op NOT IN {_VALID_OPS_SQL}"
+)
+
+
+def quarantined_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Bad-op changes, each once, with all their columns: what no merge may apply."""
+    _, bad = quarantine_bad_ops(spark, root)
+    return CH.dedupe_changes(bad)
+
+
 LATEST_CHANGE_SQL = (
     f"SELECT customerID, change_id, op, changed_at, CAST(n_changes AS BIGINT) AS n_changes FROM ({LAST_VALID_CHANGES_SQL}) l"
 )

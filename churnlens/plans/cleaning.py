@@ -126,19 +126,23 @@ def cleaned_subscribers(spark: SparkSession, root: str) -> DataFrame:
 def write_clean_subscribers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Clean the extract, write it as Parquet, and return the written table.
 
-    The before/after defect counts the study prints are available from
-    :func:`cleaning_report`.
+    The TotalCharges defect counts before and after the blank repair are
+    written beside the rows, in ``<out>/defects``.
     """
     target = out or shared_path(spark, "tables", "clean_subscribers")
-    cleaned_subscribers(spark, root).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
-
-
-def cleaning_report(spark: SparkSession, root: str) -> DataFrame:
-    """Single-space TotalCharges before, and missing ones after, the blank replacement."""
-    raw = _raw(spark, root)
-    total = F.col(S.TOTAL)
-    return raw.agg(
-        F.count_if(total == F.lit(" ")).alias("n_single_space_before"),
-        F.count_if(F.nullif(total, F.lit(" ")).isNull() | (total == F.lit(""))).alias("n_missing_after"),
-    )
+    total_defects(spark, root).write.mode("overwrite").parquet(f"{target}/defects")
+    cleaned_subscribers(spark, root).write.mode("overwrite").parquet(f"{target}/rows")
+    return spark.read.parquet(f"{target}/rows")
+
+
+TOTAL_DEFECTS_SQL = (
+    "SELECT CAST(count(*) FILTER (WHERE TotalCharges = ' ') AS BIGINT) AS n_single_space_before, "
+    "CAST(count(*) FILTER (WHERE TotalCharges IS NULL OR TotalCharges = '') AS BIGINT) AS n_missing_before, "
+    "CAST(count(*) FILTER (WHERE TotalCharges IS NULL OR TotalCharges IN ('', ' ')) AS BIGINT) AS n_missing_after "
+    "FROM subscribers"
+)
+
+
+def total_defects(spark: SparkSession, root: str) -> DataFrame:
+    """Single-space TotalCharges, and NULL-or-empty ones before and after the blank repair."""
+    return C.total_defects(_raw(spark, root))

@@ -96,6 +96,19 @@ def quarantine_category_rows(spark: SparkSession, root: str) -> tuple[DataFrame,
     return Q.split_by_domain(raw, _allowed(spark, root, raw))
 
 
+QUARANTINED_SUBSCRIBER_ROWS_SQL = "SELECT * FROM subscribers s WHERE " + " OR ".join(
+    f"(s.{c} IS NOT NULL AND CAST(s.{c} AS VARCHAR) NOT IN "
+    f"(SELECT value FROM value_domains WHERE column_name = '{c}'))"
+    for c in DOMAIN_COLUMNS
+)
+
+
+def quarantined_subscriber_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Subscriber rows holding at least one category value outside its domain."""
+    _, quarantined = quarantine_category_rows(spark, root)
+    return quarantined
+
+
 def _standardized_sql(column: str) -> str:
     return (
         f"COALESCE((SELECT min(d.value) FROM value_domains d WHERE d.column_name = '{column}' "

@@ -44,17 +44,6 @@ def read_extract(spark: SparkSession, path: str, input_format: str = "parquet")
     return spark.read.parquet(path).select(*[F.col(n).cast(t).alias(n) for n, t in S.SUBSCRIBER_FIELDS])
 
 
-def total_defects(raw: DataFrame) -> DataFrame:
-    """Single-space TotalCharges before, and NULL-or-empty ones after, the blank repair."""
-    total = F.col(S.TOTAL)
-    repaired = F.nullif(total, F.lit(" "))
-    return raw.agg(
-        F.count_if(total == F.lit(" ")).alias("n_single_space_before"),
-        F.count_if(total.isNull() | (total == F.lit(""))).alias("n_missing_before"),
-        F.count_if(repaired.isNull() | (repaired == F.lit(""))).alias("n_missing_after"),
-    )
-
-
 def _long(df: DataFrame, report: str, item: Column, metrics: list[str]) -> DataFrame:
     """Reshape metric columns into (report, item, metric, value) rows."""
     pairs = F.array(*[
@@ -112,7 +101,7 @@ def run_churn_study(
     typed = C.typed_subscribers(raw)
     clean = C.recode_category(typed)
 
-    defects = total_defects(raw)
+    defects = C.total_defects(raw)
     exploration = exploration_report(clean, typed)
     defects.write.mode("overwrite").parquet(f"{target}/defects")
     exploration.write.mode("overwrite").parquet(f"{target}/exploration")

@@ -22,6 +22,8 @@ PAIRS = [
     (CL.total_as_decimal, CL.TOTAL_AS_DECIMAL_ROWS_SQL),
     (CL.recoded_services, CL.RECODED_SERVICES_SQL),
     (CL.cleaned_subscribers, CL.CLEAN_SUBSCRIBERS_SQL),
+    (CL.write_clean_subscribers, CL.CLEAN_SUBSCRIBERS_SQL),
+    (CL.total_defects, CL.TOTAL_DEFECTS_SQL),
     (EX.count_rows, EX.ROW_COUNT_SQL),
     (EX.first_study_columns, EX.FIRST_STUDY_COLUMNS_SQL),
     (EX.churned_segment, EX.CHURNED_SEGMENT_SQL),
@@ -45,6 +47,7 @@ PAIRS = [
     (QU.standardized_categories, QU.STANDARDIZED_CATEGORIES_SQL),
     (QU.repeated_subscriber_ids, QU.REPEATED_SUBSCRIBER_IDS_SQL),
     (QU.distinct_subscriber_rows, QU.DISTINCT_SUBSCRIBER_ROWS_SQL),
+    (QU.quarantined_subscriber_rows, QU.QUARANTINED_SUBSCRIBER_ROWS_SQL),
     (CH.distinct_changes, CH.DISTINCT_CHANGES_SQL),
     (CH.change_problems, CH.CHANGE_PROBLEMS_SQL),
     (CH.latest_change, CH.LATEST_CHANGE_SQL),
@@ -53,6 +56,8 @@ PAIRS = [
     (CH.monthly_churn_transitions, CH.MONTHLY_CHURN_TRANSITIONS_SQL),
     (CH.most_changed_subscribers, CH.MOST_CHANGED_SUBSCRIBERS_SQL),
     (CH.daily_change_counts, CH.DAILY_CHANGE_COUNTS_SQL),
+    (CH.quarantined_changes, CH.QUARANTINED_CHANGES_SQL),
+    (CH.write_merged_subscribers, CH.MERGED_SUBSCRIBERS_SQL),
     (MD.model_features, MD.MODEL_FEATURES_SQL),
     (MD.label_numbers, MD.LABEL_NUMBERS_SQL),
     (MD.train_test_split, MD.TRAIN_TEST_SPLIT_SQL),
