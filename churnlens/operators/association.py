@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens import schema as S
+from churnlens.functions import sqltext as Q
 
 
 def as_text(df: DataFrame, column: str) -> Column:
@@ -90,52 +91,44 @@ def churn_rate_by_attribute(df: DataFrame, attributes: Sequence[str], label: str
     return pairs.groupBy("attribute", "value").agg(*_rate_aggs(label, positive))
 
 
-def _pearson_aggs(x: Column, y: Column) -> list[Column]:
+def _pearson_sql(x: str, y: str, k: int) -> list[str]:
     """n and Pearson's r over the rows where both values are present.
 
     NULL is never read as 0, and r is NULL (not an error) when it is
-    undefined: fewer than two pairs or a constant side.
+    undefined: fewer than two pairs or a constant side. Rounding noise is
+    clipped into [-1, 1] inside that condition, since least and greatest
+    skip NULLs.
     """
-    both = x.isNotNull() & y.isNotNull()
-    xm = F.when(both, x.cast(T.DoubleType()))
-    ym = F.when(both, y.cast(T.DoubleType()))
-    denominator = F.stddev_samp(xm) * F.stddev_samp(ym)
-    # Clip rounding noise into [-1, 1]; least and greatest skip NULLs, so the
-    # clip sits inside the condition that leaves an undefined r NULL.
-    clipped = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), F.covar_samp(xm, ym) / denominator))
-    return [F.count_if(both), F.when(denominator > 0, clipped)]
+    both = f"({x} IS NOT NULL AND {y} IS NOT NULL)"
+    xm = f"(CASE WHEN {both} THEN CAST({x} AS DOUBLE) END)"
+    ym = f"(CASE WHEN {both} THEN CAST({y} AS DOUBLE) END)"
+    denominator = f"(stddev_samp({xm}) * stddev_samp({ym}))"
+    r = f"greatest(-1.0D, least(1.0D, covar_samp({xm}, {ym}) / {denominator}))"
+    return [f"count_if({both}) AS n{k}", f"CASE WHEN {denominator} > 0 THEN {r} END AS r{k}"]
 
 
-def correlations(df: DataFrame, pairs: Sequence[tuple[str | tuple[str, Column], str | tuple[str, Column]]]) -> DataFrame:
+def correlations(df: DataFrame, pairs: Sequence[tuple[str | tuple[str, str], str | tuple[str, str]]]) -> DataFrame:
     """Pearson correlation of each (left, right) pair, all in one aggregation.
 
-    A side is a column name or a (name, expression) pair for derived values.
-    Returns ``left_column, right_column, n, pearson`` in the order given.
+    A side is a column name or a (name, SQL expression) pair for derived
+    values. Returns ``left_column, right_column, n, pearson`` in the order given.
     """
     def resolve(side):
-        return (side, F.col(side)) if isinstance(side, str) else side
+        return (side, Q.ident(side)) if isinstance(side, str) else side
 
-    aggs: list[Column] = []
-    labels = []
-    for i, (left, right) in enumerate(pairs):
+    aggs: list[str] = []
+    structs: list[str] = []
+    for k, (left, right) in enumerate(pairs):
         (ln, lx), (rn, rx) = resolve(left), resolve(right)
-        n, r = _pearson_aggs(lx, rx)
-        aggs += [n.alias(f"n{i}"), r.alias(f"r{i}")]
-        labels.append((ln, rn))
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(ln).alias("left_column"),
-            F.lit(rn).alias("right_column"),
-            F.col(f"n{i}").alias("n"),
-            F.col(f"r{i}").alias("pearson"),
+        aggs += _pearson_sql(lx, rx, k)
+        structs.append(
+            f"named_struct('left_column', {Q.literal(ln)}, 'right_column', {Q.literal(rn)}, "
+            f"'n', n{k}, 'pearson', r{k})"
         )
-        for i, (ln, rn) in enumerate(labels)
-    ]
-    return wide.select(F.inline(F.array(*structs)))
+    return df.selectExpr(*aggs).selectExpr(Q.rows_from_struct_array(structs))
 
 
-def correlation_matrix(df: DataFrame, variables: Sequence[str | tuple[str, Column]]) -> DataFrame:
+def correlation_matrix(df: DataFrame, variables: Sequence[str | tuple[str, str]]) -> DataFrame:
     """Correlations of every unordered pair of variables, left before right in list order."""
     pairs = [(variables[i], variables[j])
              for i in range(len(variables)) for j in range(i + 1, len(variables))]

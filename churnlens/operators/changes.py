@@ -24,8 +24,13 @@ from churnlens.functions.text import utc_date, utc_month
 
 
 def dedupe_changes(changes: DataFrame) -> DataFrame:
-    """One row per change_id. Redelivered copies are identical, so any copy will do."""
-    return changes.dropDuplicates(["change_id"])
+    """One row per change_id.
+
+    Redelivered copies of a change are identical rows, so removing exact
+    repeats removes them; as a plain distinct this is a hash aggregation on
+    the row, with no per-column ``first`` buffers and no sort.
+    """
+    return changes.distinct()
 
 
 def is_valid_op(op: Column | None = None) -> Column:
@@ -43,7 +48,7 @@ def change_problems(changes: DataFrame) -> DataFrame:
     bad_op = ~is_valid_op()
     skew = F.col("ingested_at") < F.col("changed_at")
     flagged = changes.where(bad_op | skew).select("change_id", "customerID", "op", "changed_at", "ingested_at")
-    unique = flagged.dropDuplicates(["change_id"])
+    unique = flagged.distinct()
     reasons = F.array(
         F.when(~is_valid_op(), F.lit("bad_op")),
         F.when(F.col("ingested_at") < F.col("changed_at"), F.lit("clock_skew")),
@@ -58,9 +63,14 @@ def split_valid(changes: DataFrame) -> tuple[DataFrame, DataFrame]:
     return changes.where(is_valid_op()), changes.where(~is_valid_op())
 
 
-def valid_changes(changes: DataFrame) -> DataFrame:
-    """Changes a merge may apply, each change_id once."""
-    return dedupe_changes(changes.where(is_valid_op()))
+def valid_changes(changes: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Changes a merge may apply, each change_id once, optionally only some columns.
+
+    Copies are identical, so projecting before the dedupe is equivalent and
+    keeps the exchange narrow.
+    """
+    valid = changes.where(is_valid_op())
+    return dedupe_changes(valid.select(*columns) if columns is not None else valid)
 
 
 def _order_key(*payload: str) -> Column:
@@ -82,7 +92,7 @@ def last_change_per_key(changes: DataFrame, payload: Sequence[str] = ("op",)) ->
 
 def latest_change_per_subscriber(changes: DataFrame) -> DataFrame:
     """customerID with change_id, op and changed_at of its last valid change and the count."""
-    last = last_change_per_key(valid_changes(changes))
+    last = last_change_per_key(valid_changes(changes, ["customerID", "change_id", "changed_at", "op"]))
     return last.select(
         "customerID",
         F.col("last.change_id").alias("change_id"),
@@ -168,7 +178,7 @@ def churn_transitions(changes: DataFrame, label: str = S.LABEL) -> DataFrame:
     A transition is an insert or update with label exactly 'Yes' whose previous
     valid change is an insert or update with label exactly 'No'.
     """
-    valid = valid_changes(changes).select("customerID", "change_id", "changed_at", "op", label)
+    valid = valid_changes(changes, ["customerID", "change_id", "changed_at", "op", label])
     with_prev = previous_change(valid, ["op", label])
     upsert = F.col("op").isin(*S.UPSERT_OPS)
     prev_upsert = F.col("prev.op").isin(*S.UPSERT_OPS)

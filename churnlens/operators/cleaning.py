@@ -11,20 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens import schema as S
-from churnlens.functions.text import decimal_or_null, is_missing
+from churnlens.functions import sqltext as Q
+from churnlens.functions.text import decimal_or_null
 
 
-def _per_column_counts(df: DataFrame, exprs: dict[str, Column]) -> DataFrame:
-    """One aggregate per column in a single scan, returned as (column_name, n) rows."""
-    if not exprs:
+def _per_column_counts(df: DataFrame, predicates: dict[str, str]) -> DataFrame:
+    """Rows matching a SQL predicate per column, in a single scan, as (column_name, n) rows."""
+    if not predicates:
         return df.sparkSession.createDataFrame([], "column_name string, n bigint")
-    wide = df.agg(*[F.count_if(e).alias(name) for name, e in exprs.items()])
-    return wide.unpivot([], list(exprs), "column_name", "n")
+    wide = df.selectExpr(*[f"count_if({p}) AS {Q.ident(name)}" for name, p in predicates.items()])
+    return wide.unpivot([], list(predicates), "column_name", "n")
 
 
 def string_columns(df: DataFrame) -> list[str]:
@@ -34,7 +35,7 @@ def string_columns(df: DataFrame) -> list[str]:
 def count_blank(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Cells equal to exactly one space, per string column, in column order."""
     cols = list(columns) if columns is not None else string_columns(df)
-    return _per_column_counts(df, {c: F.col(c) == F.lit(" ") for c in cols})
+    return _per_column_counts(df, {c: f"{Q.ident(c)} = ' '" for c in cols})
 
 
 def blank_to_null(df: DataFrame, column: str = S.TOTAL) -> DataFrame:
@@ -46,7 +47,10 @@ def count_missing(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """Cells that are NULL, or for text the empty string, per column."""
     types = {f.name: f.dataType for f in df.schema.fields}
     cols = list(columns) if columns is not None else df.columns
-    return _per_column_counts(df, {c: is_missing(c, types[c]) for c in cols})
+    return _per_column_counts(df, {
+        c: f"{Q.ident(c)} IS NULL" + (f" OR {Q.ident(c)} = ''" if isinstance(types[c], T.StringType) else "")
+        for c in cols
+    })
 
 
 def drop_missing(df: DataFrame, columns: Iterable[str] = (S.TOTAL,)) -> DataFrame:

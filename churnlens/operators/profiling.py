@@ -14,12 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens import schema as S
-from churnlens.functions.text import double_or_null
-
-SUMMARY_SCHEMA = (
-    "column_name string, n bigint, mean double, stddev double, "
-    "min_num double, max_num double, min_text string, max_text string"
-)
+from churnlens.functions import sqltext as Q
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -48,48 +43,49 @@ def distinct_combinations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return df.select(*columns).distinct()
 
 
-def _numeric_of(raw: Column, data_type: T.DataType) -> Column:
+def _numeric_sql(expr: str, data_type: T.DataType) -> str:
     """Values as double: numbers as they are, text only when it is a decimal number."""
     if isinstance(data_type, T.StringType):
-        return double_or_null(raw)
+        return Q.double_or_null(expr)
     if isinstance(data_type, T.NumericType):
-        return raw.cast(T.DoubleType())
-    return F.lit(None).cast(T.DoubleType())
+        return f"CAST({expr} AS DOUBLE)"
+    return "CAST(NULL AS DOUBLE)"
 
 
-def _mean(raw: Column, num: Column, data_type: T.DataType) -> Column:
+def _mean_sql(expr: str, num: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.DecimalType):
         # The exact decimal sum over the count, not Spark's rounded decimal average.
-        return F.try_divide(F.sum(raw).cast(T.DoubleType()), F.count(raw).cast(T.DoubleType()))
-    return F.avg(num)
+        return f"try_divide(CAST(sum({expr}) AS DOUBLE), CAST(count({expr}) AS DOUBLE))"
+    return f"avg({num})"
 
 
-def _summary_aggs(raw: Column, data_type: T.DataType) -> list[Column]:
+def _summary_sql(expr: str, data_type: T.DataType, prefix: str) -> list[str]:
     """Count, mean, sample deviation, numeric and text extremes of one column."""
-    num = _numeric_of(raw, data_type)
-    no_text = F.lit(None).cast(T.StringType())
-    is_text = isinstance(data_type, T.StringType)
-    return [
-        F.count(raw),
-        _mean(raw, num, data_type),
-        F.stddev_samp(num),
-        F.min(num),
-        F.max(num),
-        F.min(raw) if is_text else no_text,
-        F.max(raw) if is_text else no_text,
+    num = _numeric_sql(expr, data_type)
+    text = isinstance(data_type, T.StringType)
+    parts = [
+        f"count({expr})",
+        _mean_sql(expr, num, data_type),
+        f"stddev_samp({num})",
+        f"min({num})",
+        f"max({num})",
+        f"min({expr})" if text else "CAST(NULL AS STRING)",
+        f"max({expr})" if text else "CAST(NULL AS STRING)",
     ]
+    return [f"{p} AS {prefix}_{j}" for j, p in enumerate(parts)]
+
 
+_SUMMARY_FIELDS = ["n", "mean", "stddev", "min_num", "max_num", "min_text", "max_text"]
 
-def _rows_from_wide(wide: DataFrame, labels: list[str], width: int, schema: str) -> DataFrame:
-    """Reshape one wide row holding ``width`` values per label into one row per label."""
-    names = [f.name for f in wide.schema.fields]
+
+def _one_row_per(wide: DataFrame, labels: list[str], prefix: str, key: str) -> DataFrame:
     structs = [
-        F.struct(F.lit(label).alias("_k"), *[F.col(names[i * width + j]).alias(f"_{j}") for j in range(width)])
+        f"named_struct('{key}', {Q.literal(label)}, "
+        + ", ".join(f"'{name}', {prefix}{i}_{j}" for j, name in enumerate(_SUMMARY_FIELDS))
+        + ")"
         for i, label in enumerate(labels)
     ]
-    out_names = [part.strip().split(" ")[0] for part in schema.split(",")]
-    exploded = wide.select(F.inline(F.array(*structs)))
-    return exploded.toDF(*out_names)
+    return wide.selectExpr(Q.rows_from_struct_array(structs))
 
 
 def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -100,23 +96,19 @@ def describe(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     text order (where ``'999.9'`` sorts after ``'8550'``).
     """
     cols = list(columns) if columns is not None else df.columns
-    aggs: list[Column] = []
-    for i, c in enumerate(cols):
-        parts = _summary_aggs(F.col(c), df.schema[c].dataType)
-        aggs += [a.alias(f"c{i}_{j}") for j, a in enumerate(parts)]
-    wide = df.agg(*aggs)
-    return _rows_from_wide(wide, cols, 7, SUMMARY_SCHEMA)
+    types = {f.name: f.dataType for f in df.schema.fields}
+    aggs = [a for i, c in enumerate(cols) for a in _summary_sql(Q.ident(c), types[c], f"c{i}")]
+    return _one_row_per(df.selectExpr(*aggs), cols, "c", "column_name")
+
 
+def describe_stages(df: DataFrame, column: str, stages: dict[str, str]) -> DataFrame:
+    """Summaries of several versions of one column, e.g. before and after a repair.
 
-def describe_stages(df: DataFrame, column: str, stages: dict[str, Column]) -> DataFrame:
-    """Summaries of several versions of one column, e.g. before and after a repair."""
-    aggs: list[Column] = []
+    ``stages`` maps a stage name to a SQL expression over the input.
+    """
     data_type = df.schema[column].dataType
-    for i, expr in enumerate(stages.values()):
-        aggs += [a.alias(f"s{i}_{j}") for j, a in enumerate(_summary_aggs(expr, data_type))]
-    wide = df.agg(*aggs)
-    out = _rows_from_wide(wide, list(stages), 7, SUMMARY_SCHEMA)
-    return out.withColumnRenamed("column_name", "stage")
+    aggs = [a for i, expr in enumerate(stages.values()) for a in _summary_sql(f"({expr})", data_type, f"s{i}")]
+    return _one_row_per(df.selectExpr(*aggs), list(stages), "s", "stage")
 
 
 def describe_by_segment(
@@ -130,35 +122,21 @@ def describe_by_segment(
     Each segment gets its rows even when no input row falls in it (n 0, the
     rest NULL). Decimal means are the exact sum over the count.
     """
-    aggs: list[Column] = []
-    labels: list[tuple[str, str]] = []
+    types = {f.name: f.dataType for f in df.schema.fields}
+    aggs: list[str] = []
+    structs: list[str] = []
     for v in values:
-        in_segment = F.col(segment) == F.lit(v)
         for c in columns:
-            data_type = df.schema[c].dataType
-            raw = F.when(in_segment, F.col(c))
-            num = raw.cast(T.DoubleType())
-            mean = _mean(raw, num, data_type)
-            k = len(labels)
-            aggs += [
-                F.count(raw).alias(f"g{k}_0"),
-                mean.alias(f"g{k}_1"),
-                F.stddev_samp(num).alias(f"g{k}_2"),
-                F.min(num).alias(f"g{k}_3"),
-                F.max(num).alias(f"g{k}_4"),
-            ]
-            labels.append((v, c))
-    wide = df.agg(*aggs)
-    structs = [
-        F.struct(
-            F.lit(v).alias(segment),
-            F.lit(c).alias("column_name"),
-            *[F.col(f"g{k}_{j}").alias(name) for j, name in
-              enumerate(["n", "mean", "stddev", "min_value", "max_value"])],
-        )
-        for k, (v, c) in enumerate(labels)
-    ]
-    return wide.select(F.inline(F.array(*structs)))
+            k = len(structs)
+            raw = f"(CASE WHEN {Q.ident(segment)} = {Q.literal(v)} THEN {Q.ident(c)} END)"
+            num = f"CAST({raw} AS DOUBLE)"
+            parts = [f"count({raw})", _mean_sql(raw, num, types[c]), f"stddev_samp({num})",
+                     f"min({num})", f"max({num})"]
+            aggs += [f"{p} AS g{k}_{j}" for j, p in enumerate(parts)]
+            fields = ", ".join(f"'{name}', g{k}_{j}" for j, name in
+                               enumerate(["n", "mean", "stddev", "min_value", "max_value"]))
+            structs.append(f"named_struct('{segment}', {Q.literal(v)}, 'column_name', {Q.literal(c)}, {fields})")
+    return df.selectExpr(*aggs).selectExpr(Q.rows_from_struct_array(structs))
 
 
 def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens import schema as S
-from churnlens.functions.text import is_blank, is_decimal_text
-from churnlens.operators.association import as_text
+from churnlens.functions import sqltext as Q
 
 # Domain tables larger than this are rejected rather than shipped to every task.
 MAX_DOMAIN_VALUES = 100_000
@@ -50,37 +49,35 @@ def domain_columns(df: DataFrame, allowed: dict[str, list[str]]) -> list[str]:
     return [c for c in df.columns if c in allowed]
 
 
-def _in_domain(value: Column, values: Sequence[str]) -> Column:
-    return F.array_contains(F.array(*[F.lit(v) for v in values]), value)
+def _text_sql(df: DataFrame, column: str) -> str:
+    """A column as text in SQL; integers become their digits."""
+    if isinstance(df.schema[column].dataType, T.StringType):
+        return Q.ident(column)
+    return f"CAST({Q.ident(column)} AS STRING)"
 
 
 def offending_cells(df: DataFrame, allowed: dict[str, list[str]], key: str = S.KEY) -> DataFrame:
     """One row per non-NULL cell whose exact text is not an allowed value.
 
-    Rows repeat as often as the input repeats them.
+    Rows repeat as often as the input repeats them. Each row is checked with
+    literal lists, so this is a projection and a generator: no shuffle.
     """
-    cols = domain_columns(df, allowed)
-    cells = F.array(*[
-        F.when(
-            F.col(c).isNotNull() & ~_in_domain(as_text(df, c), allowed[c]),
-            F.struct(F.lit(c).alias("column_name"), as_text(df, c).alias("value")),
-        )
-        for c in cols
-    ])
-    flagged = df.select(key, F.filter(cells, lambda x: x.isNotNull()).alias("cells"))
-    return flagged.where(F.size("cells") > 0).select(key, F.inline("cells"))
+    cells = [
+        f"CASE WHEN {Q.ident(c)} IS NOT NULL AND NOT {Q.in_list(_text_sql(df, c), allowed[c])} "
+        f"THEN named_struct('column_name', {Q.literal(c)}, 'value', {_text_sql(df, c)}) END"
+        for c in domain_columns(df, allowed)
+    ]
+    flagged = df.selectExpr(Q.ident(key), f"filter(array({', '.join(cells)}), x -> x IS NOT NULL) AS cells")
+    return flagged.where(F.size("cells") > 0).selectExpr(Q.ident(key), "inline(cells)")
 
 
 def row_is_valid(df: DataFrame, allowed: dict[str, list[str]]) -> Column:
     """True when every domain cell of the row is NULL or allowed."""
     checks = [
-        F.col(c).isNull() | _in_domain(as_text(df, c), allowed[c])
+        f"({Q.ident(c)} IS NULL OR {Q.in_list(_text_sql(df, c), allowed[c])})"
         for c in domain_columns(df, allowed)
     ]
-    out = F.lit(True)
-    for check in checks:
-        out = out & check
-    return out
+    return F.expr(" AND ".join(checks) if checks else "TRUE")
 
 
 def split_by_domain(df: DataFrame, allowed: dict[str, list[str]]) -> tuple[DataFrame, DataFrame]:
@@ -92,18 +89,20 @@ def split_by_domain(df: DataFrame, allowed: dict[str, list[str]]) -> tuple[DataF
 def category_value_counts(df: DataFrame, allowed: dict[str, list[str]]) -> DataFrame:
     """Rows per value of each domain column, flagging values outside the domain."""
     cols = domain_columns(df, allowed)
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), as_text(df, c).alias("value")) for c in cols])
+    pairs = ", ".join(f"named_struct('column_name', {Q.literal(c)}, 'value', {_text_sql(df, c)})" for c in cols)
     counts = (
-        df.select(F.inline(pairs))
+        df.selectExpr(f"inline(array({pairs}))")
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    lookup = F.create_map(*[x for c in cols for x in (F.lit(c), F.array(*[F.lit(v) for v in allowed[c]]))])
-    in_domain = F.when(
-        F.col("value").isNotNull(),
-        F.array_contains(F.element_at(lookup, F.col("column_name")), F.col("value")),
+    lookup = ", ".join(
+        f"{Q.literal(c)}, array({', '.join(Q.literal(v) for v in allowed[c])})" for c in cols
+    )
+    return counts.selectExpr(
+        "column_name", "value", "n",
+        f"CASE WHEN value IS NOT NULL THEN array_contains(element_at(map({lookup}), column_name), value) END"
+        " AS in_domain",
     )
-    return counts.select("column_name", "value", "n", in_domain.alias("in_domain"))
 
 
 def standardize_categories(df: DataFrame, allowed: dict[str, list[str]]) -> DataFrame:
@@ -123,44 +122,84 @@ def standardize_categories(df: DataFrame, allowed: dict[str, list[str]]) -> Data
         unique = {k: vs[0] for k, vs in by_folded.items() if len(vs) == 1}
         if not unique:
             continue
-        mapping = F.create_map(*[x for k, v in sorted(unique.items()) for x in (F.lit(k), F.lit(v))])
-        folded = F.lower(F.trim(F.col(c)))
-        replacements[c] = F.coalesce(F.element_at(mapping, folded), F.col(c))
+        mapping = ", ".join(f"{Q.literal(k)}, {Q.literal(v)}" for k, v in sorted(unique.items()))
+        replacements[c] = F.expr(
+            f"coalesce(element_at(map({mapping}), lower(trim({Q.ident(c)}))), {Q.ident(c)})"
+        )
     return df.withColumns(replacements) if replacements else df
 
 
+_QUALITY_FIELDS = ["n_rows", "n_null", "n_empty", "n_blank", "n_padded", "n_not_numeric"]
+
+
+def _distinct_text(field: T.StructField) -> str:
+    """A value as text for distinct counting, equal exactly when the values are equal."""
+    c = Q.ident(field.name)
+    if isinstance(field.dataType, T.StringType):
+        return c
+    if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
+        # -0.0 equals 0.0 as a number but not as text.
+        return f"CAST(CASE WHEN {c} = 0 THEN 0.0D ELSE {c} END AS STRING)"
+    return f"CAST({c} AS STRING)"
+
+
+def distinct_counts(df: DataFrame) -> DataFrame:
+    """Distinct non-NULL values per column: ``column_name, n_distinct``.
+
+    Values are unpivoted into (column, value) pairs and deduplicated with one
+    partially aggregated shuffle, instead of one expanded copy of every row
+    per column.
+    """
+    pairs = ", ".join(
+        f"named_struct('column_name', {Q.literal(f.name)}, 'value', {_distinct_text(f)})" for f in df.schema.fields
+    )
+    return (
+        df.selectExpr(f"inline(array({pairs}))")
+        .where(F.col("value").isNotNull())
+        .distinct()
+        .groupBy("column_name")
+        .agg(F.count(F.lit(1)).alias("n_distinct"))
+    )
+
+
 def data_quality_summary(df: DataFrame, numeric_text_columns: Sequence[str] = (S.TOTAL,)) -> DataFrame:
-    """Per column: rows, NULL, empty, blank, padded, distinct and non-numeric counts, in one job."""
-    aggs: list[Column] = []
+    """Per column: rows, NULL, empty, blank, padded, distinct and non-numeric counts.
+
+    One scan computes every count but the distinct ones; a second,
+    independent aggregation counts distinct values per column. Both results
+    have one row per column and are joined on the column name.
+    """
+    aggs: list[str] = []
+    structs: list[str] = []
     for i, field in enumerate(df.schema.fields):
-        c = F.col(field.name)
+        c = Q.ident(field.name)
         text = isinstance(field.dataType, T.StringType)
-        zero = F.lit(0).cast(T.LongType())
-        blank = is_blank(c)
-        if field.name in numeric_text_columns and text:
-            not_numeric = F.count_if(
-                c.isNotNull() & (c != F.lit("")) & ~blank & ~is_decimal_text(c)
-            )
+        blank = Q.is_blank(c)
+        zero = "CAST(0 AS BIGINT)"
+        if text and field.name in numeric_text_columns:
+            not_numeric = f"count_if({c} IS NOT NULL AND {c} <> '' AND NOT {blank} AND NOT {Q.is_decimal(c)})"
         else:
-            not_numeric = F.lit(None).cast(T.LongType())
-        aggs += [
-            F.count(F.lit(1)).alias(f"c{i}_rows"),
-            F.count_if(c.isNull()).alias(f"c{i}_null"),
-            (F.count_if(c == F.lit("")) if text else zero).alias(f"c{i}_empty"),
-            (F.count_if(blank) if text else zero).alias(f"c{i}_blank"),
-            (F.count_if(~blank & (c.startswith(" ") | c.endswith(" "))) if text else zero).alias(f"c{i}_padded"),
-            F.count_distinct(c).alias(f"c{i}_distinct"),
-            not_numeric.alias(f"c{i}_not_numeric"),
+            not_numeric = "CAST(NULL AS BIGINT)"
+        parts = [
+            "count(1)",
+            f"count_if({c} IS NULL)",
+            f"count_if({c} = '')" if text else zero,
+            f"count_if({blank})" if text else zero,
+            f"count_if(NOT {blank} AND (startswith({c}, ' ') OR endswith({c}, ' ')))" if text else zero,
+            not_numeric,
         ]
-    wide = df.agg(*aggs)
-    names = ["n_rows", "n_null", "n_empty", "n_blank", "n_padded", "n_distinct", "n_not_numeric"]
-    structs = [
-        F.struct(F.lit(f.name).alias("column_name"),
-                 *[F.col(f"c{i}_{suffix}").alias(name) for suffix, name in
-                   zip(["rows", "null", "empty", "blank", "padded", "distinct", "not_numeric"], names)])
-        for i, f in enumerate(df.schema.fields)
-    ]
-    return wide.select(F.inline(F.array(*structs)))
+        aggs += [f"{p} AS c{i}_{j}" for j, p in enumerate(parts)]
+        structs.append(
+            f"named_struct('position', {i}, 'column_name', {Q.literal(field.name)}, "
+            + ", ".join(f"'{name}', c{i}_{j}" for j, name in enumerate(_QUALITY_FIELDS)) + ")"
+        )
+    counts = df.selectExpr(*aggs).selectExpr(Q.rows_from_struct_array(structs))
+    joined = counts.join(distinct_counts(df), on="column_name", how="left")
+    return joined.orderBy("position").select(
+        "column_name", *_QUALITY_FIELDS[:5],
+        F.coalesce(F.col("n_distinct"), F.lit(0).cast(T.LongType())).alias("n_distinct"),
+        "n_not_numeric",
+    )
 
 
 def dedupe_exact_rows(df: DataFrame) -> DataFrame:

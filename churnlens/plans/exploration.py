@@ -160,10 +160,9 @@ TOTAL_REPAIR_SUMMARY_SQL = (
 
 def total_repair_summary(spark: SparkSession, root: str) -> DataFrame:
     """TotalCharges summarised as read and after single spaces become NULL."""
-    total = F.col(S.TOTAL)
     return P.describe_stages(
         _raw(spark, root), S.TOTAL,
-        {"raw": total, "blank_to_null": F.nullif(total, F.lit(" "))},
+        {"raw": S.TOTAL, "blank_to_null": f"nullif({S.TOTAL}, ' ')"},
     )
 
 
@@ -259,11 +258,10 @@ CHURNED_INDICATOR = "churned"
 MATRIX_VARIABLES = ["SeniorCitizen", "tenure", S.MONTHLY, S.TOTAL, CHURNED_INDICATOR]
 
 
-def _churned_indicator():
-    label = F.col(S.LABEL)
+def _churned_indicator() -> tuple[str, str]:
     return (
         CHURNED_INDICATOR,
-        F.when(label == F.lit(S.CHURNED), F.lit(1)).when(label == F.lit(S.RETAINED), F.lit(0)),
+        f"CASE WHEN {S.LABEL} = '{S.CHURNED}' THEN 1 WHEN {S.LABEL} = '{S.RETAINED}' THEN 0 END",
     )
 
 
