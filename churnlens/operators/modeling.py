@@ -83,14 +83,18 @@ def labelled_rows(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
 
 
 def training_frame(train: DataFrame, partitions: int, key: str = S.KEY) -> DataFrame:
-    """Training rows spread over ``partitions`` tasks in a repeatable layout.
-
-    Tree induction samples rows per partition, so the same rows must land in
-    the same partitions in the same order for a refit to give the same model:
-    rows are hash-partitioned by key and sorted within each partition.
+    """Training rows spread evenly over ``partitions`` tasks in a repeatable layout.
+
+    Tree induction samples rows per partition, so a refit only gives the same
+    model if the same rows land in the same partitions in the same order.
+    Round-robin partitioning is even whatever the keys (a key, or a group of
+    identical rows, holding a third of the data still spreads over every
+    task), and Spark makes it repeatable by sorting each input partition
+    before dealing rows out; the sort within partitions fixes the order in
+    which each task sees its rows.
     """
     return (
-        train.repartition(max(partitions, 1), key)
+        train.repartition(max(partitions, 1))
         .sortWithinPartitions(key, *FEATURE_COLUMNS, "label")
         .select("label", "features")
     )

@@ -1,7 +1,8 @@
 """Jobs over the raw CSV export files: ingest, audit, infer, drop malformed.
 
-These jobs parse text with regex functions that the reference SQL engine
-lacks, so their tests compare them with a line-by-line parser instead.
+These jobs split fields with Java regex features (possessive quantifiers)
+that DuckDB's regex dialect lacks, so their tests compare them with a
+line-by-line parser instead of a SQL statement.
 """
 
 from __future__ import annotations

@@ -6,6 +6,10 @@ normally judges malformed records only on the columns a query reads, so the
 count of a projection can differ from the count of the full table; the reader
 here turns that pruning off so that the set of surviving records never
 depends on the query.
+
+An unquoted empty field reads as NULL and a quoted empty field (``""``) as
+the empty string, so NULL and empty text written by :func:`write_csv` read
+back as they were.
 """
 
 from __future__ import annotations
@@ -27,6 +31,10 @@ def read_csv(
         .option("columnPruning", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        # Spark compares every field with nullValue, an empty string by
+        # default, which would turn "" into NULL too; a NUL character never
+        # occurs as a whole field, while unquoted empty fields still read as NULL.
+        .option("nullValue", "\u0000")
     )
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     return reader.csv(path)

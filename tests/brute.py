@@ -1,4 +1,4 @@
-"""Line-by-line reference parsers used to check the Spark jobs."""
+"""Line-by-line parsers used to check the Spark jobs."""
 
 import csv
 import re

@@ -1,4 +1,4 @@
-"""CSV reading and export-line parsing against line-by-line reference parsers."""
+"""CSV reading and export-line parsing against line-by-line parsers."""
 
 import collections
 import csv
@@ -107,3 +107,16 @@ def test_scan_infers_types_from_the_data(spark):
     assert types["SeniorCitizen"] == "integer" and types["tenure"] == "integer"
     assert types["MonthlyCharges"] == "double" and types["TotalCharges"] == "string"
     assert rows.columns == ["export_id", "line_no"] + S.SUBSCRIBER_COLUMNS
+
+
+def test_csv_round_trip_keeps_blanks_empties_and_nulls(spark):
+    from churnlens.plans.study import read_extract
+    from churnlens.sources.csv_files import write_csv
+
+    folder = data_dir("odd")
+    raw = spark.read.parquet(f"{folder}/subscribers.parquet")
+    out = os.path.join(tempfile.mkdtemp(prefix="churnlens-csv-"), "extract")
+    write_csv(raw, out)
+    back = read_extract(spark, out, "csv")
+    assert back.schema == S.SUBSCRIBER_SCHEMA
+    assert sorted(map(tuple, back.collect()), key=str) == sorted(map(tuple, raw.collect()), key=str)
