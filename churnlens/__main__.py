@@ -1,12 +1,14 @@
 """Command line for the main batch jobs.
 
-    spark-submit -m churnlens study --input /data/churn/subscribers.parquet --seed 5043 --out /data/out/study
+    python -m churnlens study --input /data/churn/subscribers.parquet --seed 5043 --out /data/out/study
     python -m churnlens clean   --root /data/churn --out /data/out/clean
     python -m churnlens merge   --root /data/churn --out /data/out/current
     python -m churnlens ingest  --root /data/churn --out /data/out/exports
 
-The session comes from the environment (``spark-submit`` settings or a local
-default); jobs that persist data use ``spark.checkpoint.dir``.
+On a cluster, submit this file with ``spark-submit`` and the package in
+``--py-files``. The session comes from the environment (``spark-submit``
+settings or a local default); jobs that persist data use
+``spark.checkpoint.dir``.
 """
 
 from __future__ import annotations

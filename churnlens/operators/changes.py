@@ -215,3 +215,20 @@ def daily_change_counts(changes: DataFrame) -> DataFrame:
     """Distinct changes per UTC day of changed_at and op (NULL op a group of its own)."""
     unique = dedupe_changes(changes.select("change_id", "op", "changed_at"))
     return unique.groupBy(utc_date("changed_at").alias("day"), "op").agg(F.count(F.lit(1)).alias("n"))
+
+
+def arrival_delay_by_month(changes: DataFrame, accuracy: int = 10_000) -> DataFrame:
+    """Delay between a change and its arrival, summarised per UTC month of the change."""
+    unique = dedupe_changes(changes.select("change_id", "changed_at", "ingested_at"))
+    delay = (F.unix_micros("ingested_at") - F.unix_micros("changed_at")) / F.lit(1_000_000.0)
+    quantiles = F.percentile_approx(delay, F.array(F.lit(0.5), F.lit(0.9), F.lit(0.99)), accuracy)
+    summary = unique.groupBy(utc_month("changed_at").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_changes"),
+        F.count_if(delay > F.lit(86_400.0)).alias("n_over_a_day"),
+        F.count_if(delay < F.lit(0.0)).alias("n_clock_skew"),
+        quantiles.alias("_q"),
+    )
+    return summary.select(
+        "month", "n_changes", "n_over_a_day", "n_clock_skew",
+        F.get("_q", 0).alias("p50_delay_s"), F.get("_q", 1).alias("p90_delay_s"), F.get("_q", 2).alias("p99_delay_s"),
+    )

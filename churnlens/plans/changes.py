@@ -141,3 +141,14 @@ DAILY_CHANGE_COUNTS_SQL = (
 def daily_change_counts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct changes per UTC day of changed_at and op, read at once."""
     return CH.daily_change_counts(tables.subscriber_changes(spark, root))
+
+
+def change_arrival_delay(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
+    """Per UTC month of changed_at: how late changes arrive.
+
+    Counts distinct changes, those arriving more than a day late and those
+    stamped as ingested before they happened (clock skew), and approximate
+    median, 90th and 99th percentiles of the delay in seconds (rank error
+    1/accuracy). These figures size how long a stream must wait for late data.
+    """
+    return CH.arrival_delay_by_month(tables.subscriber_changes(spark, root), accuracy)

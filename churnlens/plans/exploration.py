@@ -314,3 +314,27 @@ def distinct_subscribers_by_contract(spark: SparkSession, root: str) -> DataFram
     return A.approx_distinct(_raw(spark, root), "Contract", S.KEY).withColumnRenamed(
         f"approx_{S.KEY}", "approx_subscribers"
     )
+
+
+# --- retention by tenure band and contract --------------------------------------
+
+TENURE_BAND_MONTHS = 12
+
+TENURE_BAND_CHURN_SQL = _LABELLED + (
+    "SELECT CASE WHEN tenure IS NULL THEN NULL ELSE "
+    f"CAST((tenure // {TENURE_BAND_MONTHS}) * {TENURE_BAND_MONTHS} AS VARCHAR) || '-' || "
+    f"CAST((tenure // {TENURE_BAND_MONTHS}) * {TENURE_BAND_MONTHS} + {TENURE_BAND_MONTHS - 1} AS VARCHAR) END "
+    "AS tenure_band, Contract, CAST(count(*) AS BIGINT) AS n, "
+    "CAST(count(*) FILTER (WHERE Churn = 'Yes') AS BIGINT) AS n_churned, "
+    "count(*) FILTER (WHERE Churn = 'Yes') / count(*) AS churn_rate FROM labelled GROUP BY 1, 2"
+)
+
+
+def tenure_band_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Churn rate per band of 12 tenure months and contract type: the retention view by cohort age."""
+    start = F.floor(F.col("tenure") / F.lit(TENURE_BAND_MONTHS)) * F.lit(TENURE_BAND_MONTHS)
+    band = F.when(
+        F.col("tenure").isNotNull(),
+        F.concat(start.cast("string"), F.lit("-"), (start + F.lit(TENURE_BAND_MONTHS - 1)).cast("string")),
+    )
+    return A.churn_rate_by(_labelled(spark, root).withColumn("tenure_band", band), ["tenure_band", "Contract"])

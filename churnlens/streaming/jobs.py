@@ -219,13 +219,14 @@ def start_export_ingest_stream(lines: DataFrame, state_dir: str) -> StreamingQue
         waiting = read_epoch(spark, pending_dir, S.EXPORT_LINE_SCHEMA, epoch_id - 1) if epoch_id else None
         candidates = batch.unionByName(waiting) if waiting is not None else batch
         ready = candidates.join(headers.select("export_id"), "export_id", "left_semi")
-        valid, quarantined = X.parse_subscriber_lines(X.classify_lines(ready, headers))
+        classified = X.classify_lines(ready, headers).persist()
+        valid, quarantined = X.parse_subscriber_lines(classified)
         write_epoch(valid, rows_dir, epoch_id)
         write_epoch(quarantined, quarantine_dir, epoch_id)
         write_epoch(X.file_headers(batch), headers_dir, epoch_id)
         write_epoch(candidates.join(headers.select("export_id"), "export_id", "left_anti"), pending_dir, epoch_id)
-        headers.unpersist()
-        batch.unpersist()
+        for frame in (classified, headers, batch):
+            frame.unpersist()
 
     return _start(lines, state_dir, ingest_batch, "export_ingest")
 

@@ -137,3 +137,26 @@ def test_approx_distinct_within_five_percent(spark):
     exact = {r.Contract: r.n for r in raw.groupBy("Contract").agg(F.count_distinct(S.KEY).alias("n")).collect()}
     for r in EX.distinct_subscribers_by_contract(spark, root).collect():
         assert abs(r.approx_subscribers - exact[r.Contract]) <= 0.05 * exact[r.Contract]
+
+
+def test_arrival_delay_quantiles_within_rank_error(spark):
+    from churnlens.plans import changes as CHP
+
+    root = data_dir("sf0.01")
+    got = {str(r.month): r for r in CHP.change_arrival_delay(spark, root).collect()}
+    rows = spark.read.parquet(f"{root}/subscriber_changes.parquet").select(
+        "change_id", "changed_at", "ingested_at").distinct().collect()
+    by_month = {}
+    for r in rows:
+        month = str(r.changed_at.date().replace(day=1))  # the test session runs in UTC
+        by_month.setdefault(month, []).append((r.ingested_at - r.changed_at).total_seconds())
+    assert set(got) == set(by_month)
+    for month, delays in by_month.items():
+        delays.sort()
+        g = got[month]
+        n = len(delays)
+        assert g.n_changes == n and g.n_over_a_day == sum(d > 86400 for d in delays)
+        assert g.n_clock_skew == sum(d < 0 for d in delays)
+        for q, value in ((0.5, g.p50_delay_s), (0.9, g.p90_delay_s), (0.99, g.p99_delay_s)):
+            assert sum(d < value - 1e-6 for d in delays) <= (q + 0.01) * n
+            assert sum(d <= value + 1e-6 for d in delays) >= (q - 0.01) * n
