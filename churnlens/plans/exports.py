@@ -16,7 +16,9 @@ from churnlens.sources import tables
 
 
 def _lines(spark: SparkSession, root: str) -> DataFrame:
-    return tables.subscriber_exports(spark, root)
+    """Export lines, spread over the session's cores when the table is one split:
+    splitting fields with regexes is the CPU-heavy part of these jobs."""
+    return tables.spread(tables.subscriber_exports(spark, root))
 
 
 def ingested_exports(spark: SparkSession, root: str) -> DataFrame:

@@ -237,7 +237,7 @@ def score_deciles(spark: SparkSession, root: str) -> DataFrame:
 
 def export_rows_for_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Parsed export rows whose TotalCharges is usable (as cleaning decides) and MonthlyCharges present."""
-    valid, _ = X.ingest_exports(tables.subscriber_exports(spark, root))
+    valid, _ = X.ingest_exports(tables.spread(tables.subscriber_exports(spark, root)))
     return M.feature_rows(C.typed_subscribers(valid))
 
 

@@ -1,14 +1,7 @@
 """Parquet tables of the churn data model.
 
 Each table is one Parquet dataset ``<root>/<name>.parquet``. Reading through
-``spark.read.parquet`` keeps column pruning and filter pushdown in the scan
-(both pass through the repartition below).
-
-A scan splits by Parquet row group, so a small table written as one row
-group is read by a single task, and all the per-row work above the scan
-(regex tests, conversions, partial aggregation) would run on one core. Such a
-scan is spread over the session's parallelism; a large table already has
-more splits than cores and is left as it is.
+``spark.read.parquet`` keeps column pruning and filter pushdown in the scan.
 """
 
 from __future__ import annotations
@@ -26,7 +19,15 @@ def table_path(root: str, name: str) -> str:
 
 
 def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin an under-partitioned input over at least ``min_partitions`` tasks."""
+    """Round-robin an under-partitioned input over at least ``min_partitions`` tasks.
+
+    A scan splits by Parquet row group, so a small table written as one row
+    group is read by a single task. For CPU-heavy per-row work (parsing text
+    lines) that task would run on one core; dealing its rows out first pays
+    off. A large table already has more splits than cores and is left as it
+    is, and filters and column pruning still reach the scan below the
+    repartition.
+    """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < target:
         return df.repartition(target)
@@ -34,7 +35,7 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    return spread(spark.read.parquet(table_path(root, name)))
+    return spark.read.parquet(table_path(root, name))
 
 
 def subscribers(spark: SparkSession, root: str) -> DataFrame:
