@@ -179,13 +179,13 @@ def fitted_model_path(spark: SparkSession, root: str, kind: str = "gbt", seed: i
     memo = (spark.sparkContext.applicationId, os.path.abspath(root), kind, seed)
     if memo in _FITTED:
         return _FITTED[memo]
+    path = _model_dir(spark, root, kind, seed)  # also sets the checkpoint folder MLlib uses while boosting
     prepared = prepare(spark, root, seed)
     train = M.training_frame(prepared.train, spark.sparkContext.defaultParallelism).persist()
     try:
         model = M.fit_gbt(train, seed) if kind == "gbt" else M.fit_random_forest(train, seed)
     finally:
         train.unpersist()
-    path = _model_dir(spark, root, kind, seed)
     model.write().overwrite().save(path)
     _FITTED[memo] = path
     return path

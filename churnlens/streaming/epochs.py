@@ -57,6 +57,16 @@ def read_epochs_until(spark: SparkSession, path: str, schema: T.StructType, last
     return frames.where(F.col("epoch") <= F.lit(last)).select(*schema.fieldNames())
 
 
+def read_epochs_after(spark: SparkSession, path: str, schema: T.StructType, first_excluded: int,
+                      last: int | None) -> DataFrame:
+    """Union of the outputs of batches first_excluded+1..last."""
+    frames = _read(spark, path, schema) if last is not None else None
+    if frames is None:
+        return spark.createDataFrame([], schema)
+    in_range = (F.col("epoch") > F.lit(first_excluded)) & (F.col("epoch") <= F.lit(last))
+    return frames.where(in_range).select(*schema.fieldNames())
+
+
 def read_committed(spark: SparkSession, path: str, checkpoint: str, schema: T.StructType) -> DataFrame:
     """Union of the outputs of every batch the checkpoint has committed."""
     return read_epochs_until(spark, path, schema, last_committed_batch(spark, checkpoint))

@@ -23,7 +23,16 @@ from churnlens.operators import changes as CH
 from churnlens.operators import cleaning as C
 from churnlens.operators import modeling as M
 from churnlens.sources import exports as X
-from churnlens.streaming.epochs import read_committed, read_epoch, read_epochs_until, write_epoch
+from pyspark.errors import AnalysisException
+
+from churnlens.streaming.epochs import (
+    last_committed_batch,
+    read_committed,
+    read_epoch,
+    read_epochs_after,
+    read_epochs_until,
+    write_epoch,
+)
 
 # Redelivered changes are identical rows, so a copy has the same ingested_at
 # as the original. Deduplication keeps each change_id for this long in event
@@ -87,10 +96,60 @@ def start_upsert_stream(changes: DataFrame, state_dir: str) -> StreamingQuery:
     return _start(changes, state_dir, merge_batch, "subscriber_upserts")
 
 
+def _snapshots_dir(state_dir: str) -> str:
+    return os.path.join(state_dir, "snapshots")
+
+
+def _snapshot_marks_dir(state_dir: str) -> str:
+    return os.path.join(state_dir, "snapshot_marks")
+
+
+def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int | None, DataFrame | None]:
+    """The newest complete snapshot: (last batch it covers, its rows).
+
+    A snapshot counts only once its mark is written, after the snapshot
+    itself, so a compaction that stopped half-way is ignored.
+    """
+    try:
+        marks = spark.read.parquet(_snapshot_marks_dir(state_dir)).agg(F.max("upto")).first()[0]
+    except AnalysisException:
+        return None, None
+    if marks is None:
+        return None, None
+    rows = spark.read.schema(_LATEST_SCHEMA).parquet(os.path.join(_snapshots_dir(state_dir), f"upto={marks}"))
+    return marks, rows
+
+
+def _committed_latest(spark: SparkSession, state_dir: str) -> tuple[int | None, DataFrame]:
+    """Last change per key over every committed batch: the newest snapshot plus later deltas."""
+    last = last_committed_batch(spark, checkpoint_of(state_dir))
+    deltas_dir = os.path.join(state_dir, "latest")
+    upto, snapshot = _latest_snapshot(spark, state_dir)
+    if snapshot is None:
+        return last, CH.combine_latest(read_epochs_until(spark, deltas_dir, _LATEST_SCHEMA, last))
+    newer = read_epochs_after(spark, deltas_dir, _LATEST_SCHEMA, upto, last)
+    return last, CH.combine_latest(snapshot.unionByName(newer))
+
+
+def compact_upserts(spark: SparkSession, state_dir: str) -> int | None:
+    """Fold the committed batches' deltas into one snapshot, so later reads stay small.
+
+    Returns the last batch the snapshot covers. Readers use the newest
+    complete snapshot and only the deltas after it; compacting again gives
+    the same rows.
+    """
+    last, latest = _committed_latest(spark, state_dir)
+    if last is None:
+        return None
+    latest.write.mode("overwrite").parquet(os.path.join(_snapshots_dir(state_dir), f"upto={last}"))
+    spark.createDataFrame([(last,)], "upto long").write.mode("append").parquet(_snapshot_marks_dir(state_dir))
+    return last
+
+
 def current_subscribers(spark: SparkSession, subscribers: DataFrame, state_dir: str) -> DataFrame:
     """The starting subscriber table with every committed batch of changes applied."""
-    deltas = read_committed(spark, os.path.join(state_dir, "latest"), checkpoint_of(state_dir), _LATEST_SCHEMA)
-    return CH.apply_latest(subscribers, CH.combine_latest(deltas))
+    _, latest = _committed_latest(spark, state_dir)
+    return CH.apply_latest(subscribers, latest)
 
 
 # --- daily change counts -----------------------------------------------------

@@ -17,16 +17,18 @@ def _fresh():
     return tempfile.mkdtemp(prefix="churnlens-stream-")
 
 
-def _run_two_legs(spark, chunks, schema, start):
+def _run_two_legs(spark, chunks, schema, start, between=None):
     """Write chunks one file at a time; run the job after the first half and again at the end."""
     source, state = _fresh(), _fresh()
     half = len(chunks) // 2
-    for leg in (chunks[:half], chunks[half:]):
+    for i, leg in enumerate((chunks[:half], chunks[half:])):
         for rows in leg:
             spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(source)
         query = start(SJ.read_parquet_stream(spark, source, schema, 1), state)
         query.awaitTermination()
         assert query.exception() is None
+        if between is not None and i == 0:
+            between(state)
     return state
 
 
@@ -48,6 +50,17 @@ def test_upsert_stream_equals_batch_merge(spark):
     assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
 
 
+def test_upsert_stream_with_compaction_between_runs(spark):
+    rows = _in_arrival_order(_feed())
+    state = _run_two_legs(spark, _chunks(rows, 4), S.CHANGE_SCHEMA, SJ.start_upsert_stream,
+                          between=lambda st: SJ.compact_upserts(spark, st))
+    assert SJ.compact_upserts(spark, state) is not None
+    subs = _subscribers(spark)
+    streamed = SJ.current_subscribers(spark, subs, state)
+    batch = CH.merge_changes(subs, spark.createDataFrame(rows, S.CHANGE_SCHEMA))
+    assert sorted(map(tuple, streamed.collect()), key=str) == sorted(map(tuple, batch.collect()), key=str)
+
+
 def test_change_count_stream_counts_late_changes_once(spark):
     rows = _in_arrival_order(_feed())
     state = _run_two_legs(spark, _chunks(rows, 4), S.CHANGE_SCHEMA, SJ.start_change_count_stream)
