@@ -23,19 +23,22 @@ MAX_DOMAIN_VALUES = 100_000
 
 def load_domains(domains: DataFrame, columns: Sequence[str] | None = None,
                  max_values: int = MAX_DOMAIN_VALUES) -> dict[str, list[str]]:
-    """Allowed values per column, read to the driver after a size check.
+    """Allowed values per column, read to the driver with a bound on their number.
+
+    At most ``max_values + 1`` rows are ever collected; a larger domain table
+    is refused.
 
     Only columns listed in ``columns`` (when given) are kept. Values keep
     their exact text.
     """
-    n = domains.count()
-    if n > max_values:
+    rows = domains.select("column_name", "value").distinct().limit(max_values + 1).collect()
+    if len(rows) > max_values:
         raise ValueError(
-            f"domain table has {n} rows, more than the {max_values} that can be "
+            f"domain table has more than {max_values} distinct values, more than can be "
             "inlined into the validation expressions"
         )
     allowed: dict[str, list[str]] = {}
-    for row in domains.select("column_name", "value").distinct().collect():
+    for row in rows:
         if row.column_name is None or row.value is None:
             continue
         if columns is not None and row.column_name not in columns:

@@ -106,3 +106,14 @@ def test_utc_date_ignores_session_time_zone(spark):
         assert str(shifted.select(utc_date("t")).first()[0]) == "2026-01-31"
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_domain_loading_refuses_an_oversized_table(spark):
+    import pytest
+
+    from churnlens.operators.quality import load_domains
+
+    domains = spark.createDataFrame([("gender", f"v{i}") for i in range(30)], "column_name string, value string")
+    assert len(load_domains(domains)["gender"]) == 30
+    with pytest.raises(ValueError, match="more than 10"):
+        load_domains(domains, max_values=10)
