@@ -139,7 +139,7 @@ def describe_by_segment(
     return df.selectExpr(*aggs).selectExpr(Q.rows_from_struct_array(structs))
 
 
-def first_rows(df: DataFrame, n: int, order_by: Sequence[str]) -> DataFrame:
+def first_rows(df: DataFrame, n: int, order_by: Sequence[str | Column]) -> DataFrame:
     """The first ``n`` rows in a repeatable order (a top-k, not a full sort)."""
     return df.orderBy(*order_by).limit(n)
 

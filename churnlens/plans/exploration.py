@@ -71,12 +71,17 @@ def churned_segment(spark: SparkSession, root: str) -> DataFrame:
     return P.keep_equal(_clean(spark, root), S.LABEL, S.CHURNED, SEGMENT_COLUMNS)
 
 
-FIRST_FIVE_CLEAN_SQL = _CLEAN + "SELECT * FROM clean ORDER BY customerID LIMIT 5"
+# Rows sharing a customerID are ordered by their other columns, NULL first, so
+# the five rows are the same in every engine.
+FIRST_FIVE_CLEAN_SQL = _CLEAN + "SELECT * FROM clean ORDER BY " + ", ".join(
+    f"{c} ASC NULLS FIRST" for c in S.SUBSCRIBER_COLUMNS
+) + " LIMIT 5"
 
 
 def first_five_clean(spark: SparkSession, root: str) -> DataFrame:
-    """The five cleaned rows with the smallest customerID."""
-    return P.first_rows(_clean(spark, root), 5, [S.KEY])
+    """The five cleaned rows with the smallest customerID (ties broken by the other columns)."""
+    order = [F.col(c).asc_nulls_first() for c in S.SUBSCRIBER_COLUMNS]
+    return P.first_rows(_clean(spark, root), 5, order)
 
 
 LABEL_COUNTS_SQL = _CLEAN + (
