@@ -73,9 +73,20 @@ class Prepared:
         return self.labelled.where(F.col("split") == F.lit("test"))
 
 
+_INDEXERS: dict[tuple, StringIndexerModel] = {}
+
+
+def label_numbering(spark: SparkSession, root: str, clean: DataFrame) -> StringIndexerModel:
+    """The label numbering fitted on all cleaned rows, once per session and input."""
+    memo = (spark.sparkContext.applicationId, os.path.abspath(root))
+    if memo not in _INDEXERS:
+        _INDEXERS[memo] = M.fit_label_index(clean)
+    return _INDEXERS[memo]
+
+
 def prepare(spark: SparkSession, root: str, seed: int = M.SEED) -> Prepared:
     clean = C.clean_subscribers(tables.subscribers(spark, root))
-    indexer = M.fit_label_index(clean)
+    indexer = label_numbering(spark, root, clean)
     labelled = indexer.transform(M.add_features(M.labelled_rows(clean))).withColumn(
         "split", M.split_column(S.KEY, seed)
     )
