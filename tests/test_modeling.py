@@ -160,3 +160,18 @@ def test_arrival_delay_quantiles_within_rank_error(spark):
         for q, value in ((0.5, g.p50_delay_s), (0.9, g.p90_delay_s), (0.99, g.p99_delay_s)):
             assert sum(d < value - 1e-6 for d in delays) <= (q + 0.01) * n
             assert sum(d <= value + 1e-6 for d in delays) >= (q - 0.01) * n
+
+
+def test_training_layout_is_even_under_a_hot_key(spark):
+    from pyspark.ml.linalg import Vectors
+
+    rows = [("HOT-KEY", float(i % 7), float(i), Vectors.dense([float(i % 7), float(i)])) for i in range(3000)]
+    rows += [(f"{i:04d}-OTHER", float(i % 5), float(i), Vectors.dense([float(i % 5), float(i)])) for i in range(6000)]
+    df = spark.createDataFrame(rows, ["customerID", "label", "f_total", "features"]).withColumn(
+        "f_monthly", F.col("label"))
+    layout = M.training_frame(df, 8)
+    sizes = [r["count"] for r in layout.groupBy(F.spark_partition_id().alias("p")).count().collect()]
+    assert len(sizes) == 8 and max(sizes) - min(sizes) <= 1
+    first = layout.select(F.spark_partition_id().alias("p"), "label", "features").collect()
+    second = M.training_frame(df, 8).select(F.spark_partition_id().alias("p"), "label", "features").collect()
+    assert [str(r) for r in first] == [str(r) for r in second]
