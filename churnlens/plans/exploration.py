@@ -343,3 +343,11 @@ def tenure_band_churn(spark: SparkSession, root: str) -> DataFrame:
         F.concat(start.cast("string"), F.lit("-"), (start + F.lit(TENURE_BAND_MONTHS - 1)).cast("string")),
     )
     return A.churn_rate_by(_labelled(spark, root).withColumn("tenure_band", band), ["tenure_band", "Contract"])
+
+
+PAYMENT_BILLING_CHURN_SQL = _LABELLED + _rate_sql("PaymentMethod, PaperlessBilling", "PaymentMethod, PaperlessBilling")
+
+
+def payment_billing_churn(spark: SparkSession, root: str) -> DataFrame:
+    """Churn rate per payment method and paperless-billing choice, a segment pair the crosstabs leave out."""
+    return A.churn_rate_by(_labelled(spark, root), ["PaymentMethod", "PaperlessBilling"])
