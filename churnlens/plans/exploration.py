@@ -351,3 +351,43 @@ PAYMENT_BILLING_CHURN_SQL = _LABELLED + _rate_sql("PaymentMethod, PaperlessBilli
 def payment_billing_churn(spark: SparkSession, root: str) -> DataFrame:
     """Churn rate per payment method and paperless-billing choice, a segment pair the crosstabs leave out."""
     return A.churn_rate_by(_labelled(spark, root), ["PaymentMethod", "PaperlessBilling"])
+
+
+# --- consistency of the charge total with tenure ---------------------------------
+
+# Bands of TotalCharges / (tenure * MonthlyCharges), lower bounds inclusive.
+CHARGE_RATIO_BANDS = [("below_0.5", 0.0), ("0.5_to_0.8", 0.5), ("0.8_to_1.25", 0.8), ("1.25_to_2", 1.25),
+                      ("2_or_more", 2.0)]
+
+
+def _ratio_band_sql(ratio: str) -> str:
+    cases = " ".join(
+        f"WHEN {ratio} >= {low} THEN '{name}'" for name, low in reversed(CHARGE_RATIO_BANDS[1:])
+    )
+    return f"CASE WHEN {ratio} IS NULL THEN NULL {cases} ELSE '{CHARGE_RATIO_BANDS[0][0]}' END"
+
+
+_RATIO = "CAST(TotalCharges AS DOUBLE) / (tenure * MonthlyCharges)"
+
+CHARGE_CONSISTENCY_SQL = _CLEAN + (
+    f"SELECT {_ratio_band_sql(_RATIO)} AS ratio_band, CAST(count(*) AS BIGINT) AS n, "
+    "CAST(count(*) FILTER (WHERE Churn = 'Yes') AS BIGINT) AS n_churned, "
+    "count(*) FILTER (WHERE Churn = 'Yes') / count(*) AS churn_rate "
+    "FROM clean WHERE tenure > 0 AND MonthlyCharges > 0 GROUP BY 1"
+)
+
+
+def charge_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per band of TotalCharges over tenure times MonthlyCharges, with their churn rate.
+
+    A total far from what the tenure and the current monthly charge imply
+    points at a corrupted total or a changed plan; the bands show how common
+    that is and whether such subscribers leave more.
+    """
+    clean = _clean(spark, root).where((F.col("tenure") > 0) & (F.col(S.MONTHLY) > 0))
+    band = F.expr(_ratio_band_sql(_RATIO)).alias("ratio_band")
+    return clean.groupBy(band).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col(S.LABEL) == F.lit(S.CHURNED)).alias("n_churned"),
+        (F.count_if(F.col(S.LABEL) == F.lit(S.CHURNED)) / F.count(F.lit(1))).alias("churn_rate"),
+    )

@@ -43,6 +43,7 @@ PAIRS = [
     (EX.correlation_matrix, EX.CORRELATION_MATRIX_SQL),
     (EX.tenure_band_churn, EX.TENURE_BAND_CHURN_SQL),
     (EX.payment_billing_churn, EX.PAYMENT_BILLING_CHURN_SQL),
+    (EX.charge_consistency, EX.CHARGE_CONSISTENCY_SQL),
     (QU.data_quality_summary, QU.DATA_QUALITY_SUMMARY_SQL),
     (QU.category_value_counts, QU.CATEGORY_VALUE_COUNTS_SQL),
     (QU.offending_category_cells, QU.OFFENDING_CATEGORY_CELLS_SQL),
