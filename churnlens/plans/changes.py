@@ -9,7 +9,7 @@ from churnlens.operators import changes as CH
 from churnlens.operators import cleaning as C
 from churnlens.operators import profiling as P
 from churnlens.plans.cleaning import clean_subscribers_sql
-from churnlens.session import shared_path
+from churnlens.session import fresh_path
 from churnlens.sources import tables
 
 _VALID_OPS_SQL = "('insert', 'update', 'delete')"
@@ -85,10 +85,11 @@ def merged_subscribers(spark: SparkSession, root: str) -> DataFrame:
 def write_merged_subscribers(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Merge the change feed into the subscriber table, write it, and return what was written.
 
-    Re-running on the same inputs overwrites the table with the same rows.
+    ``out`` must be a new folder (by default a fresh one under the shared
+    folder); re-running on the same inputs writes a table with the same rows.
     """
-    target = out or shared_path(spark, "tables", "current_subscribers")
-    merged_subscribers(spark, root).write.mode("overwrite").parquet(target)
+    target = out or fresh_path(spark, "tables", "current_subscribers")
+    merged_subscribers(spark, root).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from churnlens import schema as S
 from churnlens.operators import cleaning as C
-from churnlens.session import shared_path
+from churnlens.session import fresh_path
 from churnlens.sources import tables
 
 # Decimal-number test and conversion of TotalCharges, shared by the SQL below.
@@ -129,9 +129,9 @@ def write_clean_subscribers(spark: SparkSession, root: str, out: str | None = No
     The TotalCharges defect counts before and after the blank repair are
     written beside the rows, in ``<out>/defects``.
     """
-    target = out or shared_path(spark, "tables", "clean_subscribers")
-    total_defects(spark, root).write.mode("overwrite").parquet(f"{target}/defects")
-    cleaned_subscribers(spark, root).write.mode("overwrite").parquet(f"{target}/rows")
+    target = out or fresh_path(spark, "tables", "clean_subscribers")
+    total_defects(spark, root).write.mode("errorifexists").parquet(f"{target}/defects")
+    cleaned_subscribers(spark, root).write.mode("errorifexists").parquet(f"{target}/rows")
     return spark.read.parquet(f"{target}/rows")
 
 

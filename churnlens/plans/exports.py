@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from churnlens import schema as S
-from churnlens.session import cut_lineage, shared_path
+from churnlens.session import cut_lineage, fresh_path
 from churnlens.sources import exports as X
 from churnlens.sources import tables
 
@@ -40,11 +40,11 @@ def write_ingested_exports(spark: SparkSession, root: str, out: str | None = Non
     header), parsed, or quarantined. Lines are classified once and the result
     is checkpointed, so both outputs come from a single parse.
     """
-    target = out or shared_path(spark, "tables", "ingested_exports")
+    target = out or fresh_path(spark, "tables", "ingested_exports")
     classified = cut_lineage(X.classify_lines(_lines(spark, root)))
     valid, quarantined = X.parse_subscriber_lines(classified)
-    valid.write.mode("overwrite").parquet(f"{target}/rows")
-    quarantined.write.mode("overwrite").parquet(f"{target}/quarantine")
+    valid.write.mode("errorifexists").parquet(f"{target}/rows")
+    quarantined.write.mode("errorifexists").parquet(f"{target}/quarantine")
     return spark.read.parquet(f"{target}/rows")
 
 

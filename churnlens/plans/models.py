@@ -23,7 +23,7 @@ from churnlens.operators import cleaning as C
 from churnlens.operators import evaluation as EV
 from churnlens.operators import modeling as M
 from churnlens.plans.cleaning import CLEAN_SUBSCRIBERS_SQL
-from churnlens.session import shared_path
+from churnlens.session import fresh_path
 from churnlens.sources import exports as X
 from churnlens.sources import tables
 
@@ -166,12 +166,12 @@ FEATURE_TABLE_SQL = (
 
 def write_feature_table(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Write features, label and split per labelled row, and save the label numbering beside them."""
-    target = out or shared_path(spark, "tables", "feature_table")
+    target = out or fresh_path(spark, "tables", "feature_table")
     prepared = prepare(spark, root)
-    prepared.labelled.select(S.KEY, *M.FEATURE_COLUMNS, "label", "split").write.mode("overwrite").parquet(
+    prepared.labelled.select(S.KEY, *M.FEATURE_COLUMNS, "label", "split").write.mode("errorifexists").parquet(
         f"{target}/rows"
     )
-    prepared.indexer.write().overwrite().save(f"{target}/label_numbering")
+    prepared.indexer.write().save(f"{target}/label_numbering")
     return spark.read.parquet(f"{target}/rows")
 
 
@@ -182,7 +182,7 @@ _FITTED: dict[tuple, str] = {}
 
 def _model_dir(spark: SparkSession, root: str, kind: str, seed: int) -> str:
     key = hashlib.sha1(f"{os.path.abspath(root)}|{kind}|{seed}".encode()).hexdigest()[:16]
-    return shared_path(spark, "models", f"{kind}-{key}")
+    return fresh_path(spark, "models", f"{kind}-{key}")
 
 
 def fitted_model_path(spark: SparkSession, root: str, kind: str = "gbt", seed: int = M.SEED) -> str:
@@ -197,7 +197,7 @@ def fitted_model_path(spark: SparkSession, root: str, kind: str = "gbt", seed: i
         model = M.fit_gbt(train, seed) if kind == "gbt" else M.fit_random_forest(train, seed)
     finally:
         train.unpersist()
-    model.write().overwrite().save(path)
+    model.write().save(path)
     _FITTED[memo] = path
     return path
 
@@ -230,13 +230,13 @@ def score_test_part(spark: SparkSession, root: str) -> DataFrame:
 
 def write_subscriber_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score every cleaned subscriber with usable features, label known or not; write the scores."""
-    target = out or shared_path(spark, "tables", "subscriber_scores")
+    target = out or fresh_path(spark, "tables", "subscriber_scores")
     prepared = prepare(spark, root)
     model = load_model(fitted_model_path(spark, root, "gbt"), "gbt")
     rows = M.add_features(prepared.clean)
     M.score(model, rows, prepared.positive, prepared.negative).select(
         S.KEY, "p_positive", "prediction"
-    ).write.mode("overwrite").parquet(target)
+    ).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 
@@ -254,13 +254,13 @@ def export_rows_for_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 def write_export_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Score the subscribers arriving in CSV exports with the model trained on the extract."""
-    target = out or shared_path(spark, "tables", "export_scores")
+    target = out or fresh_path(spark, "tables", "export_scores")
     prepared = prepare(spark, root)
     model = load_model(fitted_model_path(spark, root, "gbt"), "gbt")
     rows = M.add_features(export_rows_for_scoring(spark, root))
     M.score(model, rows, prepared.positive, prepared.negative).select(
         "export_id", "line_no", S.KEY, "p_positive", "prediction"
-    ).write.mode("overwrite").parquet(target)
+    ).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
 
 

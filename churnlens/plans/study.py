@@ -103,8 +103,8 @@ def run_churn_study(
 
     defects = C.total_defects(raw)
     exploration = exploration_report(clean, typed)
-    defects.write.mode("overwrite").parquet(f"{target}/defects")
-    exploration.write.mode("overwrite").parquet(f"{target}/exploration")
+    defects.write.mode("errorifexists").parquet(f"{target}/defects")
+    exploration.write.mode("errorifexists").parquet(f"{target}/exploration")
 
     indexer = M.fit_label_index(clean)
     positive, negative = M.label_of(indexer, S.CHURNED), M.label_of(indexer, S.RETAINED)
@@ -119,11 +119,11 @@ def run_churn_study(
     finally:
         train.unpersist()
     model_path = f"{target}/model"
-    model.write().overwrite().save(model_path)
+    model.write().save(model_path)
 
     scored = M.score(model, labelled.where(F.col("split") == "test"), positive, negative)
     report = with_accuracy(EV.confusion_matrix(scored))
-    report.write.mode("overwrite").parquet(f"{target}/confusion")
+    report.write.mode("errorifexists").parquet(f"{target}/confusion")
     return StudyResult(
         spark.read.parquet(f"{target}/defects"),
         spark.read.parquet(f"{target}/exploration"),

@@ -41,13 +41,13 @@ def read_csv(
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write CSV with a header, keeping leading and trailing blanks of text values.
+    """Write CSV with a header to a new folder, keeping leading and trailing blanks of text values.
 
     Spark's writer trims blanks by default, which would erase a single-space
     value and change what a later read infers.
     """
     (
-        df.write.mode("overwrite")
+        df.write.mode("errorifexists")
         .option("header", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

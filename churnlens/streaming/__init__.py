@@ -3,6 +3,7 @@
 Each job reads a directory of Parquet files as a stream (files arriving over
 time, in arrival order) and survives stops and restarts through its
 checkpoint. Outputs are either Spark's exactly-once file sink or per-batch
-folders written by ``foreachBatch`` that a replayed batch overwrites with the
-same rows; readers only trust batches the checkpoint has committed.
+folders written by ``foreachBatch``, one per attempt and marked when complete;
+readers take one marked attempt of every batch the checkpoint has committed.
+Nothing is overwritten or removed.
 """

@@ -10,6 +10,7 @@ with the same state folder continues where it stopped.
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.ml.classification import GBTClassificationModel
@@ -110,13 +111,14 @@ def _latest_snapshot(spark: SparkSession, state_dir: str) -> tuple[int | None, D
     itself, so a compaction that stopped half-way is ignored.
     """
     try:
-        marks = spark.read.parquet(_snapshot_marks_dir(state_dir)).agg(F.max("upto")).first()[0]
+        marks = spark.read.schema("upto long, run string").parquet(_snapshot_marks_dir(state_dir))
     except AnalysisException:
         return None, None
-    if marks is None:
+    newest = marks.orderBy(F.col("upto").desc(), F.col("run").asc()).first()
+    if newest is None:
         return None, None
-    rows = spark.read.schema(_LATEST_SCHEMA).parquet(os.path.join(_snapshots_dir(state_dir), f"upto={marks}"))
-    return marks, rows
+    folder = os.path.join(_snapshots_dir(state_dir), f"upto={newest.upto}", f"run={newest.run}")
+    return newest.upto, spark.read.schema(_LATEST_SCHEMA).parquet(folder)
 
 
 def _committed_latest(spark: SparkSession, state_dir: str) -> tuple[int | None, DataFrame]:
@@ -134,14 +136,18 @@ def compact_upserts(spark: SparkSession, state_dir: str) -> int | None:
     """Fold the committed batches' deltas into one snapshot, so later reads stay small.
 
     Returns the last batch the snapshot covers. Readers use the newest
-    complete snapshot and only the deltas after it; compacting again gives
-    the same rows.
+    complete snapshot and only the deltas after it; compacting again writes
+    another snapshot with the same rows. Nothing is removed.
     """
     last, latest = _committed_latest(spark, state_dir)
     if last is None:
         return None
-    latest.write.mode("overwrite").parquet(os.path.join(_snapshots_dir(state_dir), f"upto={last}"))
-    spark.createDataFrame([(last,)], "upto long").write.mode("append").parquet(_snapshot_marks_dir(state_dir))
+    run = uuid.uuid4().hex
+    latest.write.mode("errorifexists").parquet(
+        os.path.join(_snapshots_dir(state_dir), f"upto={last}", f"run={run}")
+    )
+    mark = spark.createDataFrame([(last, run)], "upto long, run string")
+    mark.write.mode("append").parquet(_snapshot_marks_dir(state_dir))
     return last
 
 

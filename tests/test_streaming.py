@@ -116,3 +116,25 @@ def test_scoring_stream_scores_each_change_once(spark):
     expected = {r.change_id: r.p_positive for r in batch.collect()}
     assert SJ.change_scores(spark, state).count() == len(streamed) == len(expected)
     assert streamed == expected
+
+
+def test_epoch_reads_take_one_marked_attempt_per_batch(spark):
+    import os
+
+    from pyspark.sql import types as T
+
+    from churnlens.streaming import epochs
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    path = _fresh()
+    first = spark.createDataFrame([("a", 1), ("b", 2)], schema)
+    epochs.write_epoch(first, path, 0)
+    epochs.write_epoch(first, path, 0)  # a replay of batch 0 writes an identical second attempt
+    # An attempt of batch 1 that stopped before its mark was written.
+    spark.createDataFrame([("z", 99)], schema).write.parquet(os.path.join(path, "epoch=1", "run=unfinished"))
+    epochs.write_epoch(spark.createDataFrame([("c", 3)], schema), path, 1)
+    epochs.write_epoch(spark.createDataFrame([("d", 4)], schema), path, 2)  # not committed yet
+    got = sorted(tuple(r) for r in epochs.read_epochs_until(spark, path, schema, 1).collect())
+    assert got == [("a", 1), ("b", 2), ("c", 3)]
+    assert sorted(tuple(r) for r in epochs.read_epoch(spark, path, schema, 2).collect()) == [("d", 4)]
+    assert epochs.read_epochs_until(spark, _fresh(), schema, 5).count() == 0
