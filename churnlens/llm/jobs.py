@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import decontamination, language_id, url_filter
+from churnlens.llm import bpe, class_lm, decontamination, language_id, permutation_index, url_filter
 from churnlens.llm.url_filter import Rule
 from churnlens.sources.tables import read_table
 
@@ -38,3 +40,28 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     held_out = in_fold(4, 2)
     model = language_id.train(docs.where(~held_out))
     return language_id.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log probability of every document; a seventh of them is held out of training."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    held_out = in_fold(7, 2)
+    scores = class_lm.score_texts(docs, ~held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Every document encoded with a word-piece vocabulary and decoded again, as digests."""
+    tokenizer = bpe.read_tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    coded = bpe.decode(bpe.encode(read_table(spark, root, "documents"), tokenizer), tokenizer)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return permutation_index.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
