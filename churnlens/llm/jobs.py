@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, class_lm, decontamination, language_id, permutation_index, url_filter
+from churnlens.llm import bpe, class_lm, decontamination, language_id, ngram_join, permutation_index, url_filter
 from churnlens.llm.url_filter import Rule
 from churnlens.sources.tables import read_table
 
@@ -65,3 +65,8 @@ def token_ids(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return permutation_index.nearest_neighbours(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's class of similar texts and its number of links."""
+    return ngram_join.similar_documents(read_table(spark, root, "documents"))
