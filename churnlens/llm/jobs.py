@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, class_lm, decontamination, language_id, ngram_join, permutation_index, url_filter
+from churnlens.llm import bpe, class_lm, decontamination, language_id, line_dedup, ngram_join, permutation_index, url_filter
 from churnlens.llm.url_filter import Rule
 from churnlens.sources.tables import read_table
 
@@ -70,3 +70,9 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every document's class of similar texts and its number of links."""
     return ngram_join.similar_documents(read_table(spark, root, "documents"))
+
+
+def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Every document without the lines that another place in the corpus keeps."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return line_dedup.remove_repeated_lines(docs)
