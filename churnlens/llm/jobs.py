@@ -7,7 +7,17 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from churnlens.llm import bpe, class_lm, decontamination, language_id, line_dedup, ngram_join, permutation_index, url_filter
+from churnlens.llm import (
+    bpe,
+    class_lm,
+    decontamination,
+    language_id,
+    line_dedup,
+    ngram_join,
+    permutation_index,
+    repeated_passages,
+    url_filter,
+)
 from churnlens.llm.url_filter import Rule
 from churnlens.sources.tables import read_table
 
@@ -76,3 +86,15 @@ def deduplicated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Every document without the lines that another place in the corpus keeps."""
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
+
+
+def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere too."""
+    cut = repeated_passages.remove_repeated_passages(read_table(spark, root, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
