@@ -8,8 +8,7 @@ component the first line stays, by document id and position.
 
 Lines are told apart by a 64-bit hash. Lines of fewer than ``min_chars``
 characters are left alone. NULL texts stay NULL, and a text may end up empty.
-Documents without an id, and those that share one, are treated as one document
-each time a line is removed: ids are taken to be unique.
+Ids are taken to be unique; a document without one keeps all its lines.
 """
 
 from __future__ import annotations
@@ -118,7 +117,10 @@ def _without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
 
 
 def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, threshold: float = 0.8) -> DataFrame:
-    """``docs`` with ``text`` cut to the lines that stay, and ``lines_removed``, how many went."""
+    """``docs`` with ``text`` cut to the lines that stay, and ``lines_removed``, how many went.
+
+    A column that is called ``lines_removed`` already is replaced.
+    """
     components = similar_lines(docs, min_chars, threshold)
     lines = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
@@ -137,7 +139,8 @@ def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, threshold: float
         .agg(F.collect_list("at").alias("cut_lines"))
     )
     gone = F.size(F.coalesce("cut_lines", F.array().cast("array<int>")))
-    others = [F.col(f"`{c}`") for c in docs.columns if c != "text"]
-    cut = docs.join(removed, docs["doc_id"] == removed["cut_id"], "left")
-    return cut.select(*others, _without_lines("text", "cut_lines").alias("text"), gone.alias("lines_removed")).select(
-        *(f"`{c}`" for c in docs.columns), "lines_removed")
+    # As one value, the document's columns can't clash with those joined to them.
+    cut = docs.select(F.struct("*").alias("doc")).join(removed, F.col("doc.doc_id") == F.col("cut_id"), "left")
+    columns = {c: F.col("doc")[c] for c in docs.columns} | {
+        "text": _without_lines(F.col("doc.text"), "cut_lines"), "lines_removed": gone}
+    return cut.select(*(value.alias(name) for name, value in columns.items()))

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 from churnlens.session import cut_lineage
 
 TEXTS = -1
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
 SCHEMA = "block long, part int, payload binary"
 ARROW = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("payload", pa.binary())])
 
