@@ -2,24 +2,16 @@
 
 from churnlens.functions.text import (
     decimal_or_null,
-    double_or_null,
-    int_or_null,
-    is_blank,
     is_decimal_text,
     is_integer_text,
-    is_missing,
     utc_date,
     utc_month,
 )
 
 __all__ = [
     "decimal_or_null",
-    "double_or_null",
-    "int_or_null",
-    "is_blank",
     "is_decimal_text",
     "is_integer_text",
-    "is_missing",
     "utc_date",
     "utc_month",
 ]

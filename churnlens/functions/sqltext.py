@@ -7,7 +7,7 @@ every expression tree, and the resulting plan is the same.
 
 from __future__ import annotations
 
-from churnlens.functions.text import BLANK_PATTERN, DECIMAL_PATTERN, INTEGER_PATTERN
+from churnlens.functions.text import BLANK_PATTERN, DECIMAL_PATTERN
 
 
 def ident(name: str) -> str:
@@ -41,10 +41,6 @@ def is_blank(expr: str) -> str:
     return f"({expr} RLIKE {literal(BLANK_PATTERN)})"
 
 
-def is_integer(expr: str) -> str:
-    return f"({expr} RLIKE {literal(INTEGER_PATTERN)} AND try_cast({expr} AS INT) IS NOT NULL)"
-
-
 def in_list(expr: str, values: list[str]) -> str:
     """Membership in a literal list (FALSE for an empty list)."""
     if not values:

@@ -12,15 +12,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The patterns end in \z, not $, which would also match before a final line break.
+
 # A plain decimal number: optional sign, digits with an optional fraction, or a
 # bare fraction. No exponent, no thousands separators, no inner spaces.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 # A plain integer: optional sign and digits.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 # One or more space characters and nothing else.
-BLANK_PATTERN = r"^ +$"
+BLANK_PATTERN = r"^ +\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -49,31 +51,6 @@ def decimal_or_null(c: Column | str, precision: int = 6, scale: int = 2) -> Colu
     return F.when(is_decimal_text(col), F.trim(col).try_cast(T.DecimalType(precision, scale)))
 
 
-def double_or_null(c: Column | str, trim: bool = True) -> Column:
-    """Text to double when it is a decimal number, else NULL."""
-    col = _col(c)
-    text = F.trim(col) if trim else col
-    return F.when(is_decimal_text(col, trim), text.try_cast(T.DoubleType()))
-
-
-def int_or_null(c: Column | str) -> Column:
-    col = _col(c)
-    return F.when(is_integer_text(col), col.try_cast(T.IntegerType()))
-
-
-def is_blank(c: Column | str) -> Column:
-    """One or more spaces and nothing else."""
-    return _col(c).rlike(BLANK_PATTERN)
-
-
-def is_missing(c: Column | str, data_type: T.DataType) -> Column:
-    """NULL, or for text the empty string. Never fails on numeric columns."""
-    col = _col(c)
-    if isinstance(data_type, T.StringType):
-        return col.isNull() | (col == F.lit(""))
-    return col.isNull()
-
-
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     micros_per_day = 86_400_000_000

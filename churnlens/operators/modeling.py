@@ -6,6 +6,7 @@ histogram aggregation per tree level) and scores with JVM-side expressions.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import (
@@ -35,6 +36,12 @@ FOREST_PARAMS = dict(numTrees=50, maxDepth=10, impurity="gini", maxBins=32, boot
                      featureSubsetStrategy="auto")
 
 
+# Layout of the training rows: fixed numbers, so that a model never depends on the cluster.
+MIN_TRAINING_PARTITIONS = 8
+TRAINING_PARTITION_ROWS = 500_000
+EQUAL_ROWS_BLOCK = 100
+
+
 def feature_rows(clean: DataFrame) -> DataFrame:
     """Rows that can be featurised: MonthlyCharges present (TotalCharges is by cleaning)."""
     return clean.where(F.col(S.MONTHLY).isNotNull() & F.col(S.TOTAL).isNotNull())
@@ -59,11 +66,9 @@ def fit_label_index(df: DataFrame, label: str = S.LABEL) -> StringIndexerModel:
 
 
 def label_of(indexer: StringIndexerModel, value: str) -> float:
-    """The number given to a label text; raises if the text was never seen in fitting."""
+    """The number given to a label text; a text never seen in fitting has the next free number."""
     labels = list(indexer.labels)
-    if value not in labels:
-        raise ValueError(f"label value {value!r} was not seen when the label numbering was fitted")
-    return float(labels.index(value))
+    return float(labels.index(value) if value in labels else len(labels))
 
 
 def split_column(key: str = S.KEY, seed: int = SEED, train_weight: float = TRAIN_WEIGHT) -> Column:
@@ -82,22 +87,28 @@ def labelled_rows(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
     return feature_rows(clean).where(F.col(label).isin(S.RETAINED, S.CHURNED))
 
 
-def training_frame(train: DataFrame, partitions: int, key: str = S.KEY) -> DataFrame:
-    """Training rows spread evenly over ``partitions`` tasks in a repeatable layout.
+def training_frame(train: DataFrame) -> DataFrame:
+    """Training rows in a layout that depends on the rows alone.
 
     Tree induction samples rows per partition, so a refit only gives the same
-    model if the same rows land in the same partitions in the same order.
-    Round-robin partitioning is even whatever the keys (a key, or a group of
-    identical rows, holding a third of the data still spreads over every
-    task), and Spark makes it repeatable by sorting each input partition
-    before dealing rows out; the sort within partitions fixes the order in
-    which each task sees its rows.
+    model if the same rows land in the same partitions in the same order. The
+    number of partitions follows from the number of rows, and a row's
+    partition from its values, whatever the cluster and the input's files.
+    Equal rows are counted and dealt out in blocks, so a large group of them
+    spreads over all tasks.
     """
-    return (
-        train.repartition(max(partitions, 1))
-        .sortWithinPartitions(key, *FEATURE_COLUMNS, "label")
-        .select("label", "features")
+    values = ["label", *FEATURE_COLUMNS]
+    partitions = max(MIN_TRAINING_PARTITIONS, math.ceil(train.count() / TRAINING_PARTITION_ROWS))
+    last = F.floor((F.col("n") - 1) / EQUAL_ROWS_BLOCK)
+    rows = (
+        train.groupBy(*values).agg(F.count(F.lit(1)).alias("n"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0).cast("long"), last)))
+        .repartition(partitions, *values, "block")
+        .withColumn("size", F.least(F.lit(EQUAL_ROWS_BLOCK), F.col("n") - F.col("block") * EQUAL_ROWS_BLOCK))
+        .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("size").cast("long"))))
+        .sortWithinPartitions(*FEATURE_COLUMNS, "label")
     )
+    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(rows).select("label", "features")
 
 
 def _binary_training_frame(train: DataFrame) -> DataFrame:

@@ -54,8 +54,10 @@ def _numeric_sql(expr: str, data_type: T.DataType) -> str:
 
 def _mean_sql(expr: str, num: str, data_type: T.DataType) -> str:
     if isinstance(data_type, T.DecimalType):
-        # The exact decimal sum over the count, not Spark's rounded decimal average.
-        return f"try_divide(CAST(sum({expr}) AS DOUBLE), CAST(count({expr}) AS DOUBLE))"
+        # The exact decimal sum over the count, not Spark's rounded decimal average;
+        # widened first, so that the sum has room for any number of rows.
+        wide = f"CAST({expr} AS DECIMAL({max(data_type.precision, 28)}, {data_type.scale}))"
+        return f"try_divide(CAST(sum({wide}) AS DOUBLE), CAST(count({expr}) AS DOUBLE))"
     return f"avg({num})"
 
 

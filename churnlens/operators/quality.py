@@ -1,135 +1,97 @@
 """Data-quality checks of the subscriber extract.
 
-Allowed category values come from a small domain table. It is read once,
-after checking its size, into a literal map, so validating and standardising
-a row is a pure projection: no join, no shuffle, whatever the size of the
-extract and however skewed its keys.
+Allowed category values come from a domain table of (column_name, value) rows
+and are matched with equi-joins, so a domain may be of any size; Spark
+broadcasts it when it is small.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens import schema as S
 from churnlens.functions import sqltext as Q
 
-# Domain tables larger than this are rejected rather than shipped to every task.
-MAX_DOMAIN_VALUES = 100_000
 
+def _allowed(domains: DataFrame) -> DataFrame:
+    """The domain table without repeated rows and NULLs."""
+    return domains.select("column_name", "value").dropna().distinct()
 
-def load_domains(domains: DataFrame, columns: Sequence[str] | None = None,
-                 max_values: int = MAX_DOMAIN_VALUES) -> dict[str, list[str]]:
-    """Allowed values per column, read to the driver with a bound on their number.
 
-    At most ``max_values + 1`` rows are ever collected; a larger domain table
-    is refused.
-
-    Only columns listed in ``columns`` (when given) are kept. Values keep
-    their exact text.
-    """
-    rows = domains.select("column_name", "value").distinct().limit(max_values + 1).collect()
-    if len(rows) > max_values:
-        raise ValueError(
-            f"domain table has more than {max_values} distinct values, more than can be "
-            "inlined into the validation expressions"
-        )
-    allowed: dict[str, list[str]] = {}
-    for row in rows:
-        if row.column_name is None or row.value is None:
-            continue
-        if columns is not None and row.column_name not in columns:
-            continue
-        allowed.setdefault(row.column_name, []).append(row.value)
-    return {c: sorted(v) for c, v in allowed.items()}
-
-
-def domain_columns(df: DataFrame, allowed: dict[str, list[str]]) -> list[str]:
+def domain_columns(df: DataFrame, domains: DataFrame) -> list[str]:
     """Columns of ``df`` that have a domain, in table order."""
-    return [c for c in df.columns if c in allowed]
+    named = domains.where(F.col("column_name").isin(df.columns) & F.col("value").isNotNull())
+    found = {row.column_name for row in named.select("column_name").distinct().collect()}
+    return [c for c in df.columns if c in found]
 
 
-def _text_sql(df: DataFrame, column: str) -> str:
-    """A column as text in SQL; integers become their digits."""
-    if isinstance(df.schema[column].dataType, T.StringType):
-        return Q.ident(column)
-    return f"CAST({Q.ident(column)} AS STRING)"
+def _cells(columns: Sequence[str]) -> str:
+    """One (column_name, value) row per column, with the exact text of its cell."""
+    return Q.rows_from_struct_array([
+        f"named_struct('column_name', {Q.literal(c)}, 'value', CAST({Q.ident(c)} AS STRING))" for c in columns
+    ])
 
 
-def offending_cells(df: DataFrame, allowed: dict[str, list[str]], key: str = S.KEY) -> DataFrame:
+def offending_cells(df: DataFrame, domains: DataFrame, key: str = S.KEY) -> DataFrame:
     """One row per non-NULL cell whose exact text is not an allowed value.
 
-    Rows repeat as often as the input repeats them. Each row is checked with
-    literal lists, so this is a projection and a generator: no shuffle.
+    Rows repeat as often as the input repeats them.
     """
-    cells = [
-        f"CASE WHEN {Q.ident(c)} IS NOT NULL AND NOT {Q.in_list(_text_sql(df, c), allowed[c])} "
-        f"THEN named_struct('column_name', {Q.literal(c)}, 'value', {_text_sql(df, c)}) END"
-        for c in domain_columns(df, allowed)
-    ]
-    flagged = df.selectExpr(Q.ident(key), f"filter(array({', '.join(cells)}), x -> x IS NOT NULL) AS cells")
-    return flagged.where(F.size("cells") > 0).selectExpr(Q.ident(key), "inline(cells)")
-
+    columns = domain_columns(df, domains)
+    if not columns:
+        return df.selectExpr(Q.ident(key), "'' AS column_name", "'' AS value").limit(0)
+    cells = df.selectExpr(Q.ident(key), _cells(columns)).where(F.col("value").isNotNull())
+    return cells.join(_allowed(domains), ["column_name", "value"], "left_anti").select(key, "column_name", "value")
 
-def row_is_valid(df: DataFrame, allowed: dict[str, list[str]]) -> Column:
-    """True when every domain cell of the row is NULL or allowed."""
-    checks = [
-        f"({Q.ident(c)} IS NULL OR {Q.in_list(_text_sql(df, c), allowed[c])})"
-        for c in domain_columns(df, allowed)
-    ]
-    return F.expr(" AND ".join(checks) if checks else "TRUE")
 
-
-def split_by_domain(df: DataFrame, allowed: dict[str, list[str]]) -> tuple[DataFrame, DataFrame]:
+def split_by_domain(df: DataFrame, domains: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows with only allowed values, quarantined rows with an offending cell)."""
-    valid = row_is_valid(df, allowed)
-    return df.where(valid), df.where(~valid)
+    allowed, rows, valid = _allowed(domains), df, F.lit(True)
+    for i, c in enumerate(domain_columns(df, domains)):
+        values = allowed.where(F.col("column_name") == c).select(F.col("value").alias(f"_allowed_{i}"))
+        rows = rows.join(values, F.col(Q.ident(c)).cast("string") == F.col(f"_allowed_{i}"), "left")
+        valid = valid & (F.col(Q.ident(c)).isNull() | F.col(f"_allowed_{i}").isNotNull())
+    columns = [Q.ident(c) for c in df.columns]
+    return rows.where(valid).select(*columns), rows.where(~valid).select(*columns)
 
 
-def category_value_counts(df: DataFrame, allowed: dict[str, list[str]]) -> DataFrame:
+def category_value_counts(df: DataFrame, domains: DataFrame) -> DataFrame:
     """Rows per value of each domain column, flagging values outside the domain."""
-    cols = domain_columns(df, allowed)
-    pairs = ", ".join(f"named_struct('column_name', {Q.literal(c)}, 'value', {_text_sql(df, c)})" for c in cols)
     counts = (
-        df.selectExpr(f"inline(array({pairs}))")
+        df.selectExpr(_cells(domain_columns(df, domains)))
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).alias("n"))
     )
-    lookup = ", ".join(
-        f"{Q.literal(c)}, array({', '.join(Q.literal(v) for v in allowed[c])})" for c in cols
-    )
-    return counts.selectExpr(
-        "column_name", "value", "n",
-        f"CASE WHEN value IS NOT NULL THEN array_contains(element_at(map({lookup}), column_name), value) END"
-        " AS in_domain",
-    )
+    known = _allowed(domains).withColumn("known", F.lit(True))
+    in_domain = F.when(F.col("value").isNotNull(), F.col("known").isNotNull())
+    return counts.join(known, ["column_name", "value"], "left").select(
+        "column_name", "value", "n", in_domain.alias("in_domain"))
 
 
-def standardize_categories(df: DataFrame, allowed: dict[str, list[str]]) -> DataFrame:
+def standardize_categories(df: DataFrame, domains: DataFrame) -> DataFrame:
     """Fold case and surrounding-space variants into the allowed spelling.
 
     A value is replaced only when, trimmed and lower-cased, it matches exactly
     one allowed value of its column; other values, including NULL, stay.
     Only string columns are touched.
     """
-    replacements: dict[str, Column] = {}
-    for c in domain_columns(df, allowed):
+    spellings = (
+        _allowed(domains).groupBy("column_name", F.lower(F.trim("value")).alias("folded"))
+        .agg(F.min("value").alias("spelling"), F.count(F.lit(1)).alias("n")).where(F.col("n") == 1)
+    )
+    rows, columns = df, {c: F.col(Q.ident(c)) for c in df.columns}
+    for i, c in enumerate(domain_columns(df, domains)):
         if not isinstance(df.schema[c].dataType, T.StringType):
             continue
-        by_folded: dict[str, list[str]] = {}
-        for v in allowed[c]:
-            by_folded.setdefault(v.strip(" ").lower(), []).append(v)
-        unique = {k: vs[0] for k, vs in by_folded.items() if len(vs) == 1}
-        if not unique:
-            continue
-        mapping = ", ".join(f"{Q.literal(k)}, {Q.literal(v)}" for k, v in sorted(unique.items()))
-        replacements[c] = F.expr(
-            f"coalesce(element_at(map({mapping}), lower(trim({Q.ident(c)}))), {Q.ident(c)})"
-        )
-    return df.withColumns(replacements) if replacements else df
+        one = spellings.where(F.col("column_name") == c).select(
+            F.col("folded").alias(f"_folded_{i}"), F.col("spelling").alias(f"_spelling_{i}"))
+        rows = rows.join(one, F.lower(F.trim(columns[c])) == F.col(f"_folded_{i}"), "left")
+        columns[c] = F.coalesce(F.col(f"_spelling_{i}"), F.col(Q.ident(c)))
+    return rows.select(*(value.alias(c) for c, value in columns.items()))
 
 
 _QUALITY_FIELDS = ["n_rows", "n_null", "n_empty", "n_blank", "n_padded", "n_not_numeric"]

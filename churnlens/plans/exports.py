@@ -1,8 +1,7 @@
 """Jobs over the raw CSV export files: ingest, audit, infer, drop malformed.
 
-These jobs split fields with Java regex features (possessive quantifiers)
-that DuckDB's regex dialect lacks, so their tests compare them with a
-line-by-line parser instead of a SQL statement.
+Fields are split by Spark's CSV parser, whose rules SQL elsewhere cannot state,
+so their tests compare them with a line-by-line parser instead.
 """
 
 from __future__ import annotations
@@ -15,21 +14,15 @@ from churnlens.sources import exports as X
 from churnlens.sources import tables
 
 
-def _lines(spark: SparkSession, root: str) -> DataFrame:
-    """Export lines, spread over the session's cores when the table is one split:
-    splitting fields with regexes is the CPU-heavy part of these jobs."""
-    return tables.spread(tables.subscriber_exports(spark, root))
-
-
 def ingested_exports(spark: SparkSession, root: str) -> DataFrame:
     """Valid export lines parsed with the fixed 21-column schema (lazily)."""
-    valid, _ = X.ingest_exports(_lines(spark, root))
+    valid, _ = X.ingest_exports(tables.subscriber_exports(spark, root))
     return valid
 
 
 def export_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Export lines that failed parsing, with export_id, line_no, the line and a reason."""
-    _, quarantined = X.ingest_exports(_lines(spark, root))
+    _, quarantined = X.ingest_exports(tables.subscriber_exports(spark, root))
     return quarantined
 
 
@@ -41,7 +34,7 @@ def write_ingested_exports(spark: SparkSession, root: str, out: str | None = Non
     is checkpointed, so both outputs come from a single parse.
     """
     target = out or fresh_path(spark, "tables", "ingested_exports")
-    classified = cut_lineage(X.classify_lines(_lines(spark, root)))
+    classified = cut_lineage(X.classify_lines(tables.subscriber_exports(spark, root)))
     valid, quarantined = X.parse_subscriber_lines(classified)
     valid.write.mode("errorifexists").parquet(f"{target}/rows")
     quarantined.write.mode("errorifexists").parquet(f"{target}/quarantine")
@@ -50,22 +43,22 @@ def write_ingested_exports(spark: SparkSession, root: str, out: str | None = Non
 
 def export_file_audit(spark: SparkSession, root: str) -> DataFrame:
     """Per export file: header check and counts of empty, repeated-header, malformed and record lines."""
-    return X.audit_exports(_lines(spark, root), S.EXPECTED_EXPORT_HEADER, len(S.SUBSCRIBER_COLUMNS))
+    return X.audit_exports(tables.subscriber_exports(spark, root), S.EXPECTED_EXPORT_HEADER, len(S.SUBSCRIBER_COLUMNS))
 
 
 def export_inferred_schema(spark: SparkSession, root: str) -> DataFrame:
     """Column names from the header and types inferred from the data, one row per column."""
-    schema, _ = X.scan_exports(_lines(spark, root))
+    schema, _ = X.scan_exports(tables.subscriber_exports(spark, root))
     return X.schema_table(spark, schema)
 
 
 def export_scan(spark: SparkSession, root: str) -> DataFrame:
     """All export data lines parsed with the inferred schema."""
-    _, rows = X.scan_exports(_lines(spark, root))
+    _, rows = X.scan_exports(tables.subscriber_exports(spark, root))
     return rows
 
 
 def export_records_fitting_schema(spark: SparkSession, root: str) -> DataFrame:
     """Export data lines that fit the inferred schema exactly; malformed lines are dropped."""
-    kept = X.drop_malformed(_lines(spark, root))
+    kept = X.drop_malformed(tables.subscriber_exports(spark, root))
     return kept.select("export_id", "line_no", S.KEY)

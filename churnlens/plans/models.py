@@ -9,8 +9,6 @@ it from there as a separate scoring job would.
 
 from __future__ import annotations
 
-import hashlib
-import os
 from dataclasses import dataclass
 
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
@@ -73,20 +71,9 @@ class Prepared:
         return self.labelled.where(F.col("split") == F.lit("test"))
 
 
-_INDEXERS: dict[tuple, StringIndexerModel] = {}
-
-
-def label_numbering(spark: SparkSession, root: str, clean: DataFrame) -> StringIndexerModel:
-    """The label numbering fitted on all cleaned rows, once per session and input."""
-    memo = (spark.sparkContext.applicationId, os.path.abspath(root))
-    if memo not in _INDEXERS:
-        _INDEXERS[memo] = M.fit_label_index(clean)
-    return _INDEXERS[memo]
-
-
 def prepare(spark: SparkSession, root: str, seed: int = M.SEED) -> Prepared:
     clean = C.clean_subscribers(tables.subscribers(spark, root))
-    indexer = label_numbering(spark, root, clean)
+    indexer = M.fit_label_index(clean)
     labelled = indexer.transform(M.add_features(M.labelled_rows(clean))).withColumn(
         "split", M.split_column(S.KEY, seed)
     )
@@ -177,28 +164,15 @@ def write_feature_table(spark: SparkSession, root: str, out: str | None = None)
 
 # --- training ------------------------------------------------------------------
 
-_FITTED: dict[tuple, str] = {}
-
-
-def _model_dir(spark: SparkSession, root: str, kind: str, seed: int) -> str:
-    key = hashlib.sha1(f"{os.path.abspath(root)}|{kind}|{seed}".encode()).hexdigest()[:16]
-    return fresh_path(spark, "models", f"{kind}-{key}")
-
-
 def fitted_model_path(spark: SparkSession, root: str, kind: str = "gbt", seed: int = M.SEED) -> str:
-    """Fit (once per session) and save a model on the training part; return where it is saved."""
-    memo = (spark.sparkContext.applicationId, os.path.abspath(root), kind, seed)
-    if memo in _FITTED:
-        return _FITTED[memo]
-    path = _model_dir(spark, root, kind, seed)  # also sets the checkpoint folder MLlib uses while boosting
-    prepared = prepare(spark, root, seed)
-    train = M.training_frame(prepared.train, spark.sparkContext.defaultParallelism).persist()
+    """Fit a model on the training part and save it; return where it is saved."""
+    path = fresh_path(spark, "models", kind)  # also sets the checkpoint folder MLlib uses while boosting
+    train = M.training_frame(prepare(spark, root, seed).train).persist()
     try:
         model = M.fit_gbt(train, seed) if kind == "gbt" else M.fit_random_forest(train, seed)
     finally:
         train.unpersist()
     model.write().save(path)
-    _FITTED[memo] = path
     return path
 
 
@@ -219,20 +193,22 @@ def forest_importances(spark: SparkSession, root: str) -> DataFrame:
 
 
 # --- scoring -----------------------------------------------------------------
+# Each job scores with the saved model it is given, or trains one on the extract.
 
-def score_test_part(spark: SparkSession, root: str) -> DataFrame:
+def score_test_part(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Held-out rows scored by the saved boosted trees: label, p_positive, prediction."""
     prepared = prepare(spark, root)
-    model = load_model(fitted_model_path(spark, root, "gbt"), "gbt")
+    model = load_model(model_path or fitted_model_path(spark, root))
     scored = M.score(model, prepared.test, prepared.positive, prepared.negative)
     return scored.select(S.KEY, "label", "p_positive", "prediction")
 
 
-def write_subscriber_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def write_subscriber_scores(spark: SparkSession, root: str, out: str | None = None,
+                            model_path: str | None = None) -> DataFrame:
     """Score every cleaned subscriber with usable features, label known or not; write the scores."""
     target = out or fresh_path(spark, "tables", "subscriber_scores")
     prepared = prepare(spark, root)
-    model = load_model(fitted_model_path(spark, root, "gbt"), "gbt")
+    model = load_model(model_path or fitted_model_path(spark, root))
     rows = M.add_features(prepared.clean)
     M.score(model, rows, prepared.positive, prepared.negative).select(
         S.KEY, "p_positive", "prediction"
@@ -240,23 +216,24 @@ def write_subscriber_scores(spark: SparkSession, root: str, out: str | None = No
     return spark.read.parquet(target)
 
 
-def score_deciles(spark: SparkSession, root: str) -> DataFrame:
+def score_deciles(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Lift table of the held-out scores in ten equal bands."""
     prepared = prepare(spark, root)
-    return EV.score_bands(score_test_part(spark, root), prepared.positive, 10)
+    return EV.score_bands(score_test_part(spark, root, model_path), prepared.positive, 10)
 
 
 def export_rows_for_scoring(spark: SparkSession, root: str) -> DataFrame:
     """Parsed export rows whose TotalCharges is usable (as cleaning decides) and MonthlyCharges present."""
-    valid, _ = X.ingest_exports(tables.spread(tables.subscriber_exports(spark, root)))
+    valid, _ = X.ingest_exports(tables.subscriber_exports(spark, root))
     return M.feature_rows(C.typed_subscribers(valid))
 
 
-def write_export_scores(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def write_export_scores(spark: SparkSession, root: str, out: str | None = None,
+                        model_path: str | None = None) -> DataFrame:
     """Score the subscribers arriving in CSV exports with the model trained on the extract."""
     target = out or fresh_path(spark, "tables", "export_scores")
     prepared = prepare(spark, root)
-    model = load_model(fitted_model_path(spark, root, "gbt"), "gbt")
+    model = load_model(model_path or fitted_model_path(spark, root))
     rows = M.add_features(export_rows_for_scoring(spark, root))
     M.score(model, rows, prepared.positive, prepared.negative).select(
         "export_id", "line_no", S.KEY, "p_positive", "prediction"
@@ -264,10 +241,10 @@ def write_export_scores(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(target)
 
 
-def gbt_rounds_curve(spark: SparkSession, root: str) -> DataFrame:
+def gbt_rounds_curve(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
     """Held-out accuracy and log loss after each boosting round."""
     prepared = prepare(spark, root)
-    model = load_model(fitted_model_path(spark, root, "gbt"), "gbt")
+    model = load_model(model_path or fitted_model_path(spark, root))
     return EV.rounds_curve(model, prepared.test, prepared.positive, prepared.negative)
 
 

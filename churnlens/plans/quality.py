@@ -19,10 +19,6 @@ def _raw(spark: SparkSession, root: str) -> DataFrame:
     return tables.subscribers(spark, root)
 
 
-def _allowed(spark: SparkSession, root: str, df: DataFrame) -> dict[str, list[str]]:
-    return Q.load_domains(tables.value_domains(spark, root), df.columns)
-
-
 def _quality_sql(column: str, data_type: T.DataType) -> str:
     text = isinstance(data_type, T.StringType)
     blank = f"regexp_full_match({column}, ' +')"
@@ -73,7 +69,7 @@ CATEGORY_VALUE_COUNTS_SQL = (
 def category_value_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per value of each category column, flagged in or out of its domain."""
     raw = _raw(spark, root)
-    return Q.category_value_counts(raw, _allowed(spark, root, raw))
+    return Q.category_value_counts(raw, tables.value_domains(spark, root))
 
 
 OFFENDING_CATEGORY_CELLS_SQL = " UNION ALL ".join(
@@ -87,13 +83,13 @@ OFFENDING_CATEGORY_CELLS_SQL = " UNION ALL ".join(
 def offending_category_cells(spark: SparkSession, root: str) -> DataFrame:
     """Every non-NULL category cell whose exact text is not an allowed value."""
     raw = _raw(spark, root)
-    return Q.offending_cells(raw, _allowed(spark, root, raw))
+    return Q.offending_cells(raw, tables.value_domains(spark, root))
 
 
 def quarantine_category_rows(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """(rows whose category cells are all allowed or NULL, rows with an offending cell)."""
     raw = _raw(spark, root)
-    return Q.split_by_domain(raw, _allowed(spark, root, raw))
+    return Q.split_by_domain(raw, tables.value_domains(spark, root))
 
 
 QUARANTINED_SUBSCRIBER_ROWS_SQL = "SELECT * FROM subscribers s WHERE " + " OR ".join(
@@ -124,7 +120,7 @@ STANDARDIZED_CATEGORIES_SQL = "SELECT " + ", ".join(
 def standardized_categories(spark: SparkSession, root: str) -> DataFrame:
     """The extract with case and spacing variants folded into the allowed spelling."""
     raw = _raw(spark, root)
-    return Q.standardize_categories(raw, _allowed(spark, root, raw))
+    return Q.standardize_categories(raw, tables.value_domains(spark, root))
 
 
 REPEATED_SUBSCRIBER_IDS_SQL = (

@@ -84,7 +84,6 @@ CHANGE_SCHEMA = T.StructType(
     [T.StructField(n, t, True) for n, t in CHANGE_META_FIELDS]
     + [T.StructField(n, t, True) for n, t in SUBSCRIBER_FIELDS[1:]]
 )
-CHANGE_COLUMNS: list[str] = [f.name for f in CHANGE_SCHEMA.fields]
 VALID_OPS: tuple[str, ...] = ("insert", "update", "delete")
 UPSERT_OPS: tuple[str, ...] = ("insert", "update")
 DELETE_OP = "delete"
@@ -98,9 +97,3 @@ EXPORT_LINE_SCHEMA = T.StructType([
 
 # The header line an export file should start with.
 EXPECTED_EXPORT_HEADER = ",".join(SUBSCRIBER_COLUMNS)
-
-# Allowed category values.
-DOMAIN_SCHEMA = T.StructType([
-    T.StructField("column_name", T.StringType(), True),
-    T.StructField("value", T.StringType(), True),
-])

@@ -2,15 +2,13 @@
 
 Jobs that save models, write tables or cut lineage need a folder that every
 executor can reach. On a cluster that is the shared folder named by
-``spark.checkpoint.dir``; this module reads it from the session and never
-invents a machine-local one there. Only a local-mode session without the
-setting (a laptop or a test) gets a fresh temporary folder.
+``spark.checkpoint.dir``, or set with ``SparkContext.setCheckpointDir``; this
+module reads it from the session and never makes up a folder of its own.
 """
 
 from __future__ import annotations
 
 import os
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,18 +25,15 @@ def _configured_dir(spark: SparkSession) -> str | None:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """Return the session's shared folder, setting one up only in local mode."""
-    root = _configured_dir(spark)
+    """The session's shared folder; raises when the session names none."""
+    current = spark.sparkContext.getCheckpointDir()
+    root = _configured_dir(spark) or current
     if root is None:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError(
-                "spark.checkpoint.dir is not set; point it at a folder every "
-                "executor can reach before running jobs that persist data"
-            )
-        root = tempfile.mkdtemp(prefix="churnlens-")
-        spark.conf.set(_CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
+        raise RuntimeError(
+            "no shared folder: start the session with spark.checkpoint.dir set, or call "
+            "spark.sparkContext.setCheckpointDir, with a folder that every executor can reach"
+        )
+    if current is None:
         spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -4,13 +4,15 @@ Each export is one comma-separated file from a billing system, starting with a
 header. Lines are classified against their own file's header with a join on
 export_id (the header side has one row per file, so Spark broadcasts it when
 small and adaptive execution splits a hot file on the line side), then split
-into fields with JVM-side regex functions. Every line ends up in exactly one
+into fields by Spark's CSV parser (a doubled quote inside quotes stands for
+one; a carriage return after a closing quote is dropped). Every line ends up in exactly one
 place: skipped (header, empty, repeated header), parsed, or quarantined with a
 reason.
 """
 
 from __future__ import annotations
 
+import csv
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens import schema as S
-from churnlens.functions.csvline import split_fields
 from churnlens.functions.text import is_decimal_text, is_integer_text
 
 # Line kinds.
@@ -38,11 +39,18 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line_no") == 1).select("export_id", F.col("line").alias("header"))
 
 
-def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Add ``kind`` (header, empty, repeated_header, data) and ``fields`` to each line.
+def _split(line: Column, width: int) -> Column:
+    """The line's first ``width`` fields as text; ``malformed`` is set when it has more or fewer."""
+    fields = "".join(f"c{i} STRING, " for i in range(width))
+    return F.from_csv(line, f"{fields}malformed STRING", {"escape": '"', "columnNameOfCorruptRecord": "malformed"})
+
+
+def classify_lines(lines: DataFrame, headers: DataFrame | None = None,
+                   width: int = len(S.SUBSCRIBER_COLUMNS)) -> DataFrame:
+    """Add ``kind`` (header, empty, repeated_header, data) and ``record`` to each line.
 
     ``headers`` (export_id, header) defaults to the line 1 of each file among
-    ``lines``. ``fields`` is only computed for data lines. A file without a
+    ``lines``. ``record`` holds ``width`` fields, for data lines only. A file without a
     line 1 has no header, so none of its lines counts as a repeated header.
     """
     known = file_headers(lines) if headers is None else headers
@@ -54,14 +62,17 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
         .otherwise(F.lit(DATA))
     )
     classified = joined.withColumn("kind", kind)
-    return classified.withColumn(
-        "fields", F.when(F.col("kind") == F.lit(DATA), split_fields(F.col("line")))
-    )
+    return classified.withColumn("record", F.when(F.col("kind") == F.lit(DATA), _split(F.col("line"), width)))
+
+
+def _malformed() -> Column:
+    """True for a data line without the expected number of fields (a NULL line has none)."""
+    return F.col("record").isNull() | F.col("record.malformed").isNotNull()
 
 
 def _field(i: int) -> Column:
     """Field ``i`` (0-based) of the line; an empty field is NULL."""
-    return F.nullif(F.get(F.col("fields"), i), F.lit(""))
+    return F.nullif(F.col(f"record.c{i}"), F.lit(""))
 
 
 def parse_subscriber_lines(
@@ -74,9 +85,8 @@ def parse_subscriber_lines(
     every integer or double field is empty or a number of that kind. Text
     fields are kept exactly; an empty field is NULL.
     """
-    width = len(fields)
     data = classified.where(F.col("kind") == F.lit(DATA))
-    checks: list[tuple[Column, str]] = [(F.size("fields") != width, WRONG_FIELD_COUNT)]
+    checks: list[tuple[Column, str]] = [(_malformed(), WRONG_FIELD_COUNT)]
     for i, (_, data_type) in enumerate(fields):
         value = _field(i)
         if isinstance(data_type, T.IntegerType):
@@ -87,11 +97,7 @@ def parse_subscriber_lines(
     for failed, label in reversed(checks):
         reason = F.when(failed, F.lit(label)).otherwise(reason)
     with_reason = data.withColumn("reason", reason)
-    typed = [
-        _field(i).try_cast(data_type).alias(name) if not isinstance(data_type, T.StringType)
-        else _field(i).alias(name)
-        for i, (name, data_type) in enumerate(fields)
-    ]
+    typed = _typed(T.StructType([T.StructField(name, data_type) for name, data_type in fields]))
     valid = with_reason.where(F.col("reason").isNull()).select("export_id", "line_no", *typed)
     quarantined = with_reason.where(F.col("reason").isNotNull()).select(
         "export_id", "line_no", "line", "reason"
@@ -107,7 +113,7 @@ def ingest_exports(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def audit_exports(lines: DataFrame, expected_header: str = S.EXPECTED_EXPORT_HEADER,
                   width: int = len(S.SUBSCRIBER_COLUMNS)) -> DataFrame:
     """Per export: is line 1 the expected header, and how many lines of each kind."""
-    classified = classify_lines(lines)
+    classified = classify_lines(lines, width=width)
     is_data = F.col("kind") == F.lit(DATA)
     return classified.groupBy("export_id").agg(
         F.coalesce(
@@ -117,8 +123,8 @@ def audit_exports(lines: DataFrame, expected_header: str = S.EXPECTED_EXPORT_HEA
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if(F.col("kind") == F.lit(EMPTY)).alias("n_empty"),
         F.count_if(F.col("kind") == F.lit(REPEATED_HEADER)).alias("n_headers"),
-        F.count_if(is_data & (F.size("fields") != width)).alias("n_malformed"),
-        F.count_if(is_data & (F.size("fields") == width)).alias("n_records"),
+        F.count_if(is_data & _malformed()).alias("n_malformed"),
+        F.count_if(is_data & ~_malformed()).alias("n_records"),
     )
 
 
@@ -133,6 +139,8 @@ def infer_schema(classified: DataFrame, names: Sequence[str]) -> T.StructType:
     when every one is a decimal number, else string (also with no values).
     One aggregation computes all positions; only the counts reach the driver.
     """
+    if not names:
+        return T.StructType([])
     data = classified.where(F.col("kind") == F.lit(DATA))
     aggs: list[Column] = []
     for i in range(len(names)):
@@ -158,13 +166,16 @@ def infer_schema(classified: DataFrame, names: Sequence[str]) -> T.StructType:
 
 def source_header(lines: DataFrame) -> list[str]:
     """Column names of a multi-file CSV source: the header of its first file."""
-    first = (
-        lines.where(F.col("line_no") == 1)
-        .orderBy("export_id")
-        .select(split_fields(F.col("line")).alias("names"))
-        .first()
-    )
-    return list(first.names) if first is not None else []
+    first = lines.where((F.col("line_no") == 1) & F.col("line").isNotNull()).orderBy("export_id").select("line").first()
+    return next(csv.reader([first.line]), []) if first is not None else []
+
+
+def _typed(schema: T.StructType) -> list[Column]:
+    """The record's fields converted to the schema's types."""
+    return [
+        (_field(i) if isinstance(f.dataType, T.StringType) else _field(i).try_cast(f.dataType)).alias(f.name)
+        for i, f in enumerate(schema.fields)
+    ]
 
 
 def scan_exports(lines: DataFrame) -> tuple[T.StructType, DataFrame]:
@@ -173,14 +184,11 @@ def scan_exports(lines: DataFrame) -> tuple[T.StructType, DataFrame]:
     Returns the inferred schema and the data lines parsed with it (fields
     beyond the header's width are ignored, missing ones are NULL).
     """
-    classified = classify_lines(lines)
-    schema = infer_schema(classified, source_header(lines))
+    names = source_header(lines)
+    classified = classify_lines(lines, width=len(names))
+    schema = infer_schema(classified, names)
     data = classified.where(F.col("kind") == F.lit(DATA))
-    typed = [
-        (_field(i).try_cast(f.dataType) if not isinstance(f.dataType, T.StringType) else _field(i)).alias(f.name)
-        for i, f in enumerate(schema.fields)
-    ]
-    return schema, data.select("export_id", "line_no", *typed)
+    return schema, data.select("export_id", "line_no", *_typed(schema))
 
 
 def schema_table(spark, schema: T.StructType) -> DataFrame:
@@ -195,19 +203,14 @@ def drop_malformed(lines: DataFrame, schema: T.StructType | None = None) -> Data
     The decision looks at every field, whichever columns are selected later.
     Returns export_id, line_no and the fields parsed with the schema.
     """
-    classified = classify_lines(lines)
     if schema is None:
-        schema = infer_schema(classified, source_header(lines))
-    data = classified.where(F.col("kind") == F.lit(DATA))
-    fits = F.size("fields") == len(schema.fields)
+        schema, _ = scan_exports(lines)
+    fits = (F.col("kind") == F.lit(DATA)) & ~_malformed()
     for i, f in enumerate(schema.fields):
         value = _field(i)
         if isinstance(f.dataType, T.IntegerType):
             fits = fits & (value.isNull() | is_integer_text(value))
         elif isinstance(f.dataType, T.DoubleType):
             fits = fits & (value.isNull() | is_decimal_text(value, trim=False))
-    typed = [
-        (_field(i).try_cast(f.dataType) if not isinstance(f.dataType, T.StringType) else _field(i)).alias(f.name)
-        for i, f in enumerate(schema.fields)
-    ]
-    return data.where(fits).select("export_id", "line_no", *typed)
+    classified = classify_lines(lines, width=len(schema.fields))
+    return classified.where(fits).select("export_id", "line_no", *_typed(schema))

@@ -18,22 +18,6 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin an under-partitioned input over at least ``min_partitions`` tasks.
-
-    A scan splits by Parquet row group, so a small table written as one row
-    group is read by a single task. For CPU-heavy per-row work (parsing text
-    lines) that task would run on one core; dealing its rows out first pays
-    off. A large table already has more splits than cores and is left as it
-    is, and filters and column pruning still reach the scan below the
-    repartition.
-    """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 

@@ -34,13 +34,6 @@ from churnlens.streaming.epochs import (
     write_epoch,
 )
 
-# Redelivered changes are identical rows, so a copy has the same ingested_at
-# as the original. Deduplication keeps each change_id for this long in event
-# time, which covers copies as long as the stream is read in arrival order
-# give or take this window.
-DEDUPE_WINDOW = "2 days"
-
-
 def checkpoint_of(state_dir: str) -> str:
     return os.path.join(state_dir, "checkpoint")
 
@@ -159,36 +152,31 @@ def current_subscribers(spark: SparkSession, subscribers: DataFrame, state_dir:
 
 # --- daily change counts -----------------------------------------------------
 
-_COUNT_SCHEMA = T.StructType([
+_DAY_SCHEMA = T.StructType([
+    T.StructField("change_id", T.LongType(), True),
     T.StructField("day", T.DateType(), True),
     T.StructField("op", T.StringType(), True),
-    T.StructField("n", T.LongType(), True),
 ])
 
 
-def unique_changes(changes: DataFrame, window: str = DEDUPE_WINDOW) -> DataFrame:
-    """Drop redelivered copies of a change within the dedupe window of arrival time."""
-    return changes.withWatermark("ingested_at", window).dropDuplicatesWithinWatermark(["change_id"])
+def start_change_count_stream(changes: DataFrame, state_dir: str) -> StreamingQuery:
+    """Keep each change's UTC day of changed_at and op, for counting when read.
 
-
-def start_change_count_stream(changes: DataFrame, state_dir: str, window: str = DEDUPE_WINDOW) -> StreamingQuery:
-    """Count distinct changes per UTC day of changed_at and op, however late they arrive.
-
-    Counting is by the day the change happened, so a late change adds to an
-    old day; each batch stores its partial counts, which the reader sums.
+    A redelivered change is an identical row, however long after the first
+    one it comes, so the reader takes the stored rows distinct.
     """
-    counts_dir = os.path.join(state_dir, "counts")
+    days_dir = os.path.join(state_dir, "days")
 
-    def count_batch(batch: DataFrame, epoch_id: int) -> None:
-        counts = batch.groupBy(utc_date("changed_at").alias("day"), "op").agg(F.count(F.lit(1)).alias("n"))
-        write_epoch(counts, counts_dir, epoch_id)
+    def keep_days(batch: DataFrame, epoch_id: int) -> None:
+        write_epoch(batch.select("change_id", utc_date("changed_at").alias("day"), "op").distinct(), days_dir, epoch_id)
 
-    return _start(unique_changes(changes, window), state_dir, count_batch, "change_counts")
+    return _start(changes, state_dir, keep_days, "change_counts")
 
 
 def change_counts(spark: SparkSession, state_dir: str) -> DataFrame:
-    parts = read_committed(spark, os.path.join(state_dir, "counts"), checkpoint_of(state_dir), _COUNT_SCHEMA)
-    return parts.groupBy("day", "op").agg(F.sum("n").cast(T.LongType()).alias("n"))
+    """Distinct changes per day and op over every committed batch."""
+    days = read_committed(spark, os.path.join(state_dir, "days"), checkpoint_of(state_dir), _DAY_SCHEMA)
+    return days.distinct().groupBy("day", "op").agg(F.count(F.lit(1)).alias("n"))
 
 
 # --- running class balance ---------------------------------------------------
@@ -217,15 +205,16 @@ def class_balance(spark: SparkSession, state_dir: str) -> DataFrame:
 # --- scoring changes as they arrive -------------------------------------------
 
 def start_scoring_stream(changes: DataFrame, model_path: str, positive: float, negative: float,
-                         state_dir: str, window: str = DEDUPE_WINDOW) -> StreamingQuery:
-    """Score each distinct inserted or updated record with a saved boosted-tree model.
+                         state_dir: str) -> StreamingQuery:
+    """Score each inserted or updated record with a saved boosted-tree model.
 
     Records are cleaned as the batch jobs clean them (usable TotalCharges,
     MonthlyCharges present). Scores go to Spark's file sink, which commits
-    each batch's files exactly once.
+    each batch's files exactly once. A redelivered change gets the same score
+    again; the reader takes the scores distinct.
     """
     model = GBTClassificationModel.load(model_path)
-    upserts = unique_changes(changes, window).where(F.col("op").isin(*S.UPSERT_OPS))
+    upserts = changes.where(F.col("op").isin(*S.UPSERT_OPS))
     rows = M.add_features(C.typed_subscribers(upserts))
     scored = M.score(model, rows, positive, negative).select("change_id", S.KEY, "p_positive", "prediction")
     return (
@@ -240,8 +229,8 @@ def start_scoring_stream(changes: DataFrame, model_path: str, positive: float, n
 
 
 def change_scores(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Scores committed by the file sink (its log hides files of unfinished batches)."""
-    return spark.read.parquet(os.path.join(state_dir, "scores"))
+    """Each change's score, as committed by the file sink (its log hides files of unfinished batches)."""
+    return spark.read.parquet(os.path.join(state_dir, "scores")).distinct()
 
 
 # --- ingesting export lines ----------------------------------------------------
@@ -295,9 +284,21 @@ def start_export_ingest_stream(lines: DataFrame, state_dir: str) -> StreamingQue
     return _start(lines, state_dir, ingest_batch, "export_ingest")
 
 
+def _parsed_without_header(spark: SparkSession, state_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Lines still waiting for their file's header, parsed as the batch ingest parses a file without one."""
+    last = last_committed_batch(spark, checkpoint_of(state_dir))
+    if last is None:
+        waiting = spark.createDataFrame([], S.EXPORT_LINE_SCHEMA)
+    else:
+        waiting = read_epoch(spark, os.path.join(state_dir, "pending"), S.EXPORT_LINE_SCHEMA, last)
+    return X.ingest_exports(waiting)
+
+
 def ingested_rows(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_committed(spark, os.path.join(state_dir, "rows"), checkpoint_of(state_dir), _ROW_SCHEMA)
+    rows = read_committed(spark, os.path.join(state_dir, "rows"), checkpoint_of(state_dir), _ROW_SCHEMA)
+    return rows.unionByName(_parsed_without_header(spark, state_dir)[0])
 
 
 def quarantined_lines(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_committed(spark, os.path.join(state_dir, "quarantine"), checkpoint_of(state_dir), _QUARANTINE_SCHEMA)
+    lines = read_committed(spark, os.path.join(state_dir, "quarantine"), checkpoint_of(state_dir), _QUARANTINE_SCHEMA)
+    return lines.unionByName(_parsed_without_header(spark, state_dir)[1])

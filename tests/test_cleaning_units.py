@@ -108,12 +108,36 @@ def test_utc_date_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", before)
 
 
-def test_domain_loading_refuses_an_oversized_table(spark):
+def test_domains_of_any_size(spark):
+    from churnlens.operators import quality as Q
+
+    domains = spark.range(150_000).selectExpr("'gender' AS column_name", "concat('v', id) AS value")
+    df = spark.createDataFrame(
+        [("a", "v149999"), ("b", " V7 "), ("c", "other"), ("d", None)], "customerID string, gender string")
+    assert {tuple(r) for r in Q.offending_cells(df, domains).collect()} == {("b", "gender", " V7 "), ("c", "gender", "other")}
+    valid, quarantined = Q.split_by_domain(df, domains)
+    assert {r.customerID for r in valid.collect()} == {"a", "d"}
+    assert {r.customerID for r in quarantined.collect()} == {"b", "c"}
+    assert {tuple(r) for r in Q.standardize_categories(df, domains).collect()} == {
+        ("a", "v149999"), ("b", "v7"), ("c", "other"), ("d", None)}
+
+
+def test_a_line_break_is_not_part_of_a_number(spark):
+    from churnlens.functions.text import decimal_or_null
+
+    df = spark.createDataFrame([("12.5",), (" 12.5 ",), ("12.5\n",), ("12.5\r",)], "t string")
+    assert [r.v and str(r.v) for r in df.select(decimal_or_null("t").alias("v")).collect()] == ["12.50", "12.50", None, None]
+
+
+def test_jobs_ask_for_a_shared_folder():
+    from types import SimpleNamespace
+
     import pytest
 
-    from churnlens.operators.quality import load_domains
+    from churnlens.session import checkpoint_root
 
-    domains = spark.createDataFrame([("gender", f"v{i}") for i in range(30)], "column_name string, value string")
-    assert len(load_domains(domains)["gender"]) == 30
-    with pytest.raises(ValueError, match="more than 10"):
-        load_domains(domains, max_values=10)
+    unset = SimpleNamespace(get=lambda key, default=None: default)
+    session = SimpleNamespace(
+        conf=unset, sparkContext=SimpleNamespace(getConf=lambda: unset, getCheckpointDir=lambda: None))
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        checkpoint_root(session)

@@ -169,9 +169,23 @@ def test_training_layout_is_even_under_a_hot_key(spark):
     rows += [(f"{i:04d}-OTHER", float(i % 5), float(i), Vectors.dense([float(i % 5), float(i)])) for i in range(6000)]
     df = spark.createDataFrame(rows, ["customerID", "label", "f_total", "features"]).withColumn(
         "f_monthly", F.col("label"))
-    layout = M.training_frame(df, 8)
-    sizes = [r["count"] for r in layout.groupBy(F.spark_partition_id().alias("p")).count().collect()]
-    assert len(sizes) == 8 and max(sizes) - min(sizes) <= 1
-    first = layout.select(F.spark_partition_id().alias("p"), "label", "features").collect()
-    second = M.training_frame(df, 8).select(F.spark_partition_id().alias("p"), "label", "features").collect()
-    assert [str(r) for r in first] == [str(r) for r in second]
+    def layout(frame):
+        return [[str(r) for r in part] for part in M.training_frame(frame).rdd.glom().collect()]
+
+    parts = layout(df)
+    sizes = [len(part) for part in parts]
+    assert len(sizes) == 8 and sum(sizes) == 9000 and max(sizes) < 1.5 * min(sizes)
+    # The same rows in other files, tasks and order.
+    assert layout(df.orderBy(F.rand(1)).repartition(5)) == parts
+
+
+def test_rule_jobs_on_an_extract_without_churners(spark, small_root, tmp_path):
+    whole = spark.read.parquet(f"{small_root}/subscribers.parquet")
+    for name, rows in (("one", whole.where("Churn = 'No'")), ("none", whole.where("false"))):
+        rows.write.parquet(f"{tmp_path}/{name}/subscribers.parquet")
+        root = f"{tmp_path}/{name}"
+        accuracy = MD.rule_accuracy(spark, root).first()
+        assert (accuracy.accuracy is None) == (name == "none")
+        assert MD.rule_metrics(spark, root).first().recall is None
+        assert all(r.label == 0.0 for r in MD.rule_confusion(spark, root).collect())
+        MD.predicted_churners(spark, root).collect()

@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from churnlens import schema as S
-from churnlens.functions.csvline import split_fields
 from churnlens.sources import exports as X
 from churnlens.sources.csv_files import read_csv
 from tests import brute
@@ -55,9 +54,20 @@ LINES = [
 
 
 def test_field_split_matches_python_csv(spark):
-    df = spark.createDataFrame([(line,) for line in LINES], "line string")
-    got = [r.f for r in df.select(split_fields(F.col("line")).alias("f")).collect()]
-    assert got == [next(csv.reader([line])) for line in LINES]
+    for line in LINES:
+        fields = next(csv.reader([line])) or [""]
+        df = spark.createDataFrame([(1, 2, line)], S.EXPORT_LINE_SCHEMA)
+        record = X.classify_lines(df, width=len(fields)).first().record
+        if line:
+            assert record.malformed is None
+            assert [record[i] or "" for i in range(len(fields))] == fields
+
+
+def test_lines_with_a_field_too_few_or_many_are_dropped(spark):
+    header = ",".join(S.SUBSCRIBER_COLUMNS)
+    lines = [header] + [",".join(f"{name}{i}" for i in range(n)) for n, name in ((20, "x"), (21, "y"), (22, "z"))]
+    df = spark.createDataFrame([(1, i + 1, line) for i, line in enumerate(lines)], S.EXPORT_LINE_SCHEMA)
+    assert [(r.line_no, r[S.KEY]) for r in X.drop_malformed(df).collect()] == [(3, "y0")]
 
 
 def _export_rows(folder):

@@ -62,7 +62,7 @@ def test_upsert_stream_with_compaction_between_runs(spark):
 
 
 def test_change_count_stream_counts_late_changes_once(spark):
-    rows = _in_arrival_order(_feed())
+    rows = _in_arrival_order(_feed())[::-1]  # the newest first: every later batch is behind by arrival time
     state = _run_two_legs(spark, _chunks(rows, 4), S.CHANGE_SCHEMA, SJ.start_change_count_stream)
     streamed = sorted(map(tuple, SJ.change_counts(spark, state).collect()), key=str)
     batch = sorted(map(tuple, CH.daily_change_counts(spark.createDataFrame(rows, S.CHANGE_SCHEMA)).collect()), key=str)
@@ -82,14 +82,14 @@ def test_class_balance_stream_equals_a_batch_count(spark):
 
 
 def test_ingest_stream_waits_for_late_headers(spark):
-    # Made-up export lines; export 1's data lines arrive before its header.
+    # Made-up export lines; export 1's data lines arrive before its header, export 3 never gets one.
     header = S.EXPECTED_EXPORT_HEADER
     rec = "0001-AAAAA,Male,1,No,No,3,Yes,No,DSL,No,No,No,No,No,No,One year,No,Mailed check,30.0,90,Yes"
     lines = [
         [(1, 2, rec), (1, 3, header), (2, 1, header)],
         [(2, 2, rec.replace("AAAAA", "BBBBB")), (2, 3, "bad,line")],
         [(1, 1, header), (1, 4, "")],
-        [(1, 5, rec.replace(",3,", ",x,")), (2, 4, rec)],
+        [(1, 5, rec.replace(",3,", ",x,")), (2, 4, rec), (3, 2, rec), (3, 3, "bad,line")],
     ]
     state = _run_two_legs(spark, lines, S.EXPORT_LINE_SCHEMA, SJ.start_export_ingest_stream)
     everything = spark.createDataFrame([r for chunk in lines for r in chunk], S.EXPORT_LINE_SCHEMA)
