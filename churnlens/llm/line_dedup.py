@@ -91,12 +91,12 @@ def similar_lines(docs: DataFrame, min_chars: int = 10, threshold: float = 0.8)
     """``node, component`` (line hashes) of lines that are near copies of another line."""
     texts = docs.where("text IS NOT NULL").select("text")
     family = families(texts.mapInArrow(_sketch(min_chars), "item long, band long"))
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("item", F.xxhash64("text"))
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") >= min_chars)
     members = (
-        lines.join(family, F.col("item") == F.col("node"))
-        .groupBy("item")
-        .agg(F.first("component").alias("family"), F.first("text").alias("text"))
-        .withColumn("weight", F.lit(1))
+        lines.groupBy(F.xxhash64("text").alias("item"))  # a frequent line leaves each task once
+        .agg(F.first("text").alias("text"))
+        .join(family, F.col("item") == F.col("node"))
+        .select(F.col("component").alias("family"), "item", F.lit(1).alias("weight"), "text")
     )
 
     def shingles(line: bytes) -> np.ndarray:
