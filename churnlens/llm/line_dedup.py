@@ -26,25 +26,25 @@ from churnlens.llm.minhash import mixed
 from churnlens.llm.similar_sets import families, link_members, similar
 from churnlens.session import cut_lineage
 
-SHINGLE = 8
+SHINGLE = 8  # a power of two
 BANDS, ROWS = 12, 5
 BINS = BANDS * ROWS
 _EMPTY = np.uint32(0xFFFFFFFF)
 _LINES_AT_ONCE = 20_000
+_SIGNED_AT_ONCE = 500  # their shingles stay in the processor's cache
 _SPARK_SEED = 42  # of the SQL function xxhash64
 
 
 def _character_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Hash and line number of every run of characters that lies within a line."""
     characters = np.frombuffer("".join(lines).encode("utf-32-le"), "<u4").astype("u8")
-    owner = np.repeat(np.arange(len(lines)), [len(line) for line in lines])
-    n = max(0, len(characters) - SHINGLE + 1)
-    total = np.zeros(n, "u8")
-    for i in range(SHINGLE):
-        total *= np.uint64(0x100000001B3)
-        total += characters[i : i + n]
-    within = owner[:n] == owner[SHINGLE - 1 : SHINGLE - 1 + n]
-    return mixed(total)[within], owner[:n][within]
+    owner = np.repeat(np.arange(len(lines), dtype="i4"), [len(line) for line in lines])
+    total, factor, span = characters, 0x100000001B3, 1
+    while span < SHINGLE:  # twice as many characters each time
+        total = total[:-span] * np.uint64(factor) + total[span:]
+        factor, span = factor * factor % 2**64, span * 2
+    within = owner[: len(total)] == owner[SHINGLE - 1 :]
+    return mixed(total[within]), owner[: len(total)][within]
 
 
 def _signatures(lines: list[str]) -> np.ndarray:
@@ -63,7 +63,8 @@ def _signatures(lines: list[str]) -> np.ndarray:
 
 def _sketch(min_chars: int):
     def bands(lines: list[str]) -> pa.RecordBatch:
-        rows = np.ascontiguousarray(_signatures(lines).reshape(len(lines), BANDS, ROWS))
+        some = range(0, len(lines), _SIGNED_AT_ONCE)
+        rows = np.concatenate([_signatures(lines[i : i + _SIGNED_AT_ONCE]) for i in some]).reshape(-1, BANDS, ROWS)
         keys = np.zeros((len(lines), BANDS), "u8")
         for i in range(ROWS):
             keys = (keys ^ rows[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
@@ -99,8 +100,11 @@ def similar_lines(docs: DataFrame, min_chars: int = 10, threshold: float = 0.8)
         .select(F.col("component").alias("family"), "item", F.lit(1).alias("weight"), "text")
     )
 
-    def shingles(line: bytes) -> np.ndarray:
-        return np.unique(_character_shingles([line.decode()])[0])
+    def shingles(found: list[bytes]) -> list[np.ndarray]:
+        hashes, owner = _character_shingles([line.decode() for line in found])
+        distinct = np.unique(owner.astype("u8") << np.uint64(32) | hashes)
+        ends = np.searchsorted(distinct, np.arange(1, len(found), dtype="u8") << np.uint64(32))
+        return np.split(distinct.astype("u4"), ends)
 
     linked = link_members(members, shingles, lambda left, right: similar(left, right, threshold))
     return connected_components(

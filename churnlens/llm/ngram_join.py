@@ -95,8 +95,10 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8, to
         .select(F.col("component").alias("family"), "item", "weight", "text")
     )
 
-    def shingles(text: bytes) -> np.ndarray:
-        return word_shingles(text, size, WordHashes())
+    hashes = WordHashes()
+
+    def shingles(found: list[bytes]) -> list[np.ndarray]:
+        return [word_shingles(text, size, hashes) for text in found]
 
     def links(left, right):
         marks = [np.stack([signature(s, factors) for s in side]) for side in (left, right)]

@@ -9,8 +9,8 @@ is each member's number of links and a few links that hold each group together.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
 from operator import itemgetter
 
 import numpy as np
@@ -22,6 +22,8 @@ from churnlens.llm.arrow import in_batches, rows_of
 from churnlens.llm.components import connected_components
 
 BLOCK_ITEMS = 512
+_TEXT_AT_ONCE = 1 << 17
+_FEW_PAIRS = 64
 _COLUMNS_AT_ONCE = 8192
 _LINKS = pa.schema([("item", pa.int64()), ("links", pa.int64()), ("other", pa.int64())])
 
@@ -34,6 +36,10 @@ def families(bands: DataFrame) -> DataFrame:
 
 def shared_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
     """Size of the intersection of every left set with every right set."""
+    if len(left) * len(right) <= _FEW_PAIRS:  # most families are small, and numpy's calls would cost more
+        others = [set(s.tolist()) for s in right]
+        mine = others if left is right else [set(s.tolist()) for s in left]
+        return np.array([[len(a & b) for b in others] for a in mine], "f4")
     sets = left + right
     values, column = np.unique(np.concatenate(sets), return_inverse=True)
     common = np.bincount(column, minlength=len(values)) > 1
@@ -76,11 +82,25 @@ def _forest(linked: np.ndarray, left: np.ndarray, right: np.ndarray) -> Iterator
             yield int(left[a]), int(right[b])
 
 
-def link_members(members: DataFrame, shingles: Callable[[bytes], np.ndarray],
+def _whole_groups(rows: Iterable[tuple]) -> Iterator[list[list[tuple]]]:
+    """Rows by their first three values, some groups at a time."""
+    held, size = [], 0
+    for _, group in groupby(rows, key=itemgetter(0, 1, 2)):
+        held.append(list(group))
+        size += sum(len(r[6]) for r in held[-1])
+        if size >= _TEXT_AT_ONCE:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def link_members(members: DataFrame, shingles: Callable[[list[bytes]], list[np.ndarray]],
                  links: Callable[[list[np.ndarray], list[np.ndarray]], np.ndarray]) -> DataFrame:
     """Compare all members of each family: ``item, links, other`` rows.
 
-    ``members`` has ``family, item, weight, text``, each item once. ``links``
+    ``members`` has ``family, item, weight, text``, each item once; ``shingles``
+    turns texts into sorted sets. ``links``
     is the (weighted) number of an item's links, to be added over its rows;
     ``other``, where not NULL, is one item it is linked to.
     """
@@ -95,14 +115,14 @@ def link_members(members: DataFrame, shingles: Callable[[bytes], np.ndarray],
                 "item", "weight", "text")
     )
 
-    def compare(rows: list[tuple]) -> Iterator[tuple]:
+    def compare(rows: list[tuple], sets: list[np.ndarray]) -> Iterator[tuple]:
         x, y = rows[0][1:3]
-        sides = [[r for r in rows if r[3] == side] for side in (x, y)]
+        sides = [[i for i, r in enumerate(rows) if r[3] == side] for side in ((x,) if x == y else (x, y))]
         if not all(sides):
             return
-        ids, weights = ([np.array([r[i] for r in s]) for s in sides] for i in (4, 5))
-        left = [shingles(r[6]) for r in sides[0]]
-        linked = links(left, left if x == y else [shingles(r[6]) for r in sides[1]])
+        ids, weights = ([np.array([rows[i][c] for i in s]) for s in (sides[0], sides[-1])] for c in (4, 5))
+        left = [sets[i] for i in sides[0]]
+        linked = links(left, left if x == y else [sets[i] for i in sides[1]])
         if x == y:
             np.fill_diagonal(linked, False)
         counts = [*zip(ids[0].tolist(), (linked @ weights[1]).tolist())]
@@ -112,8 +132,13 @@ def link_members(members: DataFrame, shingles: Callable[[bytes], np.ndarray],
         yield from ((a, 0, b) for a, b in _forest(linked, *ids))
 
     def run(batches):
-        groups = groupby(rows_of(batches), key=itemgetter(0, 1, 2))
-        yield from in_batches((row for _, rows in groups for row in compare(list(rows))), _LINKS)
+        def found() -> Iterator[tuple]:
+            for groups in _whole_groups(rows_of(batches)):
+                sets = iter(shingles([r[6] for rows in groups for r in rows]))
+                for rows in groups:
+                    yield from compare(rows, list(islice(sets, len(rows))))
+
+        yield from in_batches(found(), _LINKS)
 
     keys = ["family", "x", "y"]
     return (
