@@ -6,8 +6,9 @@ lines that share a band are compared exactly, and those of Jaccard similarity
 0.8 or more are joined into components by distributed union-find. Of each
 component the first line stays, by document id and position.
 
-Lines are told apart by a 64-bit hash. Lines of fewer than ``min_chars``
-characters are left alone. NULL texts stay NULL, and a text may end up empty.
+Lines are told apart by a 64-bit hash. A line shorter than a shingle goes only
+if it is an exact copy, and blank lines are left alone. NULL texts stay NULL,
+and a text may end up empty.
 Ids are taken to be unique; a document without one keeps all its lines.
 """
 
@@ -32,6 +33,7 @@ BINS = BANDS * ROWS
 _EMPTY = np.uint32(0xFFFFFFFF)
 _LINES_AT_ONCE = 20_000
 _SPARK_SEED = 42  # of the SQL function xxhash64
+_NOT_BLANK = r"(?U)\S"
 
 
 def _character_shingles(lines: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -61,37 +63,35 @@ def _signatures(lines: list[str]) -> np.ndarray:
     return np.take_along_axis(twice, nearest, axis=1) + borrowed * np.uint32(0x85EBCA6B)
 
 
-def _sketch(min_chars: int):
-    def bands(lines: list[str]) -> pa.RecordBatch:
-        rows = np.ascontiguousarray(_signatures(lines).reshape(len(lines), BANDS, ROWS))
-        keys = np.zeros((len(lines), BANDS), "u8")
-        for i in range(ROWS):
-            keys = (keys ^ rows[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
-            keys ^= keys >> np.uint64(32)
-        keys += np.arange(BANDS, dtype="u8")
-        items = np.array([xxhash.xxh64_intdigest(line.encode(), _SPARK_SEED) for line in lines], "u8")
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.repeat(items, BANDS).view("i8")), pa.array(keys.ravel().view("i8"))], names=["item", "band"])
-
-    def run(batches):
-        lines: dict[str, None] = {}  # a frequent line is sent once per batch, not once per document
-        for batch in batches:
-            for text in batch.column(0):
-                lines.update((line, None) for line in text.as_py().split("\n") if len(line) >= min_chars)
-                if len(lines) >= _LINES_AT_ONCE:
-                    yield bands(list(lines))
-                    lines = {}
-        if lines:
-            yield bands(list(lines))
-
-    return run
-
-
-def similar_lines(docs: DataFrame, min_chars: int = 10, threshold: float = 0.8) -> DataFrame:
+def _bands(lines: list[str]) -> pa.RecordBatch:
+    rows = np.ascontiguousarray(_signatures(lines).reshape(len(lines), BANDS, ROWS))
+    keys = np.zeros((len(lines), BANDS), "u8")
+    for i in range(ROWS):
+        keys = (keys ^ rows[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
+        keys ^= keys >> np.uint64(32)
+    keys += np.arange(BANDS, dtype="u8")
+    items = np.array([xxhash.xxh64_intdigest(line.encode(), _SPARK_SEED) for line in lines], "u8")
+    return pa.RecordBatch.from_arrays(
+        [pa.array(np.repeat(items, BANDS).view("i8")), pa.array(keys.ravel().view("i8"))], names=["item", "band"])
+
+
+def _sketch(batches):
+    lines: dict[str, None] = {}  # a frequent line is sent once per batch, not once per document
+    for batch in batches:
+        for text in batch.column(0):
+            lines.update((line, None) for line in text.as_py().split("\n") if len(line) >= SHINGLE)
+            if len(lines) >= _LINES_AT_ONCE:
+                yield _bands(list(lines))
+                lines = {}
+    if lines:
+        yield _bands(list(lines))
+
+
+def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``node, component`` (line hashes) of lines that are near copies of another line."""
     texts = docs.where("text IS NOT NULL").select("text")
-    family = families(texts.mapInArrow(_sketch(min_chars), "item long, band long"))
-    lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") >= min_chars)
+    family = families(texts.mapInArrow(_sketch, "item long, band long"))
+    lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") >= SHINGLE)
     members = (
         lines.groupBy(F.xxhash64("text").alias("item"))  # a frequent line leaves each task once
         .agg(F.first("text").alias("text"))
@@ -116,15 +116,15 @@ def _without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
     return pd.Series([text if places is None else cut(text, places) for text, places in zip(texts, removed)], dtype=object)
 
 
-def remove_repeated_lines(docs: DataFrame, min_chars: int = 10, threshold: float = 0.8) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     """``docs`` with ``text`` cut to the lines that stay, and ``lines_removed``, how many went.
 
     A column that is called ``lines_removed`` already is replaced.
     """
-    components = similar_lines(docs, min_chars, threshold)
+    components = similar_lines(docs, threshold)
     lines = (
         docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line"))
-        .where(F.length("line") >= min_chars)
+        .where(F.col("line").rlike(_NOT_BLANK))
         .select("doc_id", "at", F.xxhash64("line").alias("line"))
     )
     distinct = lines.groupBy("line").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("n"))

@@ -110,6 +110,13 @@ def test_lines(docs, texts, empty):
     assert line_dedup.remove_repeated_lines(empty).count() == 0
 
 
+def test_short_lines(spark):
+    rows = [(1, "Menu\n你好。\n\n \nHome"), (2, "Menu\n你好。\n\n \nhome\nMenu"), (3, "123456789\n12345678"), (4, "12345678\n123456789")]
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: (r.text, r.lines_removed) for r in got} == {
+        1: (rows[0][1], 0), 2: ("\n \nhome", 3), 3: (rows[2][1], 0), 4: ("", 2)}
+
+
 def test_leaks(spark, docs, texts, empty):
     item = " ".join(texts[8].split()[1:12])
     benchmark = spark.createDataFrame([(5, item), (5, item), (7, "One, TWO"), (8, None), (9, "")], "item_id long, text string")
