@@ -7,8 +7,10 @@ place in every vector's order. A query adds up how far its own places are from
 these (the footrule distance), and the nearest share of the segment is ranked
 again by the true inner product. The best of all segments are merged.
 
-Every vector is indexed; only the pivots are a bounded sample. Queries and
-segments meet in blocks, so a task holds one segment and one block of queries.
+Every distinct vector is indexed once, with the smallest ids that hold it, so a
+large group of copies can't crowd out the rest of a segment or each other. Only
+the pivots are a bounded sample. Queries and segments meet in blocks, so a task
+holds one segment and one block of queries.
 Vectors that are NULL, zero, of another length than most, or hold NULL or
 non-finite components take no part, neither do rows without an id. Ties go to
 the smaller id, and rows that share the query's id are never its neighbours.
@@ -21,6 +23,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from churnlens.session import cut_lineage
+
 PIVOTS = 128  # a power of two; places then fit a signed byte
 SEGMENT_ROWS = 16_384
 QUERY_ROWS = 4_096
@@ -46,19 +50,24 @@ def _footrule(inverted: np.ndarray, places: np.ndarray) -> np.ndarray:
     return total[0]
 
 
-def _search(ids, vectors, query_ids, queries, pivots, k: int, share: float, at_least: int):
+def _search(ids: list[np.ndarray], vectors, query_ids, queries, pivots, k: int, share: float, at_least: int):
+    first, last = (np.array([own[i] for own in ids]) for i in (0, -1))
     inverted = _places(vectors, pivots)
     places = _places(queries, pivots).T
     n = max(at_least, int(len(ids) * share))
     for query_id, query, own in zip(query_ids, queries, places):
         near = np.arange(len(ids)) if n >= len(ids) else np.argpartition(_footrule(inverted, own), n)[:n]
-        near = near[ids[near] != query_id]
+        near = near[(first[near] != query_id) | (last[near] != query_id)]
         rough = vectors[near] @ query
         if len(near) > k:
             near = near[rough >= np.partition(rough, -k)[-k] - 1e-4 * np.abs(rough).max()]
         score = (vectors[near].astype("f8") * query.astype("f8")).sum(axis=1)
-        best = np.lexsort((ids[near], -score))[:k]
-        yield np.full(len(best), query_id), ids[near][best], score[best]
+        copies = [ids[i] for i in near]
+        score = np.repeat(score, [len(c) for c in copies])
+        found = np.concatenate([*copies, np.zeros(0, "i8")])
+        score, found = score[found != query_id], found[found != query_id]
+        best = np.lexsort((found, -score))[:k]
+        yield np.full(len(best), query_id), found[best], score[best]
 
 
 def _matrix(column: pa.ChunkedArray) -> np.ndarray:
@@ -66,14 +75,21 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.reshape(len(column), -1)
 
 
-def _dealt(n: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(n)).cast("int")
+def _dealt(vec_id: str | Column, n: int) -> Column:
+    return F.pmod(F.xxhash64(vec_id), F.lit(n)).cast("int")
 
 
 def _each(n: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
 
 
+def _distinct(vectors: DataFrame, n_ids: int) -> DataFrame:
+    """``embedding, ids``: every vector once, with the ``n_ids`` smallest ids that hold it, in order."""
+    place = F.dense_rank().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    smallest = vectors.withColumn("place", place).where(F.col("place") <= n_ids)
+    return cut_lineage(smallest.groupBy("embedding").agg(F.sort_array(F.collect_list("vec_id")).alias("ids")))
+
+
 def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, share: float = 0.15,
                        at_least: int = 1024) -> DataFrame:
     """Return each query's ``k`` nearest: ``query_id, rank, vec_id, score``.
@@ -91,19 +107,23 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 20, share:
     if lengths is None:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
     usable = usable.where(F.size("embedding") == lengths["n"])
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).select("embedding").collect()
+    distinct = _distinct(usable, k + 1)  # one more, as a query is not its own neighbour
+    first = F.col("ids")[0]
+    sample = distinct.orderBy(F.xxhash64(first), first).limit(PIVOTS).select("embedding").collect()
     pivots = np.array([r["embedding"] for r in sample], "f4")
     pivots = pivots[: 1 << (len(pivots).bit_length() - 1)]
 
-    segments = -(-lengths["count"] // SEGMENT_ROWS)
+    segments = -(-distinct.count() // SEGMENT_ROWS)
     blocks = -(-usable.where(is_query).count() // QUERY_ROWS) or 1
-    stored = usable.select("*", _dealt(segments).alias("segment"), _each(blocks).alias("block"))
-    asked = usable.where(is_query).select("*", _dealt(blocks).alias("block"), _each(segments).alias("segment"))
+    stored = distinct.select("*", _dealt(first, segments).alias("segment"), _each(blocks).alias("block"))
+    asked = usable.where(is_query).select("*", _dealt("vec_id", blocks).alias("block"), _each(segments).alias("segment"))
 
     def run(segment: pa.Table, queries: pa.Table) -> pa.Table:
         if not len(segment) or not len(queries):
             return _FOUND.empty_table()
-        found = list(_search(segment["vec_id"].to_numpy(), _matrix(segment["embedding"]),
+        ids = segment["ids"].combine_chunks()
+        ids = np.split(ids.flatten().to_numpy(), np.cumsum(ids.value_lengths().to_numpy())[:-1])
+        found = list(_search(ids, _matrix(segment["embedding"]),
                              queries["vec_id"].to_numpy(), _matrix(queries["embedding"]), pivots, k, share, at_least))
         return pa.table([np.concatenate(c) for c in zip(*found)], schema=_FOUND)
 

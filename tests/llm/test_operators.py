@@ -201,6 +201,17 @@ def test_neighbours(spark):
     assert permutation_index.nearest_neighbours(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_neighbours_among_copies(spark):
+    vectors = np.random.default_rng(5).normal(size=(6000, 16)).astype("f4")
+    copies = [i for i in range(6000) if i % 3]
+    vectors[copies] = 3 * vectors[1]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    got = {}
+    for r in permutation_index.nearest_neighbours(table, F.col("vec_id").isin(1, 4000, 5999), k=10).orderBy("rank").collect():
+        got.setdefault(r.query_id, []).append(r.vec_id)
+    assert got == {q: [i for i in copies if i != q][:10] for q in (1, 4000, 5999)}
+
+
 def test_conversations(spark):
     rng = random.Random(3)
     # Made up: texts full of the template's own marks.
