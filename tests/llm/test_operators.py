@@ -165,6 +165,17 @@ def test_language_model(docs, texts, empty):
     assert {r.score for r in class_lm.score_texts(docs, F.lit(False)).collect()} == {0.0}
 
 
+def test_language_model_finds_classes(spark):
+    rng = random.Random(6)
+    # Made up: thirty kinds of 25 words each, which mostly follow each other in turn.
+    def word(turn):
+        return f"w{rng.randrange(30) if rng.random() < 0.3 else turn % 30}x{rng.randrange(25)}"
+    rows = [(i, " ".join(word(i + at) for at in range(100))) for i in range(300)]
+    total = class_lm.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.lit(True)).agg(
+        F.sum("score") / F.sum("n_tokens")).first()[0]
+    assert total > -2.5  # word frequencies alone give -2.87
+
+
 def test_tokens(spark, docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, content = Tokenizer.from_file(path), bpe.read_tokenizer(path)
