@@ -7,7 +7,8 @@ Sorting every suffix of a corpus in one place is out of reach, so suffixes are
 first brought together with those they could equal: every window of ``length``
 bytes is filed under the smallest hash of the 32-byte strings within it, which
 equal windows share. Only windows whose hash occurs again are sent on, as
-passages. Each task sorts its passages' suffixes by two-stage sorting and finds
+passages. Where a string files too many of them for one task, they are filed
+under the next smallest hash instead, which equal windows share as well. Each task sorts its passages' suffixes by two-stage sorting and finds
 repeats from the common prefixes of neighbours. Identical passages are
 repeats as they stand and only one of them is sorted.
 
@@ -31,6 +32,7 @@ from churnlens.llm.arrow import in_batches, rows_of
 from churnlens.llm.suffix_sort import agree, sort_suffixes, words_at
 
 ANCHOR = 32  # bytes of the strings whose hashes file a window
+HOT_PLACES = 10_000  # places of an anchor beyond which its windows are filed anew
 _PLACE_BITS = 28
 _HASHED_AT_ONCE = 1 << 19
 _SORTED_AT_ONCE = 1 << 22
@@ -48,8 +50,11 @@ def _least_in(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - width + span], values[width - span :]) if width > span else values
 
 
-def _segments(ids: list[int], texts: list[bytes], length: int) -> pa.RecordBatch:
-    """Stretches of windows of some texts that are filed under the same anchor."""
+def _segments(ids: list[int], texts: list[bytes], length: int, passed_over: int | None = None) -> pa.RecordBatch:
+    """Stretches of windows of some texts that are filed under the same anchor.
+
+    The anchor ``passed_over`` is taken only where a window has no other.
+    """
     text = np.frombuffer(b"".join(texts), "u1")
     sizes = np.array([len(t) for t in texts])
     hashes = text.astype("u8") + np.uint64(1)
@@ -61,6 +66,8 @@ def _segments(ids: list[int], texts: list[bytes], length: int) -> pa.RecordBatch
     hashes *= np.uint64(0xD6E8FEB86659FD93)
     low = np.uint64((1 << _PLACE_BITS) - 1)
     placed = hashes & ~low | np.arange(len(hashes), dtype="u8")
+    if passed_over is not None:
+        placed[hashes.view("i8") == passed_over] |= ~low
     place = (_least_in(placed, length - ANCHOR + 1) & low).astype("i8")
     anchor = hashes[place]
 
@@ -104,7 +111,13 @@ def _cut_passages(length: int):
     def passages(batches):
         for doc_id, text, found in rows_of(batches):
             for s in found:
-                yield s["anchor"], doc_id, s["start"], text[s["start"] : s["start"] + s["windows"] + length - 1]
+                passage = text[s["start"] : s["start"] + s["windows"] + length - 1]
+                if not s["hot"]:
+                    yield s["anchor"], doc_id, s["start"], passage
+                    continue
+                for part in _segments([doc_id], [passage], length, s["anchor"]).to_pylist():
+                    at = part["start"]
+                    yield part["anchor"], doc_id, s["start"] + at, passage[at : at + part["windows"] + length - 1]
 
     return lambda batches: in_batches(passages(batches), schema, 5000)
 
@@ -194,7 +207,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 200) -> DataFrame:
         filed.withColumn("places", places)
         .where("places > 1")
         .groupBy(F.col("doc_id").alias("owner"))
-        .agg(F.collect_list(F.struct("anchor", "start", "windows")).alias("found"))
+        .agg(F.collect_list(F.struct("anchor", "start", "windows", (F.col("places") > HOT_PLACES).alias("hot"))).alias("found"))
     )
     ranges = (
         texts.join(shared, F.col("doc_id") == F.col("owner"))

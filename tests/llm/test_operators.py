@@ -8,6 +8,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -59,7 +60,9 @@ def groups(similar, n):
     return root, links
 
 
-def test_passages(docs, texts, empty):
+@pytest.mark.parametrize("hot_places", [repeated_passages.HOT_PLACES, 1])
+def test_passages(docs, texts, empty, monkeypatch, hot_places):
+    monkeypatch.setattr(repeated_passages, "HOT_PLACES", hot_places)
     size, starts = 200, Counter()
     data = {i: t.encode() for i, t in texts.items()}
     for t in data.values():
@@ -76,6 +79,17 @@ def test_passages(docs, texts, empty):
     assert repeated_passages.remove_repeated_passages(empty).count() == 0
 
 
+def test_passages_around_a_frequent_line_are_spread():
+    rng = random.Random(7)
+    texts = [b"line 17 stands in every single document".join(rng.randbytes(150).hex().encode() for _ in range(2)) for _ in range(200)]
+    stretches = repeated_passages._segments([*range(200)], texts, 200).to_pylist()
+    anchor, n = Counter(s["anchor"] for s in stretches).most_common(1)[0]
+    assert n > 150
+    rows = [{"doc_id": s["doc_id"], "text": texts[s["doc_id"]], "found": [s | {"hot": True}]} for s in stretches if s["anchor"] == anchor]
+    filed = repeated_passages._cut_passages(200)([pa.RecordBatch.from_pylist(rows)])
+    assert max(Counter(key for batch in filed for key in batch["anchor"].to_pylist()).values()) < n / 2
+
+
 def test_similar_documents(docs, texts, empty):
     def runs(text):
         words = "".join(c.lower() if c.isascii() else c for c in text)
