@@ -121,6 +121,10 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8, to
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """The documents that give their class its name, with all their columns."""
-    first = similar_documents(docs).where("doc_id = class_id").select(F.col("doc_id").alias("kept_id"))
-    return docs.join(first, docs["doc_id"] == first["kept_id"], "left_semi")
+    """The documents that give their class its name, with all their columns.
+
+    Documents without an id are not compared and all stay.
+    """
+    classes = similar_documents(docs.where("doc_id IS NOT NULL"))
+    copies = classes.where("doc_id <> class_id").select(F.col("doc_id").alias("copy_id"))
+    return docs.join(copies, docs["doc_id"] == copies["copy_id"], "left_anti")

@@ -106,6 +106,12 @@ def test_similar_documents(docs, texts, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_documents_without_id_stay(spark):
+    rows = [(None, "one and the same text"), (5, "one and the same text"), (6, "one and the same text"), (None, "another")]
+    kept = ngram_join.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 5]
+
+
 def test_pruning_keeps_likely_pairs():
     assert ngram_join.least_agreement(16, 0.8, 1e-4) < 16 * 0.8
     assert ngram_join.least_agreement(125, 0.8, 1e-4) > 60
