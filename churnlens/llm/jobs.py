@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from churnlens.llm import (
     bpe,
     class_lm,
+    copied_passages,
     decontamination,
     language_id,
     line_dedup,
@@ -98,3 +99,9 @@ def without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
         "n_spans",
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def without_copied_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 13 words that an earlier one has."""
+    cut = copied_passages.remove_copied_passages(read_table(spark, root, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
