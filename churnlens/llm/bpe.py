@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from churnlens.llm.words import ask_words, code_texts, pack, with_answers
+from churnlens.llm.payloads import pack, payloads_of
+from churnlens.llm.words import MESSAGE_SQL, code_words, gather_texts, messages, pack_words, unpack_words
 
 _DOCS_AT_ONCE = 200
 
@@ -39,50 +40,74 @@ def read_tokenizer(path: str) -> str:
     return tokenizer.to_str()
 
 
+def _post_words(parts: int):
+    def run(table: pa.Table) -> pa.Table:
+        coded, home = code_words(table, parts, fold_case=False), table["home"][0].as_py()
+        return messages([(p, home, pack_words(coded.words[some]), None) for p, some in coded.by_part()])
+
+    return run
+
+
 def _encode_words(tokenizer: str):
-    def answer(rows: list[tuple]) -> list[bytes]:
+    """Encode each distinct word of a part once and answer every home that uses it."""
+    def run(table: pa.Table) -> pa.Table:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task per core already
         model = Tokenizer.from_str(tokenizer)
-        words = list(dict.fromkeys(w for found, _, _ in rows for w in found))
+        found = [unpack_words(w.as_py()) for w in table["words"]]
+        words = list({w for some in found for w in some})
         ids: dict[bytes, list[int]] = {}
         for i in range(0, len(words), 10_000):
             some = words[i : i + 10_000]
             coded = model.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
             ids.update(zip(some, (c.ids for c in coded)))
         answers = []
-        for found, _, _ in rows:
-            own = [ids[w] for w in found]
-            answers.append(pack(np.array([len(x) for x in own], "i4"), np.array([i for x in own for i in x], "i4")))
-        return answers
-
-    return answer
-
-
-def _ids_by_text(block, parts, answers, doc_ids, lengths, learned, codes) -> pa.Table:
-    n_ids = np.concatenate([a[0] for a in answers] or [np.zeros(0, "i4")])
-    values = np.concatenate([a[1] for a in answers] or [np.zeros(0, "i4")])
-    starts = np.cumsum(n_ids, dtype="i8") - n_ids
-    ends, lists = np.cumsum(lengths), []
-    for i in range(0, len(doc_ids), _DOCS_AT_ONCE):
-        some = slice(i, i + _DOCS_AT_ONCE)
-        found = codes[ends[i] - lengths[i] : ends[some][-1]]
-        n = n_ids[found]
-        last = np.cumsum(n, dtype="i8")
-        at = np.repeat(starts[found] - last + n, n) + np.arange(n.sum())
-        offsets = np.concatenate([[0], last])[np.concatenate([[0], np.cumsum(lengths[some])])]
-        lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[at], pa.int32())))
-    return pa.table({"doc_id": doc_ids, "ids": pa.chunked_array(lists)})
+        for part, home, asked in zip(table["part"].to_pylist(), table["home"].to_pylist(), found):
+            own = [ids[w] for w in asked]
+            lengths, values = np.array([len(x) for x in own], "i4"), np.array([i for x in own for i in x], "i4")
+            answers.append((part, home, None, pack(lengths, values)))
+        return messages(answers)
+
+    return run
+
+
+def _ids_by_text(parts: int):
+    def run(table: pa.Table, answers: pa.Table) -> pa.Table:
+        coded = code_words(table, parts, fold_case=False)
+        told = payloads_of(answers.sort_by("part"), "numbers")
+        n_ids, values = (np.concatenate([np.zeros(0, "i4"), *(a[i] for a in told)]) for i in (0, 1))
+        starts = np.cumsum(n_ids, dtype="i8") - n_ids
+        ends, lists = np.cumsum(coded.lengths), []
+        for i in range(0, len(coded.ids), _DOCS_AT_ONCE):
+            some = slice(i, i + _DOCS_AT_ONCE)
+            found = coded.codes[ends[i] - coded.lengths[i] : ends[some][-1]]
+            n = n_ids[found]
+            last = np.cumsum(n, dtype="i8")
+            at = np.repeat(starts[found] - last + n, n) + np.arange(n.sum())
+            offsets = np.concatenate([[0], last])[np.concatenate([[0], np.cumsum(coded.lengths[some])])]
+            lists.append(pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values[at], pa.int32())))
+        return pa.table({"doc_id": pa.array(coded.ids, pa.int64()), "ids": pa.chunked_array(lists)})
+
+    return run
 
 
 def encode(docs: DataFrame, tokenizer: str) -> DataFrame:
     """Return ``doc_id, ids`` for every row; ``tokenizer`` is from ``read_tokenizer``."""
-    blocks = code_texts(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), F.lit(False), fold_case=False)
-    answers = ask_words(blocks, _encode_words(tokenizer))
-    return with_answers(blocks, answers, _ids_by_text, "doc_id long, ids array<int>")
+    texts = gather_texts(docs, F.lit(False))
+    by_home = texts.rows.groupBy("home")
+    answers = (
+        by_home.applyInArrow(_post_words(texts.parts), MESSAGE_SQL)
+        .groupBy("part")
+        .applyInArrow(_encode_words(tokenizer), MESSAGE_SQL)
+    )
+    return by_home.cogroup(answers.groupBy("home")).applyInArrow(_ids_by_text(texts.parts), "doc_id long, ids array<int>")
 
 
 def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
-    """Return ``encoded`` with ``decoded``: the pieces of ``ids`` with a space between them."""
+    """Return ``encoded`` with ``decoded``: the pieces of ``ids`` with a space between them.
+
+    A column already called ``decoded`` is replaced.
+    """
+    encoded = encoded.drop("decoded")
     described = json.loads(tokenizer)
     by_id = {i: piece for piece, i in described["model"]["vocab"].items()}
     by_id |= {t["id"]: t["content"] for t in described["added_tokens"]}

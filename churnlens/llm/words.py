@@ -1,14 +1,14 @@
-"""Texts coded by distinct words, for work that is done once per word.
+"""Texts gathered in homes, and messages about their distinct words.
 
-Joining every word of a corpus with a table of words would shuffle all of
-them. Here a block of texts names each of its distinct words once and the
-texts become numbers. Words are dealt to parts by their hash; whoever owns a
-part sees each distinct word of the corpus in one place, works out its value,
-and answers every block that uses it. Blocks then read values by number.
+Joining every word of a corpus with a table of words would shuffle all of them.
+Here texts are dealt to homes of a bounded size, and a home names each of its
+distinct words once. Words are dealt to parts by their hash; whoever has a part
+sees each distinct word of the corpus in one place, works out its value, and
+answers every home that uses it. The number of homes and parts follows from the
+size of the texts, so neither grows with the corpus.
 
-``code_texts`` makes rows of ``block, part, payload``: one row per block with
-its coded texts (part ``TEXTS``) and one per block and part with words. They
-are checkpointed, so a lost executor costs no recoding and numbers stay valid.
+Texts travel compressed, many to a row. Homes follow from document ids alone, so
+a lost task is simply run again.
 """
 
 from __future__ import annotations
@@ -16,124 +16,108 @@ from __future__ import annotations
 import pickle
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from churnlens.session import cut_lineage
+HOME_BYTES = 16 << 20
+PART_BYTES = 16 << 20
+MESSAGE_SQL = "part int, home int, words binary, numbers binary"
+MESSAGE = pa.schema([("part", pa.int32()), ("home", pa.int32()), ("words", pa.binary()), ("numbers", pa.binary())])
 
-TEXTS = -1
-BLOCK_BYTES = 24 << 20
-SCHEMA = "block long, part int, payload binary"
-ARROW = pa.schema([("block", pa.int64()), ("part", pa.int32()), ("payload", pa.binary())])
 
+class Texts(NamedTuple):
+    """``rows`` holds ``home, texts``: some compressed texts of a home."""
 
-def pack(*values) -> bytes:
-    return zstandard.compress(pickle.dumps(values, protocol=5), 1)
+    rows: DataFrame
+    parts: int
+    size: int
 
 
-def unpack(payload: bytes) -> tuple:
-    return pickle.loads(zstandard.decompress(payload))
+def _compress_by_home(batches) -> Iterator[pa.RecordBatch]:
+    held: dict[int, list[tuple]] = defaultdict(list)
+    size = 0
 
+    def packed() -> pa.RecordBatch:
+        texts = [zstandard.compress(pickle.dumps(rows, protocol=5), 3) for rows in held.values()]
+        return pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), pa.array(texts, pa.binary())], names=["home", "texts"])
 
-def _planes(codes: np.ndarray) -> np.ndarray:
-    """Numbers by byte rather than by value, which compresses better."""
-    return np.ascontiguousarray(codes.astype("<u4").view("u1").reshape(-1, 4).T)
+    for batch in batches:
+        homes, ids, learned = (batch.column(i).to_pylist() for i in range(3))
+        for home, doc_id, learn, text in zip(homes, ids, learned, batch.column(3)):
+            held[home].append((doc_id, learn, text.as_py()))
+            size += len(held[home][-1][2])
+            if size >= HOME_BYTES:
+                yield packed()
+                held.clear()
+                size = 0
+    if held:
+        yield packed()
 
 
-def _code_block(block: int, rows: list[tuple], parts: int, fold_case: bool) -> Iterator[tuple]:
+def gather_texts(docs: DataFrame, learn: Column) -> Texts:
+    """Deal ``doc_id, text`` rows to homes; ``learn`` marks those to learn from. NULL texts are empty."""
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    doc_id = F.col("doc_id").cast("long")
+    home = F.pmod(F.xxhash64(doc_id), F.lit(size // HOME_BYTES + 1)).cast("int")
+    rows = docs.select(home.alias("home"), doc_id.alias("doc_id"), F.coalesce(learn, F.lit(False)).alias("learn"),
+                       F.coalesce("text", F.lit("")).cast("binary").alias("text"))
+    return Texts(rows.mapInArrow(_compress_by_home, "home int, texts binary"), size // PART_BYTES + 1, size)
+
+
+class Coded(NamedTuple):
+    """A home's texts as numbers of its distinct words, which are in order of their parts."""
+
+    ids: list
+    learned: np.ndarray
+    lengths: np.ndarray
+    codes: np.ndarray
+    words: list[bytes]
+    part: np.ndarray  # of each word
+
+    def by_part(self) -> Iterator[tuple[int, slice]]:
+        values, starts = np.unique(self.part, return_index=True)
+        for p, a, b in zip(values.tolist(), starts, [*starts[1:], len(self.part)]):
+            yield p, slice(a, b)
+
+
+def texts_of(table: pa.Table) -> Iterator[tuple]:
+    """``(doc_id, learn, text)`` of a home's rows."""
+    for packed in table["texts"]:
+        yield from pickle.loads(zstandard.decompress(packed.as_py()))
+
+
+def code_words(table: pa.Table, parts: int, fold_case: bool) -> Coded:
+    """Number the words between ASCII white space; ``fold_case`` lower-cases A to Z."""
     numbers: dict[bytes, int] = defaultdict(count().__next__)
-    coded = []
-    for _, text, _ in rows:
+    ids, learned, coded = [], [], []
+    for doc_id, learn, text in texts_of(table):
         found = (text.lower() if fold_case else text).split()
+        ids.append(doc_id)
+        learned.append(learn)
         coded.append(np.fromiter(map(numbers.__getitem__, found), "i4", len(found)))
-    words = list(numbers)
-    part = np.fromiter((zlib.crc32(w) % parts for w in words), "i4", len(words))
-    order = pc.sort_indices(
-        pa.table({"part": part, "word": pa.array(words, pa.binary())}),
-        sort_keys=[("part", "ascending"), ("word", "ascending")],
-    ).to_numpy()
+    keyed = sorted((zlib.crc32(w) % parts, w) for w in numbers)
+    words = [w for _, w in keyed]
     number = np.empty(len(words), "i4")
-    number[order] = np.arange(len(words))
-    codes = number[np.concatenate(coded)]
-    lengths = np.array([len(c) for c in coded])
-    learned = np.array([r[2] for r in rows])
-    seen = np.bincount(codes[np.repeat(learned, lengths)], minlength=len(words))
-    for p, some in zip(*_groups(part[order])):
-        yield block, int(p), pack([words[i] for i in order[some]], seen[some])
-    yield block, TEXTS, pack(np.array([r[0] for r in rows]), lengths, learned, _planes(codes))
-
-
-def _groups(keys: np.ndarray) -> tuple[np.ndarray, list[slice]]:
-    """Distinct values of a sorted array and where each lies."""
-    values, starts = np.unique(keys, return_index=True)
-    return values, [slice(a, b) for a, b in zip(starts, [*starts[1:], len(keys)])]
-
-
-def code_texts(docs: DataFrame, learn: Column, fold_case: bool) -> DataFrame:
-    """Code ``doc_id, text`` rows; words are runs between ASCII white space, NULL texts empty.
-
-    ``learn`` says whose words are counted; ``fold_case`` lower-cases A to Z.
-    """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    def run(batches):
-        held, size, blocks = [], 0, count(TaskContext.get().partitionId() << 32)
-
-        def block() -> pa.RecordBatch:
-            columns = zip(*_code_block(next(blocks), held, parts, fold_case))
-            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, ARROW)], schema=ARROW)
-
-        for batch in batches:
-            ids, texts, learned = batch.columns
-            for row in zip(ids.to_pylist(), texts.cast(pa.binary()), learned.to_pylist()):
-                held.append((row[0], row[1].as_py(), row[2]))
-                size += len(held[-1][1])
-                if size >= BLOCK_BYTES:
-                    yield block()
-                    held, size = [], 0
-        if held:
-            yield block()
-
-    columns = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), learn.alias("learn"))
-    return cut_lineage(columns.mapInArrow(run, SCHEMA))
-
-
-def ask_words(blocks: DataFrame, answer: Callable[[list[tuple]], list[bytes]], stats: DataFrame | None = None) -> DataFrame:
-    """Let each part answer the blocks that use its words.
-
-    ``answer`` gets a part's ``(words, counts, stats payload or None)``, one
-    per block, and returns a payload for each of these blocks.
-    """
-    asked = blocks.where(F.col("part") != TEXTS).withColumn("stats", F.lit(None).cast("binary"))
-    if stats is not None:
-        asked = asked.drop("stats").join(stats.withColumnRenamed("payload", "stats"), ["block", "part"], "left")
-
-    def run(table: pa.Table) -> pa.Table:
-        rows = [(*unpack(p), s) for p, s in zip(table["payload"].to_pylist(), table["stats"].to_pylist())]
-        return pa.table([table["block"], table["part"], pa.array(answer(rows), pa.binary())], schema=ARROW)
-
-    return asked.groupBy("part").applyInArrow(run, SCHEMA)
-
-
-def with_answers(blocks: DataFrame, answers: DataFrame, use: Callable[..., pa.Table], schema: str) -> DataFrame:
-    """Give each block its coded texts and the answers for its words.
-
-    ``use(block, parts, answers, doc_ids, lengths, learned, codes)`` returns the
-    block's result; ``answers`` are unpacked and in the order of the codes.
-    """
-    def run(table: pa.Table) -> pa.Table:
-        rows = sorted(zip(table["part"].to_pylist(), table["payload"].to_pylist()))
-        ids, lengths, learned, planes = unpack(rows[0][1])
-        codes = np.ascontiguousarray(planes.T).view("<u4").ravel().astype("i4")
-        return use(table["block"][0].as_py(), [p for p, _ in rows[1:]], [unpack(a) for _, a in rows[1:]],
-                   ids, lengths, learned, codes)
-
-    return blocks.where(F.col("part") == TEXTS).unionByName(answers).groupBy("block").applyInArrow(run, schema)
+    number[[numbers[w] for w in words]] = np.arange(len(words), dtype="i4")
+    codes = number[np.concatenate(coded)] if len(words) else np.zeros(0, "i4")
+    return Coded(ids, np.array(learned, bool), np.array([len(c) for c in coded]), codes, words,
+                 np.array([p for p, _ in keyed], "i4"))
+
+
+def pack_words(words: list[bytes]) -> bytes:
+    return zstandard.compress(b" ".join(words), 1)
+
+
+def unpack_words(packed: bytes) -> list[bytes]:
+    return zstandard.decompress(packed).split()
+
+
+def messages(rows: list[tuple]) -> pa.Table:
+    return pa.table([pa.array(c, f.type) for c, f in zip(zip(*rows), MESSAGE)], schema=MESSAGE) if rows else MESSAGE.empty_table()

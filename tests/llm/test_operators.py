@@ -196,6 +196,32 @@ def test_language_model_finds_classes(spark):
     assert total > -2.5  # word frequencies alone give -2.87
 
 
+def test_made_up_words_score_below_real_text(spark):
+    rng = random.Random(11)
+    def word(letters, n):
+        return "".join(rng.choices(letters, k=n))
+    known = [word("aeioulmnrst", rng.randint(2, 7)) for _ in range(400)]
+    rows = [(i, " ".join(rng.choices(known, weights=range(400, 0, -1), k=150))) for i in range(200)]
+    # Made up: nonsense of unseen words, with and without the usual letters.
+    nonsense = [(500, " ".join(word("aeioulmnrst", 6) for _ in range(150))), (501, " ".join(word("qxzjkvw7#", 8) for _ in range(150)))]
+    docs = spark.createDataFrame(rows + nonsense, "doc_id long, text string")
+    got = {r.doc_id: r.score / r.n_tokens for r in class_lm.score_texts(docs, F.col("doc_id") < 150).collect()}
+    real = min(v for i, v in got.items() if i < 500)
+    assert real > got[500] + 1 > got[501] + 2
+    assert abs(np.mean([got[i] for i in range(150)]) - np.mean([got[i] for i in range(150, 200)])) < 0.1
+
+
+def test_word_chances_add_up(spark):
+    """Over all words of two letters or fewer, next-word probabilities stay below one."""
+    letters = "ab"
+    words = [*letters, *(x + y for x in letters for y in letters)]
+    rows = [(i, f"{rng} b ab") for i, rng in enumerate(["a", "aa", "b", "a", "ab", "bb"])] + [(100 + i, w) for i, w in enumerate(words)]
+    rows.append((200, None))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r.doc_id: 10**r.score for r in class_lm.score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert 0 < sum(p for i, p in got.items() if i >= 100) < 1
+
+
 def test_tokens(spark, docs, texts, empty):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     library, content = Tokenizer.from_file(path), bpe.read_tokenizer(path)
