@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from churnlens.llm.url_filter import CAPITALS, SMALL
 
 _BETWEEN_WORDS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_APART = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]*"
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 #: A larger set of windows is joined through a shuffle instead of broadcast.
@@ -44,10 +45,11 @@ def benchmark_windows(benchmark: DataFrame, size: int = 10) -> DataFrame:
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """Return the documents with hits: ``doc_id, hit_positions, items``.
+    """Return the documents with hits: ``doc_id, hit_positions, items, whole``.
 
     ``hit_positions`` are the word numbers (from 1) inside any occurrence of a
-    window, ``items`` the sorted ids of the items that occur.
+    window, ``items`` the sorted ids of the items that occur. ``whole`` says
+    whether a window of full ``size`` occurs, not just an item shorter than that.
     """
     windows = benchmark_windows(benchmark, size)
     shape = windows.groupBy("n").count().collect()  # at most `size` rows
@@ -69,9 +71,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFra
     )
     return (
         hits.groupBy("doc_id")
-        .agg(F.collect_set(F.struct("at", "length")).alias("found"), F.collect_set("items").alias("items"))
+        .agg(F.collect_set(F.struct("at", "length")).alias("found"), F.collect_set("items").alias("items"),
+             F.max(F.col("length") >= size).alias("whole"))
         .select(
             "doc_id",
+            "whole",
             F.expr("array_distinct(flatten(transform(found, f -> sequence(f.at, f.at + f.length - 1))))")
             .alias("hit_positions"),
             F.array_sort(F.array_distinct(F.flatten("items"))).alias("items"),
@@ -95,7 +99,17 @@ def leak_report(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFr
     )
 
 
-def remove_leaked_documents(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
-    """The documents in which no benchmark window occurs, with all their columns."""
-    leaked = find_leaks(docs, benchmark, size).select(F.col("doc_id").alias("leak_id"))
-    return docs.join(leaked, docs["doc_id"].eqNullSafe(leaked["leak_id"]), "left_anti")
+def remove_leaks(docs: DataFrame, benchmark: DataFrame, size: int = 10) -> DataFrame:
+    """``docs`` without those in which a window of ``size`` benchmark words occurs.
+
+    An item shorter than that may be a word or two that any document can hold, so
+    only the words that match it are cut, with what separates them from the next.
+    """
+    leaks = find_leaks(docs, benchmark, size).select(F.struct("doc_id", "hit_positions", "whole").alias("leak"))
+    joined = docs.select(F.struct("*").alias("doc")).join(leaks, F.col("doc.doc_id").eqNullSafe(F.col("leak.doc_id")), "left")
+    words = F.regexp_extract_all("doc.text", F.lit(f"{_WORD}{_APART}"), F.lit(0))
+    left = F.filter(words, lambda _, at: ~F.array_contains("leak.hit_positions", at + 1))
+    cut = F.concat(F.regexp_extract("doc.text", f"^{_APART}", 0), F.array_join(left, ""))
+    text = F.when(F.col("leak").isNull(), F.col("doc.text")).otherwise(cut).alias("text")
+    kept = joined.where("leak IS NULL OR NOT leak.whole")
+    return kept.select(*[text if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

@@ -131,8 +131,12 @@ def train(labelled: DataFrame, max_rows: int = 3000, windows_per_row: int = 3) -
         f"transform(sequence(0, {windows_per_row - 1}), i -> substring(text, "
         f"1 + cast(i * greatest(length(text) - {WINDOW}, 0) / {max(1, windows_per_row - 1)} AS int), {WINDOW}))"
     )
+    labelled = labelled.where("lang IS NOT NULL")
+    # Twice the rows wanted, by a hash of their ids, so that tasks don't each send that many.
+    share = min(1.0, 2 * max_rows / max(labelled.count(), 1))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= int(share * (1 << 20))
     rows = (
-        labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+        labelled.where(drawn).where(F.col("text").rlike(r"\p{L}"))
         .select("doc_id", "lang", piece.alias("pieces"))
         .orderBy(F.xxhash64("doc_id"), "doc_id", "lang", "pieces")
         .limit(max_rows)

@@ -144,13 +144,22 @@ def test_leaks(spark, docs, texts, empty):
     assert (got[3].n_words, got[3].n_hit, got[3].items_sha256) == (2, 2, sha("7"))
     assert got[8].n_hit >= 10 and got[8].contaminated
     assert (got[0].n_words, got[0].n_items, got[0].items_sha256) == (0, 0, sha(""))
-    kept = decontamination.remove_leaked_documents(docs, benchmark)
+    kept = decontamination.remove_leaks(docs, benchmark)
     assert kept.columns == docs.columns
-    assert {r.doc_id for r in kept.collect()} == {i for i, r in got.items() if not r.contaminated}
+    left = {r.doc_id: r.text for r in kept.collect()}
+    assert left.keys() == {i for i, r in got.items() if not r.contaminated} | {3}
+    assert left[3] == "" and all(left[i] == (t or None if i == 0 else t) for i, t in texts.items() if i in left and i != 3)
     assert decontamination.leak_report(docs, benchmark.limit(0)).where("contaminated").count() == 0
     assert decontamination.leak_report(empty, benchmark).count() == 0
 
 
+def test_short_benchmark_items_cost_only_their_words(spark):
+    docs = spark.createDataFrame([(1, "(Well, YES: we said yes!\n"), (2, "no"), (None, "yes ")], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, "Yes")], "item_id long, text string")
+    assert {(r.doc_id, r.text) for r in decontamination.remove_leaks(docs, benchmark).collect()} == {
+        (1, "(Well, we said "), (2, "no"), (None, "")}
+
+
 def test_language(spark, docs, empty):
     rng = random.Random(1)
     def text(words):
