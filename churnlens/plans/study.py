@@ -22,6 +22,7 @@ from churnlens.operators import cleaning as C
 from churnlens.operators import evaluation as EV
 from churnlens.operators import modeling as M
 from churnlens.operators import profiling as P
+from churnlens.plans.exports import write_ingested_exports
 from churnlens.session import fresh_path
 from churnlens.sources import tables
 from churnlens.sources.csv_files import read_csv
@@ -140,3 +141,19 @@ def churn_exploration(spark: SparkSession, root: str) -> DataFrame:
     raw = tables.subscribers(spark, root)
     typed = C.typed_subscribers(raw)
     return exploration_report(C.recode_category(typed), typed)
+
+
+def explore_exports(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The study's cleaning and exploration straight from the CSV exports.
+
+    The lines are parsed once. The defects of their charge totals and the whole
+    exploration report are written; the eight attributes crossed with churn are
+    returned.
+    """
+    target = out or fresh_path(spark, "study", "exports")
+    raw = write_ingested_exports(spark, root, f"{target}/ingested")
+    typed = C.typed_subscribers(raw)
+    clean = C.recode_category(typed)
+    C.total_defects(raw).write.mode("errorifexists").parquet(f"{target}/defects")
+    exploration_report(clean, typed).write.mode("errorifexists").parquet(f"{target}/exploration")
+    return A.crosstab_many(clean, S.STUDY_CROSSTAB_COLUMNS)

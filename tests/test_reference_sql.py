@@ -9,6 +9,7 @@ import pytest
 from churnlens.plans import changes as CH
 from churnlens.plans import cleaning as CL
 from churnlens.plans import exploration as EX
+from churnlens.plans import history as HI
 from churnlens.plans import models as MD
 from churnlens.plans import quality as QU
 from tests.compare import assert_same
@@ -61,6 +62,10 @@ PAIRS = [
     (CH.daily_change_counts, CH.DAILY_CHANGE_COUNTS_SQL),
     (CH.quarantined_changes, CH.QUARANTINED_CHANGES_SQL),
     (CH.write_merged_subscribers, CH.MERGED_SUBSCRIBERS_SQL),
+    (HI.write_subscriber_history, HI.SUBSCRIBER_HISTORY_SQL),
+    (HI.monthly_churn_report, HI.MONTHLY_CHURN_REPORT_SQL),
+    (HI.plan_change_churn, HI.PLAN_CHANGE_CHURN_SQL),
+    (HI.churn_survival_curve, HI.CHURN_SURVIVAL_CURVE_SQL),
     (MD.model_features, MD.MODEL_FEATURES_SQL),
     (MD.label_numbers, MD.LABEL_NUMBERS_SQL),
     (MD.train_test_split, MD.TRAIN_TEST_SPLIT_SQL),
