@@ -6,12 +6,15 @@ only the final handful of numbers reaches the driver, if anything does.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens import schema as S
-from churnlens.operators.ranking import equal_bands, with_position
+from churnlens.operators.ranking import equal_bands, with_position, with_running_total
+from churnlens.session import cut_lineage
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -136,3 +139,57 @@ def rounds_curve(model, df: DataFrame, positive: float, negative: float, eps: fl
     ])
     return wide.select(F.inline(rows))
 
+
+
+def area_under_curve(scored: DataFrame, positive: float, score: str = "p_positive") -> DataFrame:
+    """``auc``: the chance that a random positive row scores above a random other one, ties counting half.
+
+    NULL if either kind is absent. Exact: each distinct score is placed by the
+    number of other rows below it.
+    """
+    is_positive = F.col("label") == F.lit(positive)
+    by_score = scored.groupBy(score).agg(
+        F.count_if(is_positive).alias("_positive"), F.count_if(~is_positive).alias("_other"))
+    placed = with_running_total(by_score, [F.col(score)], "_other")
+    above = F.sum(F.col("_positive") * (F.col("_total") - F.col("_other") / 2))
+    return placed.agg(F.try_divide(above, F.sum("_positive").cast("double") * F.sum("_other")).alias("auc"))
+
+
+def expected_loss(scored: DataFrame, key: str = S.KEY, value: str = S.MONTHLY) -> DataFrame:
+    """Each key's greatest ``p_positive`` times ``value``, with its rank among all keys; ties share one."""
+    loss = (F.col("p_positive") * F.col(value)).alias("expected_loss")
+    worst = scored.select(key, F.struct(loss, value, "p_positive").alias("_row")).groupBy(key).agg(F.max("_row").alias("_row"))
+    worst = cut_lineage(worst.select(key, f"_row.{value}", "_row.p_positive", "_row.expected_loss"))
+    counts = worst.groupBy("expected_loss").agg(F.count("*").alias("_n"))
+    ranks = with_running_total(counts, [F.desc("expected_loss")], "_n")
+    return worst.join(ranks, "expected_loss").select(
+        key, value, "p_positive", "expected_loss", (F.col("_total") - F.col("_n") + 1).alias("rank"))
+
+
+def population_drift(left: DataFrame, right: DataFrame, numbers: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """How far two populations' values differ, per column: ``column_name, n_left, n_right, drift``.
+
+    For numbers, the greatest difference between the shares at or below any
+    value; NULLs are left out. For categories, half the summed differences
+    between the shares of each value, NULL being one. NULL without rows to compare.
+    """
+    def counted(columns: Sequence[str], kind: str) -> DataFrame:
+        cells = F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast(kind).alias("value")) for c in columns]))
+        sides = [df.select(F.lit(side).alias("left"), cells) for df, side in ((left, True), (right, False))]
+        return sides[0].unionByName(sides[1]).groupBy("column_name", "value").agg(
+            F.count_if("left").alias("a"), F.count_if(~F.col("left")).alias("b"))
+
+    by_value = {"double": counted(numbers, "double").where("value IS NOT NULL"), "string": counted(categories, "string")}
+    totals = by_value["double"].drop("value").unionByName(by_value["string"].drop("value")).groupBy("column_name").agg(
+        F.sum("a").alias("n_left"), F.sum("b").alias("n_right"))
+    totals = cut_lineage(totals)  # one row per column
+    apart = F.try_divide("a", "n_left") - F.try_divide("b", "n_right")
+    shares = {kind: df.join(F.broadcast(totals), "column_name").withColumn("apart", apart) for kind, df in by_value.items()}
+    # The differences of a column add up to nothing, so the running total starts anew with each.
+    running = with_running_total(shares["double"].where("apart IS NOT NULL"), [F.col("column_name"), F.col("value")], "apart")
+    drift = running.groupBy("column_name").agg(F.max(F.abs("_total")).alias("drift")).unionByName(
+        shares["string"].groupBy("column_name").agg((F.sum(F.abs("apart")) / 2).alias("drift")))
+    names = F.array(*map(F.lit, [*numbers, *categories]))
+    every = left.sparkSession.range(1).select(F.explode(names).alias("column_name"))
+    return every.join(totals, "column_name", "left").fillna(0).join(drift, "column_name", "left").select(
+        "column_name", "n_left", "n_right", F.when(F.col("drift").isNotNull(), F.least("drift", F.lit(1.0))).alias("drift"))

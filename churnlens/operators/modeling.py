@@ -9,13 +9,14 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import StringIndexer, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import SQLTransformer, StringIndexer, StringIndexerModel, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def labelled_rows(clean: DataFrame, label: str = S.LABEL) -> DataFrame:
     return feature_rows(clean).where(F.col(label).isin(S.RETAINED, S.CHURNED))
 
 
-def training_frame(train: DataFrame) -> DataFrame:
+def training_frame(train: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
     """Training rows in a layout that depends on the rows alone.
 
     Tree induction samples rows per partition, so a refit only gives the same
@@ -97,7 +98,7 @@ def training_frame(train: DataFrame) -> DataFrame:
     Equal rows are counted and dealt out in blocks, so a large group of them
     spreads over all tasks.
     """
-    values = ["label", *FEATURE_COLUMNS]
+    values = ["label", *columns]
     partitions = max(MIN_TRAINING_PARTITIONS, math.ceil(train.count() / TRAINING_PARTITION_ROWS))
     last = F.floor((F.col("n") - 1) / EQUAL_ROWS_BLOCK)
     rows = (
@@ -106,9 +107,9 @@ def training_frame(train: DataFrame) -> DataFrame:
         .repartition(partitions, *values, "block")
         .withColumn("size", F.least(F.lit(EQUAL_ROWS_BLOCK), F.col("n") - F.col("block") * EQUAL_ROWS_BLOCK))
         .withColumn("copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("size").cast("long"))))
-        .sortWithinPartitions(*FEATURE_COLUMNS, "label")
+        .sortWithinPartitions(*columns, "label")
     )
-    return VectorAssembler(inputCols=FEATURE_COLUMNS, outputCol="features").transform(rows).select("label", "features")
+    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows).select("label", "features")
 
 
 def _binary_training_frame(train: DataFrame) -> DataFrame:
@@ -141,6 +142,41 @@ def fit_random_forest(train: DataFrame, seed: int = SEED, **overrides) -> Random
     )
 
 
+def fit_attribute_encoder(train: DataFrame) -> tuple[PipelineModel, list[str]]:
+    """Turn every attribute of a cleaned row into a number; also the new columns' names.
+
+    Months and charges stay numbers, with -1 for NULL. All others become
+    unordered categories, numbered by falling frequency in ``train``; NULL and
+    values not seen there share one more, as do values too rare for the trees'
+    ``maxBins``.
+    """
+    numbers = ["tenure", S.MONTHLY, S.TOTAL]
+    parts = [f"coalesce(CAST({c} AS DOUBLE), -1D) AS number_{c}" for c in numbers]
+    parts += [f"CAST({c} AS STRING) AS text_{c}" for c in S.ATTRIBUTE_COLUMNS]
+    prepare = SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
+    texts, categories = ([f"{kind}_{c}" for c in S.ATTRIBUTE_COLUMNS] for kind in ("text", "category"))
+    fitted = StringIndexer(inputCols=texts, outputCols=categories, handleInvalid="keep").fit(prepare.transform(train))
+    labels = [list(found)[: GBT_PARAMS["maxBins"] - 1] for found in fitted.labelsArray]
+    indexer = StringIndexerModel.from_arrays_of_labels(labels, texts, categories, handleInvalid="keep")
+    return PipelineModel([prepare, indexer]), [f"number_{c}" for c in numbers] + categories
+
+
+def fit_attribute_gbt(train: DataFrame, seed: int = SEED, **overrides) -> PipelineModel:
+    """The study's boosted trees on all attributes; the result scores cleaned rows as they are."""
+    encoder, columns = fit_attribute_encoder(train)
+    rows = training_frame(encoder.transform(train), columns).persist()
+    try:
+        model = fit_gbt(rows, seed, **overrides)
+    finally:
+        rows.unpersist()
+    return PipelineModel([*encoder.stages, VectorAssembler(inputCols=columns, outputCol="features"), model])
+
+
+def fold_column(folds: int, key: str = S.KEY, seed: int = SEED) -> Column:
+    """A number from 0 to ``folds`` - 1 by a hash of the seed and the row's key."""
+    return F.pmod(F.xxhash64(F.lit(seed), F.col(key)), F.lit(folds)).cast("int")
+
+
 def feature_importances(model, spark, names: Sequence[str] = FEATURE_SOURCES) -> DataFrame:
     """One row per feature with its share of the total impurity decrease."""
     values = model.featureImportances.toArray().tolist()

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from churnlens.session import cut_lineage
@@ -39,6 +39,25 @@ def with_position(df: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, in
     return ids.withColumn("_pos", F.element_at(offset_map, part) + local).drop("_mid"), total
 
 
+def with_running_total(df: DataFrame, order: Sequence[Column], column: str) -> DataFrame:
+    """Add ``_total``: the sum of ``column`` over all rows up to and including this one in ``order``.
+
+    Rows should be distinct in ``order``, e.g. one per value with its count, so
+    that frequent values don't fill a partition.
+    """
+    ordered = cut_lineage(df.orderBy(*order)).withColumn("_row", F.monotonically_increasing_id())
+    ordered = ordered.withColumn("_part", F.shiftright("_row", _ROW_BITS))
+    sums = sorted(ordered.groupBy("_part").agg(F.sum(column)).collect())
+    starts, total = [], 0
+    for part, own in sums:
+        starts += [F.lit(part), F.lit(total)]
+        total += own or 0
+    if not starts:
+        return ordered.withColumn("_total", F.col(column)).drop("_row", "_part")
+    here = Window.partitionBy("_part").orderBy("_row")
+    return ordered.withColumn("_total", F.sum(column).over(here) + F.create_map(*starts)[F.col("_part")]).drop("_row", "_part")
+
+
 def equal_bands(position: Column, total: int, bands: int) -> Column:
     """Band number (1-based) of a 0-based position when ``total`` rows are cut into
     ``bands`` groups as equal as possible, larger groups first."""

@@ -3,14 +3,15 @@
 The study's label numbering is fitted on all cleaned rows before the split;
 the split hashes the seed with customerID; the boosted trees and the forest
 train on the training part only. A fitted model is saved under the session's
-shared folder and reused by the scoring jobs of the same session, which load
-it from there as a separate scoring job would.
+shared folder. Scoring jobs load the model whose path they are given, and train
+one where they are given none.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassificationModel, RandomForestClassificationModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
@@ -20,8 +21,9 @@ from churnlens import schema as S
 from churnlens.operators import cleaning as C
 from churnlens.operators import evaluation as EV
 from churnlens.operators import modeling as M
+from churnlens.operators.changes import merge_changes
 from churnlens.plans.cleaning import CLEAN_SUBSCRIBERS_SQL
-from churnlens.session import fresh_path
+from churnlens.session import cut_lineage, fresh_path
 from churnlens.sources import exports as X
 from churnlens.sources import tables
 
@@ -264,6 +266,76 @@ def model_comparison(spark: SparkSession, root: str) -> DataFrame:
     return frames[0].unionByName(frames[1])
 
 
+def all_attributes_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """What all attributes add to the two charges, on the same held-out rows.
+
+    The model on all attributes is saved and scores cleaned rows as they are.
+    """
+    prepared = prepare(spark, root)
+    path = out or fresh_path(spark, "models", "all_attributes")
+    M.fit_attribute_gbt(prepared.train.drop("features")).write().save(path)
+    frames = []
+    for name, model in (("two_charges", load_model(fitted_model_path(spark, root))), ("all_attributes", PipelineModel.load(path))):
+        rows = prepared.test if name == "two_charges" else prepared.test.drop("features")
+        scored = cut_lineage(M.score(model, rows, prepared.positive, prepared.negative).select("label", "p_positive", "prediction"))
+        metrics = EV.binary_metrics(scored, prepared.positive).join(F.broadcast(EV.area_under_curve(scored, prepared.positive)))
+        frames.append(metrics.select(
+            F.lit(name).alias("model"), F.expr("tp + fp + fn + tn").alias("n_test"), "accuracy", "precision", "recall", "f1", "auc"))
+    return frames[0].unionByName(frames[1])
+
+
+def write_retention_list(spark: SparkSession, root: str, out: str | None = None, model_path: str | None = None) -> DataFrame:
+    """Rank current subscribers by the monthly revenue they are expected to take with them; write the list.
+
+    The change feed is merged first, and only those who have not left are listed.
+    """
+    target = out or fresh_path(spark, "tables", "retention_list")
+    prepared = prepare(spark, root)
+    model = load_model(model_path or fitted_model_path(spark, root))
+    current = C.clean_subscribers(merge_changes(tables.subscribers(spark, root), tables.subscriber_changes(spark, root)))
+    staying = M.add_features(current.where(F.col(S.LABEL) == S.RETAINED))
+    scored = M.score(model, staying, prepared.positive, prepared.negative)
+    EV.expected_loss(scored).write.mode("errorifexists").parquet(target)
+    return spark.read.parquet(target)
+
+
+def export_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Per column, how far the exported subscribers differ from those the model was trained on."""
+    known = C.clean_subscribers(tables.subscribers(spark, root))
+    exported = C.clean_subscribers(X.ingest_exports(tables.subscriber_exports(spark, root))[0])
+    numbers = ["tenure", S.MONTHLY, S.TOTAL]
+    drift = EV.population_drift(known, exported, numbers, [c for c in S.RECORD_COLUMNS if c not in numbers])
+    return drift.withColumnsRenamed({"n_left": "n_subscribers", "n_right": "n_exports"})
+
+
+def tune_churn_model(spark: SparkSession, root: str, depths: tuple[int, ...] = (3, 5, 10), folds: int = 3,
+                     out: str | None = None) -> DataFrame:
+    """Choose the trees' depth by cross-validation on the training part; refit and save the best.
+
+    The test part plays no role. A row's fold follows from the seed and its key,
+    so all depths are judged on the same folds.
+    """
+    prepared = prepare(spark, root)
+    path = out or fresh_path(spark, "models", "tuned")  # also sets the checkpoint folder MLlib uses while boosting
+    train = cut_lineage(prepared.train.select("label", "features", *M.FEATURE_COLUMNS, M.fold_column(folds).alias("fold")))
+    p_true = F.when(F.col("label") == prepared.positive, F.col("p_positive")).otherwise(1 - F.col("p_positive"))
+    loss = -F.log(F.greatest(F.lit(1e-15), F.least(F.lit(1 - 1e-15), p_true)))
+    sums = {depth: [0, 0.0, 0] for depth in depths}
+    for fold in range(folds):
+        rows = M.training_frame(train.where(F.col("fold") != fold)).persist()
+        for depth in depths:
+            model = M.fit_gbt(rows, maxDepth=depth)
+            scored = M.score(model, train.where(F.col("fold") == fold), prepared.positive, prepared.negative)
+            found = scored.agg(F.count("*"), F.sum(loss), F.count_if(F.col("label") == F.col("prediction"))).first()
+            sums[depth] = [a + (b or 0) for a, b in zip(sums[depth], found)]
+        rows.unpersist()
+    chosen = min(depths, key=lambda d: (sums[d][1], d))
+    M.fit_gbt(M.training_frame(train), maxDepth=chosen).write().save(path)
+    return spark.createDataFrame(
+        [(d, n, total / n, right / n, d == chosen) for d, (n, total, right) in sums.items()],
+        "max_depth int, n_scored long, log_loss double, accuracy double, chosen boolean")
+
+
 # --- evaluation with the stand-in rule ---------------------------------------
 
 def rule_rows(spark: SparkSession, root: str) -> tuple[DataFrame, float]:
