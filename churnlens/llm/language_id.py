@@ -15,12 +15,14 @@ sorts first.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 UNDETERMINED = "und"
 WINDOW = 256
@@ -148,14 +150,18 @@ def train(labelled: DataFrame, max_rows: int = 3000, windows_per_row: int = 3) -
     return fit(cut_windows([p for p, _ in pairs])[0], [lang for _, lang in pairs])
 
 
-def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
-    """Return ``doc_id, lang_pred, score`` for every row, from its whole text."""
+def identify(docs: DataFrame, model: LanguageModel | None, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Return the columns ``keep`` with ``lang_pred, score`` for every row, from its whole text."""
+    kept = [docs.schema[c] for c in keep if c not in ("lang_pred", "score")]
+    names = [f.name for f in kept]
+    schema = StructType([*kept, StructField("lang_pred", StringType()), StructField("score", DoubleType())])
+
     def run(batches):
         for batch in batches:
-            ids, texts, letters = batch.columns
+            texts, letters = batch["text"], batch["_letters"]
             known = np.flatnonzero(letters.to_numpy(zero_copy_only=False)) if model else []
-            answers: list[str] = [UNDETERMINED] * len(ids)
-            scores = np.zeros(len(ids))
+            answers: list[str] = [UNDETERMINED] * len(batch)
+            scores = np.zeros(len(batch))
             for some in np.array_split(known, max(1, len(known) // 500)):
                 if len(some) == 0:
                     continue
@@ -167,9 +173,8 @@ def identify(docs: DataFrame, model: LanguageModel | None) -> DataFrame:
                 scores[some] = np.clip(mean[np.arange(len(some)), best], 0, 1)
                 for i, k in zip(some, best):
                     answers[i] = model.languages[k]
-            yield pa.RecordBatch.from_arrays([ids, pa.array(answers), pa.array(scores)],
-                                             names=["doc_id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[n] for n in names), pa.array(answers), pa.array(scores)],
+                                             names=schema.names)
 
     letters = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    read = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), letters.alias("letters"))
-    return read.mapInArrow(run, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, lang_pred string, score double")
+    return docs.select(*dict.fromkeys([*names, "text"]), letters.alias("_letters")).mapInArrow(run, schema)

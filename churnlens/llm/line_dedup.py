@@ -32,6 +32,7 @@ BANDS, ROWS = 12, 5
 BINS = BANDS * ROWS
 _EMPTY = np.uint32(0xFFFFFFFF)
 _LINES_AT_ONCE = 20_000
+_SIGNED_AT_ONCE = 500  # few enough for the processor's cache
 _SPARK_SEED = 42  # of the SQL function xxhash64
 _NOT_BLANK = r"(?U)\S"
 
@@ -64,7 +65,8 @@ def _signatures(lines: list[str]) -> np.ndarray:
 
 
 def _bands(lines: list[str]) -> pa.RecordBatch:
-    rows = np.ascontiguousarray(_signatures(lines).reshape(len(lines), BANDS, ROWS))
+    signed = [_signatures(lines[i : i + _SIGNED_AT_ONCE]) for i in range(0, len(lines), _SIGNED_AT_ONCE)]
+    rows = np.concatenate(signed).reshape(len(lines), BANDS, ROWS)
     keys = np.zeros((len(lines), BANDS), "u8")
     for i in range(ROWS):
         keys = (keys ^ rows[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)

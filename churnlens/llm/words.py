@@ -26,7 +26,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-HOME_BYTES = 16 << 20
+HOME_BYTES = 8 << 20
 PART_BYTES = 16 << 20
 MESSAGE_SQL = "part int, home int, words binary, numbers binary"
 MESSAGE = pa.schema([("part", pa.int32()), ("home", pa.int32()), ("words", pa.binary()), ("numbers", pa.binary())])
