@@ -95,6 +95,67 @@ def monthly_base(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
         "month", "opening", "gained", "lost", "closing", F.try_divide("lost", "opening").alias("churn_rate"))
 
 
+def monthly_observations(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each active record as it stood at the start of each month, and whether its subscriber was ``lost`` in it.
+
+    A version counts in every month that starts within its span, so nothing
+    that happened later can show in it. Someone lost and regained within the
+    month was not lost. Months run from the first change to the last.
+    """
+    next_month = F.add_months(utc_month("valid_from"), 1)
+    span = changes.where(is_valid_op()).agg(
+        F.min(utc_month("changed_at")).alias("_first"), F.max(utc_month("changed_at")).alias("_last"))
+    versions = record_versions(subscribers, changes).where(_is_active()).join(F.broadcast(span))  # `span` is one row
+    observed = (
+        versions.withColumn("_from", F.coalesce(next_month, "_first"))
+        .withColumn("_to", F.coalesce(utc_month("valid_to"), "_last"))
+        .where("_from <= _to")
+        .withColumn("month", F.explode(F.expr("sequence(_from, _to, interval 1 month)")))
+    )
+    lost = activity_flips(subscribers, changes).where("was_active AND NOT is_active").select(
+        "customerID", "month", F.lit(True).alias("lost"))
+    attributes = [c for c in S.SUBSCRIBER_COLUMNS if c != S.LABEL]
+    return observed.join(lost, ["customerID", "month"], "left").select(
+        "month", *attributes, F.coalesce("lost", F.lit(False)).alias("lost"))
+
+
+def restated_base(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each month's lost and closing subscribers as known when it ended, and as known now.
+
+    A change is known from the month in which it had both happened and arrived.
+    What was known of a subscriber at a month's end is then the latest change
+    of all months up to it, a running maximum over one row per subscriber and
+    month. Changes that arrived in a month but happened earlier also alter how
+    that month opened.
+    """
+    happened = utc_month("changed_at")
+    known = F.greatest(happened, utc_month("ingested_at"))
+    state = F.struct("changed_at", "change_id", (_is_active() & (F.col("op") != S.DELETE_OP)).alias("active"))
+    valid = changes.where(is_valid_op())
+    monthly = valid.groupBy("customerID", known.alias("month")).agg(
+        F.max(state).alias("_any"), F.max(F.when(happened < known, state)).alias("_old"))
+    earlier = F.max("_any").over(
+        Window.partitionBy("customerID").orderBy("month").rowsBetween(Window.unboundedPreceding, -1))
+    started = subscribers.groupBy("customerID").agg(F.max(_is_active()).alias("_started"))
+
+    def active(latest: Column) -> Column:
+        return F.coalesce(latest["active"], F.col("_started"), F.lit(False))
+
+    views = monthly.withColumn("_earlier", earlier).join(started, "customerID", "left").select(
+        "month", active(F.col("_earlier")).alias("before"),
+        active(F.greatest("_earlier", "_old")).alias("opening"), active(F.greatest("_earlier", "_any")).alias("closing"))
+    then = views.groupBy("month").agg(
+        F.count_if(F.expr("opening AND NOT closing")).alias("lost_then"),
+        (F.count_if("closing") - F.count_if("before")).alias("_gain"))
+    late = valid.where(utc_month("ingested_at") > happened).groupBy(happened.alias("month")).agg(
+        F.count_distinct("change_id").alias("n_late"))
+    start = subscribers.where(_is_active()).agg(F.count_distinct("customerID").alias("_start"))
+    now = monthly_base(subscribers, changes).select("month", F.col("lost").alias("lost_now"), F.col("closing").alias("closing_now"))
+    every = now.join(then, "month", "left").join(late, "month", "left").fillna(0).join(F.broadcast(start))  # one row
+    closing_then = F.col("_start") + F.sum("_gain").over(Window.orderBy("month"))
+    return every.select("month", "lost_then", "lost_now", closing_then.alias("closing_then"), "closing_now", "n_late")
+
+
 def changed_charge(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     """``customerID`` of those whose monthly charge changed: ids once, in any order.
 

@@ -58,6 +58,58 @@ def monthly_churn_report(spark: SparkSession, root: str) -> DataFrame:
     return H.monthly_base(tables.subscribers(spark, root), tables.subscriber_changes(spark, root))
 
 
+def _state_sql(moment: str, changes: str) -> str:
+    """The subscriber table at a moment, from the valid changes among ``changes`` made before it."""
+    return f"""
+    (WITH last AS (SELECT * FROM (SELECT DISTINCT * FROM {changes}) v WHERE changed_at < {moment}
+                   QUALIFY row_number() OVER (PARTITION BY customerID ORDER BY changed_at DESC, change_id DESC) = 1)
+     SELECT * FROM subscribers s WHERE NOT EXISTS (FROM last l WHERE l.customerID = s.customerID)
+     UNION ALL SELECT {_COLUMNS} FROM last WHERE op <> 'delete')"""
+
+
+_OBSERVED = ", ".join(c for c in S.SUBSCRIBER_COLUMNS if c != S.LABEL)
+
+
+def monthly_observations_sql(month: str) -> str:
+    """The observations of one month (its first day as text), from the states at its start and its end."""
+    start, end = f"TIMESTAMPTZ '{month} 00:00:00+00'", f"(TIMESTAMPTZ '{month} 00:00:00+00' + INTERVAL 1 MONTH)"
+    return f"""
+    WITH valid AS ({VALID_CHANGES_SQL}), opening AS {_state_sql(start, "valid")}, closing AS {_state_sql(end, "valid")}
+    SELECT DATE '{month}' AS month, {_OBSERVED},
+           customerID NOT IN (SELECT customerID FROM closing WHERE Churn = 'No') AS lost
+    FROM opening WHERE Churn = 'No'"""
+
+
+def write_monthly_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the table a forward-looking churn model learns from, one folder per month."""
+    target = out or fresh_path(spark, "tables", "monthly_observations")
+    rows = H.monthly_observations(tables.subscribers(spark, root), tables.subscriber_changes(spark, root))
+    # Whole months for each task, but large ones split, so that neither files nor tasks get out of hand.
+    rows.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(target)
+    return spark.read.schema(rows.schema).parquet(target).select(rows.columns)
+
+
+def restated_month_sql(month: str) -> str:
+    """One month's figures as known at its end and now, each from two whole states."""
+    start, end = f"TIMESTAMPTZ '{month} 00:00:00+00'", f"(TIMESTAMPTZ '{month} 00:00:00+00' + INTERVAL 1 MONTH)"
+    ids = "SELECT DISTINCT customerID FROM {} WHERE Churn = 'No'"
+    states = {"a_then": _state_sql(start, "arrived"), "b_then": _state_sql(end, "arrived"),
+              "a_now": _state_sql(start, "valid"), "b_now": _state_sql(end, "valid")}
+    return f"""
+    WITH valid AS ({VALID_CHANGES_SQL}), arrived AS (SELECT * FROM valid WHERE ingested_at < {end}),
+    {", ".join(f"{name} AS ({ids.format(state)})" for name, state in states.items())}
+    SELECT DATE '{month}' AS month,
+           (SELECT count(*) FROM a_then WHERE customerID NOT IN (FROM b_then)) AS lost_then,
+           (SELECT count(*) FROM a_now WHERE customerID NOT IN (FROM b_now)) AS lost_now,
+           (SELECT count(*) FROM b_then) AS closing_then, (SELECT count(*) FROM b_now) AS closing_now,
+           (SELECT count(*) FROM valid WHERE changed_at >= {start} AND changed_at < {end} AND ingested_at >= {end}) AS n_late"""
+
+
+def churn_report_restatements(spark: SparkSession, root: str) -> DataFrame:
+    """How far late changes restate each month's lost and closing subscribers."""
+    return H.restated_base(tables.subscribers(spark, root), tables.subscriber_changes(spark, root))
+
+
 PLAN_CHANGE_CHURN_SQL = f"""
 WITH merged AS ({MERGED_SUBSCRIBERS_SQL}),
 stated AS (SELECT customerID, MonthlyCharges AS charge FROM ({VALID_CHANGES_SQL}) WHERE op <> 'delete' AND charge IS NOT NULL),

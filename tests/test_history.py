@@ -3,13 +3,16 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from churnlens import schema as S
 from churnlens.operators import history as H
 from churnlens.operators.changes import merge_changes
 from churnlens.plans import exploration as EX
-from churnlens.plans import study
+from churnlens.plans import history, study
 from churnlens.sources.tables import subscriber_changes, subscribers
+from tests.compare import assert_same
+from tests.conftest import data_dir, duck_for
 
 
 def at(day):
@@ -66,6 +69,34 @@ def test_monthly_base(small):
     assert H.monthly_base(small[0], small[1].limit(0)).count() == 0
 
 
+def test_observations_show_only_what_was_known(small):
+    got = H.monthly_observations(*small)
+    assert sorted((r.month.month, r.customerID, r.MonthlyCharges, r.lost) for r in got.collect()) == [
+        (1, "a", 10.0, True), (1, "b", 20.0, False), (2, "b", 20.0, False), (3, "b", 20.0, False),
+        (4, "b", 20.0, False), (4, "d", 40.0, True)]
+
+
+def test_restatements(small):
+    subscribers, changes = small
+    # All changes arrived in May, after every month had ended.
+    assert [tuple(r)[1:] for r in H.restated_base(*small).orderBy("month").collect()] == [
+        (0, 1, 2, 1, 3), (0, 0, 2, 1, 0), (0, 0, 2, 2, 1), (0, 1, 2, 1, 4)]
+    # A deletion of 31 January that arrives in February is missing from January's figures only.
+    arrival = F.when(F.col("change_id") == 1, F.lit(at("02-02T00:00:00"))).otherwise(F.col("changed_at"))
+    rows = H.restated_base(subscribers, changes.withColumn("ingested_at", arrival)).orderBy("month").collect()
+    assert [tuple(r)[1:] for r in rows] == [(0, 1, 2, 1, 1), (0, 0, 1, 1, 0), (0, 0, 2, 2, 0), (1, 1, 1, 1, 0)]
+
+
+@pytest.mark.parametrize("scale", ["odd", "sf0.001"])
+def test_months_match_whole_states(spark, scale):
+    root, con = data_dir(scale), duck_for(data_dir(scale))
+    months = [str(r.month) for r in history.monthly_churn_report(spark, root).collect()]
+    assert_same(history.write_monthly_observations(spark, root), con,
+                " UNION ALL ".join(f"({history.monthly_observations_sql(m)})" for m in months))
+    assert_same(history.churn_report_restatements(spark, root), con,
+                " UNION ALL ".join(f"({history.restated_month_sql(m)})" for m in months))
+
+
 def test_changed_charge(small):
     assert [r.customerID for r in H.changed_charge(*small).collect()] == ["c"]
 
