@@ -60,6 +60,12 @@ def quarantined_changes(spark: SparkSession, root: str) -> DataFrame:
     return CH.dedupe_changes(bad)
 
 
+def check_changes(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """List the problems of the change feed, and write the changes that no merge may apply to a quarantine."""
+    quarantined_changes(spark, root).write.mode("errorifexists").parquet(out or fresh_path(spark, "quarantine", "changes"))
+    return change_problems(spark, root)
+
+
 LATEST_CHANGE_SQL = (
     f"SELECT customerID, change_id, op, changed_at, CAST(n_changes AS BIGINT) AS n_changes FROM ({LAST_VALID_CHANGES_SQL}) l"
 )

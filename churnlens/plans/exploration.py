@@ -14,7 +14,9 @@ from churnlens import schema as S
 from churnlens.operators import association as A
 from churnlens.operators import cleaning as C
 from churnlens.operators import profiling as P
-from churnlens.plans.cleaning import CLEAN_SUBSCRIBERS_SQL, DECIMAL_REGEX_SQL, TYPED_SUBSCRIBERS_SQL
+from churnlens.operators import quality as Q
+from churnlens.plans.cleaning import CLEAN_SUBSCRIBERS_SQL, DECIMAL_REGEX_SQL, TYPED_SUBSCRIBERS_SQL, clean_subscribers_sql
+from churnlens.plans.quality import STANDARDIZED_CATEGORIES_SQL
 from churnlens.sources import tables
 from churnlens.sources.views import RAW_VIEW, RECODED_VIEW, TYPED_VIEW, register_study_views, view_row_counts
 
@@ -391,3 +393,56 @@ def charge_consistency(spark: SparkSession, root: str) -> DataFrame:
         F.count_if(F.col(S.LABEL) == F.lit(S.CHURNED)).alias("n_churned"),
         (F.count_if(F.col(S.LABEL) == F.lit(S.CHURNED)) / F.count(F.lit(1))).alias("churn_rate"),
     )
+
+
+def _cells_sql(columns: list[str]) -> str:
+    """One row per present value of each row of ``numbered``, which has an ``id``."""
+    return " UNION ALL ".join(
+        f"SELECT id, Churn, {i} AS place, '{c}' AS name, CAST({c} AS VARCHAR) AS value FROM numbered WHERE {c} IS NOT NULL"
+        for i, c in enumerate(columns))
+
+
+CATEGORY_ASSOCIATION_SQL = f"""
+WITH standardized AS ({STANDARDIZED_CATEGORIES_SQL}),
+numbered AS (SELECT row_number() OVER () AS id, * FROM ({clean_subscribers_sql("standardized")})),
+cells AS ({_cells_sql([*S.ATTRIBUTE_COLUMNS, S.LABEL])}),
+seen AS (SELECT a.name AS l, b.name AS r, a.value AS lv, b.value AS rv, count(*) AS o
+         FROM cells a JOIN cells b ON a.id = b.id AND a.place < b.place GROUP BY ALL),
+lefts AS (SELECT l, r, lv, sum(o) AS nl FROM seen GROUP BY ALL),
+rights AS (SELECT l, r, rv, sum(o) AS nr FROM seen GROUP BY ALL),
+sizes AS (SELECT l, r, sum(o) AS n, least(count(DISTINCT lv), count(DISTINCT rv)) AS k FROM seen GROUP BY ALL),
+grid AS (SELECT l, r, n, k, nl * nr / n AS e, coalesce(o, 0) AS o
+         FROM lefts JOIN rights USING (l, r) JOIN sizes USING (l, r) LEFT JOIN seen USING (l, r, lv, rv)),
+measured AS (SELECT l, r, n, k, sum((o - e) ** 2 / e) AS chi FROM grid GROUP BY ALL)
+SELECT l AS left_column, r AS right_column, n::BIGINT AS n, CASE WHEN k > 1 THEN chi END AS chi_square,
+       CASE WHEN k > 1 THEN sqrt(chi / (n * (k - 1))) END AS cramers_v FROM measured
+"""
+
+
+def category_association(spark: SparkSession, root: str) -> DataFrame:
+    """How strongly every two category attributes, churn included, depend on each other."""
+    rows = Q.standardize_categories(tables.subscribers(spark, root), tables.value_domains(spark, root))
+    return A.category_association(C.clean_subscribers(rows), [*S.ATTRIBUTE_COLUMNS, S.LABEL])
+
+
+CHURN_SEGMENTS_SQL = f"""
+WITH numbered AS (SELECT row_number() OVER () AS id, * FROM ({CLEAN_SUBSCRIBERS_SQL}) WHERE Churn IN ('No', 'Yes')),
+cells AS (SELECT *, {{'name': name, 'value': value}} AS c FROM ({_cells_sql(S.ATTRIBUTE_COLUMNS)})),
+members AS (
+    SELECT [] AS s, Churn FROM numbered UNION ALL SELECT [c], Churn FROM cells
+    UNION ALL SELECT [a.c, b.c], a.Churn FROM cells a JOIN cells b ON a.id = b.id AND a.place < b.place
+    UNION ALL SELECT [a.c, b.c, d.c], a.Churn FROM cells a JOIN cells b ON a.id = b.id AND a.place < b.place
+              JOIN cells d ON d.id = b.id AND b.place < d.place),
+rated AS (SELECT s, count(*) AS n, count(*) FILTER (Churn = 'Yes') AS n_churned, n_churned / n AS churn_rate
+          FROM members GROUP BY s HAVING 100 * count(*) >= (SELECT count(*) FROM numbered)),
+parts AS (SELECT s AS own, unnest([[], [s[1]], [s[2]], [s[3]], [s[1], s[2]], [s[1], s[3]], [s[2], s[3]]]) AS s FROM rated),
+bars AS (SELECT own, max(churn_rate) AS bar FROM parts JOIN rated USING (s) WHERE len(s) < len(own) GROUP BY own)
+SELECT s[1].name AS attribute_1, s[1].value AS value_1, s[2].name AS attribute_2, s[2].value AS value_2,
+       s[3].name AS attribute_3, s[3].value AS value_3, n, n_churned, churn_rate
+FROM rated JOIN bars ON own = s WHERE churn_rate > bar
+"""
+
+
+def churn_segments(spark: SparkSession, root: str) -> DataFrame:
+    """Segments of up to three attribute values that leave more often than any part of them suggests."""
+    return A.churn_segments(A.labelled_rows(_clean(spark, root)), S.ATTRIBUTE_COLUMNS)

@@ -46,16 +46,15 @@ def export_file_audit(spark: SparkSession, root: str) -> DataFrame:
     return X.audit_exports(tables.subscriber_exports(spark, root), S.EXPECTED_EXPORT_HEADER, len(S.SUBSCRIBER_COLUMNS))
 
 
-def export_inferred_schema(spark: SparkSession, root: str) -> DataFrame:
-    """Column names from the header and types inferred from the data, one row per column."""
-    schema, _ = X.scan_exports(tables.subscriber_exports(spark, root))
-    return X.schema_table(spark, schema)
-
+def write_export_scan(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Read all exports as one CSV source, write the parsed rows and return their schema, one row per column.
 
-def export_scan(spark: SparkSession, root: str) -> DataFrame:
-    """All export data lines parsed with the inferred schema."""
-    _, rows = X.scan_exports(tables.subscriber_exports(spark, root))
-    return rows
+    Column names come from the header, types from the data.
+    """
+    target = out or fresh_path(spark, "tables", "export_scan")
+    schema, rows = X.scan_exports(tables.subscriber_exports(spark, root))
+    rows.write.mode("errorifexists").parquet(target)
+    return X.schema_table(spark, schema)
 
 
 def export_records_fitting_schema(spark: SparkSession, root: str) -> DataFrame:

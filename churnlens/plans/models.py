@@ -23,6 +23,7 @@ from churnlens.operators import evaluation as EV
 from churnlens.operators import modeling as M
 from churnlens.operators.changes import merge_changes
 from churnlens.plans.cleaning import CLEAN_SUBSCRIBERS_SQL
+from churnlens.plans.history import write_monthly_observations
 from churnlens.session import cut_lineage, fresh_path
 from churnlens.sources import exports as X
 from churnlens.sources import tables
@@ -284,6 +285,32 @@ def all_attributes_model(spark: SparkSession, root: str, out: str | None = None)
     return frames[0].unionByName(frames[1])
 
 
+def next_month_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """How well two models foresee who leaves in the latest month, which neither has seen.
+
+    ``next_month`` learned from each earlier month's active subscribers whether
+    they were lost in it, and is saved; ``study`` learned from those already gone.
+    """
+    observed = write_monthly_observations(spark, root)
+    latest = observed.agg(F.max("month")).first()[0]
+    rows = M.add_features(C.clean_subscribers(observed)).withColumn("label", F.col("lost").cast("double"))
+    path = out or fresh_path(spark, "models", "next_month")
+    train = M.training_frame(rows.where(F.col("month") < F.lit(latest))).persist()
+    try:
+        M.fit_gbt(train).write().save(path)
+    finally:
+        train.unpersist()
+    prepared = prepare(spark, root)
+    test, frames = rows.where(F.col("month") == F.lit(latest)), []
+    for name, model, labels in (("next_month", load_model(path), (1.0, 0.0)),
+                                ("study", load_model(fitted_model_path(spark, root)), (prepared.positive, prepared.negative))):
+        scored = cut_lineage(M.score(model, test, *labels).select("label", "p_positive"))
+        counts = scored.agg(F.count(F.lit(1)).alias("n_test"), F.count_if(F.col("label") == 1.0).alias("n_lost"))
+        frames.append(counts.join(F.broadcast(EV.area_under_curve(scored, 1.0))).select(  # one row each
+            F.lit(name).alias("model"), F.lit(latest).cast("date").alias("month"), "n_test", "n_lost", "auc"))
+    return frames[0].unionByName(frames[1])
+
+
 def write_retention_list(spark: SparkSession, root: str, out: str | None = None, model_path: str | None = None) -> DataFrame:
     """Rank current subscribers by the monthly revenue they are expected to take with them; write the list.
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 from churnlens import schema as S
 from churnlens.operators import quality as Q
 from churnlens.plans.cleaning import DECIMAL_REGEX_SQL
+from churnlens.session import fresh_path
 from churnlens.sources import tables
 
 # Columns the domain table describes: the 16 attributes and the label.
@@ -105,6 +106,13 @@ def quarantined_subscriber_rows(spark: SparkSession, root: str) -> DataFrame:
     return quarantined
 
 
+def check_categories(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """List every offending category cell, and write the rows that hold one to a quarantine."""
+    quarantined_subscriber_rows(spark, root).write.mode("errorifexists").parquet(
+        out or fresh_path(spark, "quarantine", "subscribers"))
+    return offending_category_cells(spark, root)
+
+
 def _standardized_sql(column: str) -> str:
     return (
         f"COALESCE((SELECT min(d.value) FROM value_domains d WHERE d.column_name = '{column}' "

@@ -45,6 +45,8 @@ PAIRS = [
     (EX.tenure_band_churn, EX.TENURE_BAND_CHURN_SQL),
     (EX.payment_billing_churn, EX.PAYMENT_BILLING_CHURN_SQL),
     (EX.charge_consistency, EX.CHARGE_CONSISTENCY_SQL),
+    (EX.category_association, EX.CATEGORY_ASSOCIATION_SQL),
+    (EX.churn_segments, EX.CHURN_SEGMENTS_SQL),
     (QU.data_quality_summary, QU.DATA_QUALITY_SUMMARY_SQL),
     (QU.category_value_counts, QU.CATEGORY_VALUE_COUNTS_SQL),
     (QU.offending_category_cells, QU.OFFENDING_CATEGORY_CELLS_SQL),
