@@ -64,17 +64,21 @@ def _signatures(lines: list[str]) -> np.ndarray:
     return np.take_along_axis(twice, nearest, axis=1) + borrowed * np.uint32(0x85EBCA6B)
 
 
-def _bands(lines: list[str]) -> pa.RecordBatch:
+def _band_keys(lines: list[str]) -> np.ndarray:
+    """(line, band): hash of the band's part of the signature."""
     signed = [_signatures(lines[i : i + _SIGNED_AT_ONCE]) for i in range(0, len(lines), _SIGNED_AT_ONCE)]
     rows = np.concatenate(signed).reshape(len(lines), BANDS, ROWS)
     keys = np.zeros((len(lines), BANDS), "u8")
     for i in range(ROWS):
         keys = (keys ^ rows[:, :, i]) * np.uint64(0x9E3779B97F4A7C15)
         keys ^= keys >> np.uint64(32)
-    keys += np.arange(BANDS, dtype="u8")
+    return (keys + np.arange(BANDS, dtype="u8")).view("i8")
+
+
+def _bands(lines: list[str]) -> pa.RecordBatch:
     items = np.array([xxhash.xxh64_intdigest(line.encode(), _SPARK_SEED) for line in lines], "u8")
     return pa.RecordBatch.from_arrays(
-        [pa.array(np.repeat(items, BANDS).view("i8")), pa.array(keys.ravel().view("i8"))], names=["item", "band"])
+        [pa.array(np.repeat(items, BANDS).view("i8")), pa.array(_band_keys(lines).ravel())], names=["item", "band"])
 
 
 def _sketch(batches):
@@ -94,17 +98,16 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     texts = docs.where("text IS NOT NULL").select("text")
     family = families(texts.mapInArrow(_sketch, "item long, band long"))
     lines = texts.select(F.explode(F.split("text", "\n")).alias("text")).where(F.length("text") >= SHINGLE)
-    members = (
-        lines.groupBy(F.xxhash64("text").alias("item"))  # a frequent line leaves each task once
-        .agg(F.first("text").alias("text"))
-        .join(family, F.col("item") == F.col("node"))
-        .select(F.col("component").alias("family"), "item", F.lit(1).alias("weight"), "text")
-    )
+    # A frequent line leaves each task once.
+    distinct = lines.groupBy(F.xxhash64("text").alias("item")).agg(F.first("text").alias("text"))
+
+    def bands(some: list[bytes]) -> np.ndarray:
+        return _band_keys([line.decode() for line in some])
 
     def shingles(line: bytes) -> np.ndarray:
         return np.unique(_character_shingles([line.decode()])[0])
 
-    linked = link_members(members, shingles, lambda left, right: similar(left, right, threshold))
+    linked = link_members(distinct, family.withColumn("weight", F.lit(1)), bands, shingles, lambda left, right: similar(left, right, threshold))
     return connected_components(
         linked.where("other IS NOT NULL").select(F.col("item").alias("a"), F.col("other").alias("b")))
 

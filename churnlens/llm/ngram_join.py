@@ -70,6 +70,10 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8, to
     factors = odd_numbers(BANDS * ROWS, seed=5)
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
+    def band_keys(found: np.ndarray) -> list[int]:
+        rows = signature(found, factors).reshape(BANDS, ROWS)
+        return [xxhash.xxh3_64_intdigest(r.tobytes(), i) - 2**63 for i, r in enumerate(rows)]
+
     def sketch(batches):
         hashes = WordHashes()
         for batch in batches:
@@ -77,9 +81,7 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8, to
             for text in batch.column(1).cast(pa.binary()):
                 found = word_shingles(text.as_py(), size, hashes)
                 keys.append(xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None)
-                rows = signature(found, factors).reshape(BANDS, ROWS)
-                bands.append([xxhash.xxh3_64_intdigest(r.tobytes(), i) - 2**63 for i, r in enumerate(rows)]
-                             if len(found) else [])
+                bands.append(band_keys(found) if len(found) else [])
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(keys, pa.binary()), pa.array(bands, pa.list_(pa.int64()))],
                 names=["doc_id", "key", "bands"])
@@ -89,15 +91,14 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8, to
         F.min(F.struct("doc_id", "bands")).alias("first"), F.count("*").alias("weight"))
     copies = copies.select("key", "first.doc_id", "first.bands", "weight").withColumnRenamed("doc_id", "item")
     family = families(copies.select("item", F.explode("bands").alias("band")))
-    members = (
-        texts.join(family, F.col("doc_id") == F.col("node"))
-        .join(copies.select("item", "weight"), F.col("doc_id") == F.col("item"))
-        .select(F.col("component").alias("family"), "item", "weight", "text")
-    )
+    family = cut_lineage(family.join(copies.select("item", "weight"), "item"))
 
     def shingles(text: bytes) -> np.ndarray:
         return word_shingles(text, size, WordHashes())
 
+    def bands(some: list[bytes]) -> np.ndarray:
+        return np.array([band_keys(shingles(text)) for text in some])
+
     def links(left, right):
         marks = [np.stack([signature(s, factors) for s in side]) for side in (left, right)]
         likely = _likely(*marks, threshold, tolerance)
@@ -106,7 +107,7 @@ def similar_documents(docs: DataFrame, size: int = 5, threshold: float = 0.8, to
             likely[np.ix_(rows, columns)] &= similar([left[i] for i in rows], [right[i] for i in columns], threshold)
         return likely
 
-    linked = cut_lineage(link_members(members, shingles, links))
+    linked = cut_lineage(link_members(texts.withColumnRenamed("doc_id", "item"), family, bands, shingles, links))
     classes = connected_components(linked.where("other IS NOT NULL").select(F.col("item").alias("a"), F.col("other").alias("b")))
     counts = linked.groupBy("item").agg(F.sum("links").alias("links"))
     answers = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnlens.llm import bpe, chat, class_lm, decontamination, language_id, line_dedup, ngram_join
-from churnlens.llm import permutation_index, repeated_passages, url_filter
+from churnlens.llm import permutation_index, repeated_passages, similar_sets, url_filter
 
 DOCS = "doc_id long, text string, lang string, node string"  # `node` clashes with a name used inside
 
@@ -90,7 +90,11 @@ def test_passages_around_a_frequent_line_are_spread():
     assert max(Counter(key for batch in filed for key in batch["anchor"].to_pylist()).values()) < n / 2
 
 
-def test_similar_documents(docs, texts, empty):
+@pytest.mark.parametrize("large_family", [similar_sets.LARGE_FAMILY, 1])
+def test_similar_documents(docs, texts, empty, monkeypatch, large_family):
+    monkeypatch.setattr(similar_sets, "LARGE_FAMILY", large_family)
+    monkeypatch.setattr(similar_sets, "BLOCK_ITEMS", 512 if large_family > 1 else 2)
+
     def runs(text):
         words = "".join(c.lower() if c.isascii() else c for c in text)
         words = "".join(c if c.isalnum() or not c.isascii() else " " for c in words).split()
@@ -106,6 +110,37 @@ def test_similar_documents(docs, texts, empty):
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_chained_items_meet_by_band(spark):
+    """Of 400 items that each share a band with the next only, no more than two meet."""
+    chain = spark.createDataFrame([(0, 400, i, 1, bytearray(b"%d" % i)) for i in range(400)],
+                                  "family long, members long, item long, weight long, text binary")
+
+    def bands(some):
+        return np.array([[int(t) // 2, (int(t) + 1) // 2] for t in some])
+
+    groups = similar_sets._by_band(chain, bands)
+    assert groups.groupBy("at", "band").count().where("count <> 2").count() == 0
+    assert groups.select("item").distinct().count() == 400
+    linked = similar_sets.link_members(
+        chain.select("item", "text"), chain.select("item", "family", F.lit(10**6).cast("long").alias("members"), "weight"), bands,
+        lambda text: np.array([int(text)]), lambda left, right: np.ones((len(left), len(right)), bool))
+    assert {r.n for r in linked.groupBy("item").agg(F.sum("links").alias("n")).collect()} == {1, 2}
+
+
+def test_lines_against_all_pairs(spark):
+    rng = random.Random(12)
+    lines = ["".join(rng.choices("abcdefgh ", k=rng.randint(40, 90))) for _ in range(60)]
+    lines += [line[:20] + "#" + line[20:] for line in lines[:20]] + [line + "!" for line in lines[10:30]] + lines[:5]
+    rows = [(i, "\n".join(lines[i * 7 : i * 7 + 7])) for i in range(15)]
+    sets = [{line[i : i + 8] for i in range(len(line) - 7)} for line in lines]
+    pairs = [(a, b) for a in range(len(lines)) for b in range(a) if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b])]
+    root, _ = groups(pairs, len(lines))
+    got = line_dedup.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    for r in got.collect():
+        own = range(r.doc_id * 7, min(r.doc_id * 7 + 7, len(lines)))
+        assert r.text == "\n".join(lines[i] for i in own if root[i] == i)
+
+
 def test_documents_without_id_stay(spark):
     rows = [(None, "one and the same text"), (5, "one and the same text"), (6, "one and the same text"), (None, "another")]
     kept = ngram_join.one_of_each_class(spark.createDataFrame(rows, "doc_id long, text string"))
