@@ -5,6 +5,8 @@ subdomains, and the longest fitting rule decides. Urls that no rule fits get
 the verdict of gradient-boosted trees over lexical features (length, path
 depth, digit share, character entropy, parameter count, host labels and
 statistics of the host's last label), trained on urls that the rules decide.
+Half of these urls, by a hash, only tell how often a suffix is blocked; the
+trees learn from the other half, so no url's own verdict is among its features.
 
 A NULL url, or one without ``://``, has an empty host and path; no rule fits
 it and the trees judge its (zero) features. Repeated rows are judged alike.
@@ -22,9 +24,6 @@ from pyspark.sql import functions as F
 
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-#: Host suffixes are counted in this many hashed groups, so their table is bounded.
-SUFFIX_GROUPS = 1024
-
 
 class Rule(NamedTuple):
     host: str
@@ -84,8 +83,37 @@ def _lexical_features() -> dict[str, Column]:
     }
 
 
-def _suffix_group() -> Column:
-    return F.pmod(F.xxhash64(F.substring_index("host", ".", -1)), F.lit(SUFFIX_GROUPS))
+def _counts_for_suffix() -> Column:
+    """Whether a url's verdict goes into its suffix's statistics, not into training."""
+    return F.pmod(F.xxhash64("url", F.lit("suffix")), F.lit(2)) == 0
+
+
+def with_features(judged: DataFrame) -> DataFrame:
+    """Add ``features`` to rows of ``url, host, path, by_rule``."""
+    counted = F.when(_counts_for_suffix(), F.col("by_rule"))
+    judged = judged.withColumn("suffix", F.substring_index("host", ".", -1))
+    suffixes = judged.groupBy("suffix").agg(
+        F.log1p(F.count("*").cast("double")).alias("f_suffix_pages"),
+        ((F.count_if(counted == "block") + 1) / (F.count(counted) + 2)).alias("f_suffix_blocked"),
+    )
+    featured = judged.withColumns(_lexical_features()).join(suffixes, "suffix")
+    features = [c for c in featured.columns if c.startswith("f_")]
+    return VectorAssembler(inputCols=features, outputCol="features").transform(featured)
+
+
+def training_rows(featured: DataFrame, max_rows: int) -> DataFrame:
+    """``features, label`` of at most ``max_rows`` urls that a rule decides, chosen by a hash of the url."""
+    labelled = featured.where(F.col("by_rule").isNotNull() & ~_counts_for_suffix())
+    # Twice the rows wanted, by another hash, so that tasks don't each send that many.
+    share = min(1.0, 2 * max_rows / max(labelled.select("url").count(), 1))
+    drawn = F.pmod(F.xxhash64("url", F.lit("drawn")), F.lit(1 << 20)) <= int(share * (1 << 20))
+    return (
+        labelled.where(drawn)
+        .select("features", (F.col("by_rule") == "block").cast("double").alias("label"), "url", "page_id")
+        .orderBy(F.xxhash64("url"), "url", "page_id")
+        .limit(max_rows)
+        .select("features", "label")
+    )
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_training_rows: int = 20_000,
@@ -93,32 +121,18 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], max_training_rows: int =
     """Return ``page_id, host, path, rule, verdict`` for every page.
 
     The suffix statistics cover all pages. The trees learn from at most
-    ``max_training_rows`` urls that a rule decides, chosen by a hash of the
-    url. Where the rules decide no url, or decide all alike, there is nothing
-    to tell apart: the one verdict seen, or else "allow", holds for the rest.
+    ``max_training_rows`` urls. Where these hold one verdict only there is
+    nothing to tell apart: that verdict, or "allow" if there are none, holds for
+    every url that no rule fits.
     """
     judged = with_url_parts(pages.select("page_id", "url")).withColumns(
         {
             "rule": fitting_rule(rules, "name"),
             "by_rule": fitting_rule(rules, "verdict"),
-            "suffix_group": _suffix_group(),
         }
     )
-    suffixes = judged.groupBy("suffix_group").agg(
-        F.log1p(F.count("*").cast("double")).alias("f_suffix_pages"),
-        ((F.count_if(F.col("by_rule") == "block") + 1) / (F.count("by_rule") + 2)).alias("f_suffix_blocked"),
-    )
-    featured = judged.withColumns(_lexical_features()).join(F.broadcast(suffixes), "suffix_group")
-    features = [c for c in featured.columns if c.startswith("f_")]
-    featured = VectorAssembler(inputCols=features, outputCol="features").transform(featured)
-
-    labelled = (
-        featured.where("by_rule IS NOT NULL")
-        .select("features", (F.col("by_rule") == "block").cast("double").alias("label"), "url", "page_id")
-        .orderBy(F.xxhash64("url"), "url", "page_id")
-        .limit(max_training_rows)
-        .select("features", "label")
-    )
+    featured = with_features(judged)
+    labelled = training_rows(featured, max_training_rows)
     seen = sorted(r.label for r in labelled.select("label").distinct().collect())
     if len(seen) == 2:
         model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(labelled)

@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -344,3 +345,23 @@ def test_urls(spark):
     assert {v[3] for v in got.values()} == {"allow", "block"}
     assert {r.verdict for r in url_filter.judge_urls(table, []).collect()} == {"allow"}
     assert url_filter.judge_urls(table.limit(0), rules).count() == 0
+
+
+def test_trees_judge_held_out_urls(spark):
+    """Made-up urls: hosts under .bad and long query strings are blocked; a quarter of the verdicts is never shown."""
+    rng = random.Random(9)
+    rows = []
+    for i in range(1600):
+        bad = rng.random() < 0.5
+        tail = "?" + "&".join(f"k{j}={rng.randrange(10**6)}" for j in range(5)) if bad else "/about"
+        host = f"h{rng.randrange(10**5)}.{'bad' if bad and i % 3 else 'good'}"
+        rows.append((i, f"http://{host}/p{tail}", "block" if bad else "allow"))
+    pages = url_filter.with_url_parts(spark.createDataFrame(rows, "page_id long, url string, truth string"))
+    shown = F.when(F.col("page_id") % 4 != 0, F.col("truth"))
+    featured = url_filter.with_features(pages.withColumn("by_rule", shown))
+    learned = url_filter.training_rows(featured, 300)
+    assert 250 < learned.count() <= 300
+    model = GBTClassifier(maxIter=5, maxDepth=3, seed=7).fit(learned)
+    judged = model.transform(featured.where("by_rule IS NULL"))
+    right = judged.where((F.col("prediction") == 1) == (F.col("truth") == "block")).count()
+    assert right >= 0.95 * judged.count() > 300
