@@ -55,23 +55,32 @@ def _is_active(label: str | Column = S.LABEL) -> Column:
     return F.coalesce((F.col(label) if isinstance(label, str) else label) == S.RETAINED, F.lit(False))
 
 
+def _keeps_active() -> Column:
+    """Whether a valid change leaves its subscriber active."""
+    return _is_active() & (F.col("op") != S.DELETE_OP)
+
+
+def _month_ends(changes: DataFrame) -> DataFrame:
+    """``customerID, month, is_active``: how each month with changes left a subscriber."""
+    last = F.max(F.struct("changed_at", "change_id", _keeps_active().alias("is_active")))
+    return (
+        changes.where(is_valid_op())
+        .groupBy("customerID", utc_month("changed_at").alias("month"))
+        .agg(last.alias("last"))
+        .select("customerID", "month", "last.is_active")
+    )
+
+
 def activity_flips(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     """``customerID, month, was_active, is_active`` for each month in which a subscriber changed.
 
     A subscriber is active while any of its rows says that it has not left. Only
     the last change of a month matters, and months without changes have no row.
     """
-    last = F.max(F.struct("changed_at", "change_id", "op", S.LABEL))
-    monthly = (
-        changes.where(is_valid_op())
-        .groupBy("customerID", utc_month("changed_at").alias("month"))
-        .agg(last.alias("last"))
-        .select("customerID", "month", (_is_active(F.col("last")[S.LABEL]) & (F.col("last.op") != S.DELETE_OP)).alias("is_active"))
-    )
     started = subscribers.groupBy("customerID").agg(F.max(_is_active()).alias("_started"))
     earlier = F.lag("is_active").over(Window.partitionBy("customerID").orderBy("month"))
     return (
-        monthly.withColumn("_earlier", earlier)
+        _month_ends(changes).withColumn("_earlier", earlier)
         .join(started, "customerID", "left")
         .select("customerID", "month", F.coalesce("_earlier", "_started", F.lit(False)).alias("was_active"), "is_active")
     )
@@ -95,28 +104,55 @@ def monthly_base(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
         "month", "opening", "gained", "lost", "closing", F.try_divide("lost", "opening").alias("churn_rate"))
 
 
+def active_spans(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each active record that stood at the start of a month, with the ``first`` and ``last`` such month.
+
+    Only the last change of a month can stand at the start of the next one. A
+    record stands until the month of the subscriber's next change, and ``lost``
+    says that the subscriber was lost in that month, the last one; in earlier
+    months nothing happened. The span ends with the month of the last change of all.
+    """
+    attributes = [c for c in S.SUBSCRIBER_COLUMNS if c != S.LABEL]
+    month, by_month = utc_month("changed_at"), Window.partitionBy("customerID").orderBy("month")
+    valid, ends = changes.where(is_valid_op()), _month_ends(changes)
+    follow = ends.select("customerID", "month", "is_active", F.lead("month").over(by_month).alias("_until"),
+                         F.lead("is_active").over(by_month).alias("_stays"))
+    later = (
+        valid.where(_keeps_active())
+        .groupBy("customerID", month.alias("month"))
+        .agg(F.max(F.struct("changed_at", "change_id", *attributes[1:])).alias("_record"))
+        .join(follow.where("is_active"), ["customerID", "month"])
+        .select("customerID", *(F.col("_record")[c].alias(c) for c in attributes[1:]),
+                F.add_months("month", 1).alias("_from"), "_until", "_stays")
+    )
+    first = ends.groupBy("customerID").agg(F.min(F.struct("month", "is_active")).alias("_first"))
+    start = subscribers.where(_is_active()).join(first, "customerID", "left").select(
+        *attributes, F.lit(None).cast("date").alias("_from"), F.col("_first.month").alias("_until"), F.col("_first.is_active").alias("_stays"))
+    whole = valid.agg(F.min(month).alias("_begin"), F.max(month).alias("_end"))
+    return (
+        start.unionByName(later).join(F.broadcast(whole))  # `whole` is one row
+        .select(*attributes, F.coalesce("_from", "_begin").alias("first"), F.coalesce("_until", "_end").alias("last"),
+                F.coalesce(~F.col("_stays"), F.lit(False)).alias("lost"))
+        .where("first <= last")
+    )
+
+
+def observations_in(spans: DataFrame, month: Column) -> DataFrame:
+    """What ``active_spans`` say of a ``month``: the records standing at its start, and whether they were ``lost`` in it."""
+    attributes = [c for c in S.SUBSCRIBER_COLUMNS if c != S.LABEL]
+    return spans.where(month.between(F.col("first"), F.col("last"))).select(
+        month.alias("month"), *attributes, (F.col("lost") & (month == F.col("last"))).alias("lost"))
+
+
 def monthly_observations(subscribers: DataFrame, changes: DataFrame) -> DataFrame:
     """Each active record as it stood at the start of each month, and whether its subscriber was ``lost`` in it.
 
-    A version counts in every month that starts within its span, so nothing
+    A record counts in every month that starts within its span, so nothing
     that happened later can show in it. Someone lost and regained within the
     month was not lost. Months run from the first change to the last.
     """
-    next_month = F.add_months(utc_month("valid_from"), 1)
-    span = changes.where(is_valid_op()).agg(
-        F.min(utc_month("changed_at")).alias("_first"), F.max(utc_month("changed_at")).alias("_last"))
-    versions = record_versions(subscribers, changes).where(_is_active()).join(F.broadcast(span))  # `span` is one row
-    observed = (
-        versions.withColumn("_from", F.coalesce(next_month, "_first"))
-        .withColumn("_to", F.coalesce(utc_month("valid_to"), "_last"))
-        .where("_from <= _to")
-        .withColumn("month", F.explode(F.expr("sequence(_from, _to, interval 1 month)")))
-    )
-    lost = activity_flips(subscribers, changes).where("was_active AND NOT is_active").select(
-        "customerID", "month", F.lit(True).alias("lost"))
-    attributes = [c for c in S.SUBSCRIBER_COLUMNS if c != S.LABEL]
-    return observed.join(lost, ["customerID", "month"], "left").select(
-        "month", *attributes, F.coalesce("lost", F.lit(False)).alias("lost"))
+    months = F.explode(F.expr("sequence(first, last, interval 1 month)"))
+    return observations_in(active_spans(subscribers, changes).withColumn("_month", months), F.col("_month"))
 
 
 def restated_base(subscribers: DataFrame, changes: DataFrame) -> DataFrame:

@@ -81,12 +81,20 @@ def monthly_observations_sql(month: str) -> str:
 
 
 def write_monthly_observations(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Write the table a forward-looking churn model learns from, one folder per month."""
-    target = out or fresh_path(spark, "tables", "monthly_observations")
-    rows = H.monthly_observations(tables.subscribers(spark, root), tables.subscriber_changes(spark, root))
-    # Whole months for each task, but large ones split, so that neither files nor tasks get out of hand.
-    rows.hint("rebalance", "month").write.mode("errorifexists").partitionBy("month").parquet(target)
-    return spark.read.schema(rows.schema).parquet(target).select(rows.columns)
+    """Write the table a forward-looking churn model learns from, one folder per month.
+
+    A record stands for many months, so the records are written once with their
+    spans, and each month's folder is filled from these without moving rows.
+    """
+    target, held = out or fresh_path(spark, "tables", "monthly_observations"), fresh_path(spark, "tables", "active_spans")
+    H.active_spans(tables.subscribers(spark, root), tables.subscriber_changes(spark, root)).write.parquet(held)
+    spans = spark.read.parquet(held)
+    schema = H.observations_in(spans, F.col("first")).schema
+    spark.createDataFrame([], schema).write.mode("errorifexists").partitionBy("month").parquet(target)
+    months = spans.agg(F.min("first").alias("a"), F.max("last").alias("b")).where("a IS NOT NULL")
+    for month, in months.select(F.explode(F.expr("sequence(a, b, interval 1 month)"))).collect():
+        H.observations_in(spans, F.lit(month)).drop("month").write.parquet(f"{target}/month={month}")
+    return spark.read.schema(schema).parquet(target).select(schema.names)
 
 
 def restated_month_sql(month: str) -> str:

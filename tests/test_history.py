@@ -76,6 +76,11 @@ def test_observations_show_only_what_was_known(small):
         (4, "b", 20.0, False), (4, "d", 40.0, True)]
 
 
+def test_observations_are_not_shuffled(small):
+    plan = H.monthly_observations(*small)._jdf.queryExecution().executedPlan().toString()
+    assert -1 < plan.index("Generate explode(sequence") < plan.index("Exchange")  # the last step comes first
+
+
 def test_restatements(small):
     subscribers, changes = small
     # All changes arrived in May, after every month had ended.
