@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from churnlens import schema as S
+from churnlens.operators.ranking import with_running_total
+from churnlens.session import cut_lineage
 
 FEATURE_COLUMNS = ["f_monthly", "f_total"]
 FEATURE_SOURCES = [S.MONTHLY, S.TOTAL]
@@ -41,6 +43,7 @@ FOREST_PARAMS = dict(numTrees=50, maxDepth=10, impurity="gini", maxBins=32, boot
 MIN_TRAINING_PARTITIONS = 8
 TRAINING_PARTITION_ROWS = 500_000
 EQUAL_ROWS_BLOCK = 100
+BINNED_PARTITION_ROWS = 100_000
 
 
 def feature_rows(clean: DataFrame) -> DataFrame:
@@ -112,6 +115,56 @@ def training_frame(train: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS) -
     return VectorAssembler(inputCols=list(columns), outputCol="features").transform(rows).select("label", "features")
 
 
+def value_levels(rows: DataFrame, columns: Sequence[str], most: int = GBT_PARAMS["maxBins"]) -> list[list[float]]:
+    """At most ``most`` values of each column, in order, that stand for all of its values.
+
+    They are all values where these are few enough, else those in the middle of
+    ``most`` equal shares of the rows. Counts are exact, so that the same rows
+    always give the same levels.
+    """
+    cells = F.explode(F.array(*(F.struct(F.lit(i).alias("at"), F.col(c).cast("double").alias("value")) for i, c in enumerate(columns))))
+    counts = rows.select(cells.alias("cell")).groupBy("cell.at", "cell.value").agg(F.count(F.lit(1)).alias("n"))
+    ranked = with_running_total(counts, [F.col("at"), F.col("value")], "n")
+    sizes = ranked.groupBy("at").agg(F.count(F.lit(1)).alias("distinct"), F.sum("n").alias("rows"))
+
+    def middles(rank: Column) -> Column:  # how many shares have their middle up to this rank
+        return F.floor(rank * most / F.col("rows") + 0.5)
+
+    chosen = ranked.join(F.broadcast(sizes), "at").where(  # one row per column
+        (F.col("distinct") <= most) | (middles(F.col("_total")) > middles(F.col("_total") - F.col("n"))))
+    levels: list[list[float]] = [[] for _ in columns]
+    for at, value in sorted(chosen.select("at", "value").collect()):
+        levels[at].append(value)
+    return levels
+
+
+def _nearest(column: str, levels: list[float]) -> Column:
+    """The level nearest to a value, the lower one halfway; NaN stays."""
+    value = F.col(column).cast("double")
+    near = F.when(F.isnan(value), value)
+    for low, high in zip(levels, levels[1:]):
+        near = near.when(value <= (low + high) / 2, F.lit(low))
+    return near.otherwise(F.lit(levels[-1]) if levels else value)
+
+
+def binned_training_frame(train: DataFrame, columns: Sequence[str] = FEATURE_COLUMNS,
+                          numbers: Sequence[str] = FEATURE_COLUMNS) -> DataFrame:
+    """Training rows for boosted trees, each with the ``weight`` of all rows that the trees can't tell apart.
+
+    Trees split a number at no more than ``maxBins`` - 1 thresholds, which lie
+    halfway between neighbouring values. Here every number becomes the nearest of
+    ``maxBins`` levels, so the thresholds part the original values just as they
+    part the levels, and rows that are then equal are counted. On two numbers
+    this leaves some 2,000 rows, however many there were.
+    """
+    levels = dict(zip(numbers, value_levels(train, numbers)))
+    rows = train.select("label", *(_nearest(c, levels[c]).alias(c) if c in levels else F.col(c) for c in columns))
+    cells = cut_lineage(rows.groupBy("label", *columns).agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    partitions = math.ceil(cells.count() / BINNED_PARTITION_ROWS) or 1
+    laid_out = cells.repartition(partitions, "label", *columns).sortWithinPartitions(*columns, "label")
+    return VectorAssembler(inputCols=list(columns), outputCol="features").transform(laid_out).select("label", "features", "weight")
+
+
 def _binary_training_frame(train: DataFrame) -> DataFrame:
     """Training rows with the label's category metadata removed.
 
@@ -129,7 +182,10 @@ def _binary_training_frame(train: DataFrame) -> DataFrame:
 
 
 def fit_gbt(train: DataFrame, seed: int = SEED, **overrides) -> GBTClassificationModel:
+    """Boosted trees on ``label`` and ``features``; rows count by their ``weight`` where they have one."""
     params = {**GBT_PARAMS, **overrides}
+    if "weight" in train.columns:
+        params["weightCol"] = "weight"
     return GBTClassifier(featuresCol="features", labelCol="label", seed=seed, **params).fit(
         _binary_training_frame(train)
     )

@@ -170,7 +170,8 @@ def write_feature_table(spark: SparkSession, root: str, out: str | None = None)
 def fitted_model_path(spark: SparkSession, root: str, kind: str = "gbt", seed: int = M.SEED) -> str:
     """Fit a model on the training part and save it; return where it is saved."""
     path = fresh_path(spark, "models", kind)  # also sets the checkpoint folder MLlib uses while boosting
-    train = M.training_frame(prepare(spark, root, seed).train).persist()
+    rows = prepare(spark, root, seed).train
+    train = (M.binned_training_frame(rows) if kind == "gbt" else M.training_frame(rows)).persist()
     try:
         model = M.fit_gbt(train, seed) if kind == "gbt" else M.fit_random_forest(train, seed)
     finally:
@@ -295,7 +296,7 @@ def next_month_model(spark: SparkSession, root: str, out: str | None = None) ->
     latest = observed.agg(F.max("month")).first()[0]
     rows = M.add_features(C.clean_subscribers(observed)).withColumn("label", F.col("lost").cast("double"))
     path = out or fresh_path(spark, "models", "next_month")
-    train = M.training_frame(rows.where(F.col("month") < F.lit(latest))).persist()
+    train = M.binned_training_frame(rows.where(F.col("month") < F.lit(latest))).persist()
     try:
         M.fit_gbt(train).write().save(path)
     finally:

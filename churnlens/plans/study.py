@@ -112,7 +112,7 @@ def run_churn_study(
     labelled = indexer.transform(M.add_features(M.labelled_rows(clean))).withColumn(
         "split", M.split_column(S.KEY, seed)
     ).select(S.KEY, *M.FEATURE_COLUMNS, "label", "features", "split")
-    train = M.training_frame(labelled.where(F.col("split") == "train")).persist()
+    train = M.binned_training_frame(labelled.where(F.col("split") == "train")).persist()
     try:
         model = M.fit_gbt(train, seed)
     finally:

@@ -179,6 +179,22 @@ def test_training_layout_is_even_under_a_hot_key(spark):
     assert layout(df.orderBy(F.rand(1)).repartition(5)) == parts
 
 
+def test_boosted_trees_learn_from_few_weighted_rows(spark):
+    numbers = spark.range(20_000).select(
+        (F.col("id") % 3 == 0).cast("double").alias("label"), (F.col("id") % 5003 / 7).alias("f_monthly"),
+        F.when(F.col("id") % 2 == 0, 0.0).otherwise(F.sqrt("id")).alias("f_total"))
+    rows = M.binned_training_frame(numbers).collect()
+    assert len(rows) <= 2 * 32 * 32 and sum(r.weight for r in rows) == 20_000
+    assert rows == M.binned_training_frame(numbers.orderBy(F.rand(1)).repartition(5)).collect()
+    monthly, total = (sorted({r.features[i] for r in rows}) for i in (0, 1))
+    assert len(monthly) == 32 and total[0] == 0.0
+    # Thresholds halfway between the levels part the original values into the same rows.
+    edge = (monthly[9] + monthly[10]) / 2
+    assert sum(r.weight for r in rows if r.features[0] <= edge) == numbers.where(F.col("f_monthly") <= edge).count()
+    few = numbers.select(F.when(F.col("f_total") > 141.4, 9.0).otherwise(F.signum("f_total")).alias("f_total"))
+    assert M.value_levels(few, ["f_total"]) == [[0.0, 1.0, 9.0]]
+
+
 def test_rule_jobs_on_an_extract_without_churners(spark, small_root, tmp_path):
     whole = spark.read.parquet(f"{small_root}/subscribers.parquet")
     for name, rows in (("one", whole.where("Churn = 'No'")), ("none", whole.where("false"))):
