@@ -350,7 +350,7 @@ def tune_churn_model(spark: SparkSession, root: str, depths: tuple[int, ...] = (
     loss = -F.log(F.greatest(F.lit(1e-15), F.least(F.lit(1 - 1e-15), p_true)))
     sums = {depth: [0, 0.0, 0] for depth in depths}
     for fold in range(folds):
-        rows = M.training_frame(train.where(F.col("fold") != fold)).persist()
+        rows = M.binned_training_frame(train.where(F.col("fold") != fold)).persist()
         for depth in depths:
             model = M.fit_gbt(rows, maxDepth=depth)
             scored = M.score(model, train.where(F.col("fold") == fold), prepared.positive, prepared.negative)
@@ -358,7 +358,7 @@ def tune_churn_model(spark: SparkSession, root: str, depths: tuple[int, ...] = (
             sums[depth] = [a + (b or 0) for a, b in zip(sums[depth], found)]
         rows.unpersist()
     chosen = min(depths, key=lambda d: (sums[d][1], d))
-    M.fit_gbt(M.training_frame(train), maxDepth=chosen).write().save(path)
+    M.fit_gbt(M.binned_training_frame(train), maxDepth=chosen).write().save(path)
     return spark.createDataFrame(
         [(d, n, total / n, right / n, d == chosen) for d, (n, total, right) in sums.items()],
         "max_depth int, n_scored long, log_loss double, accuracy double, chosen boolean")
