@@ -220,7 +220,7 @@ def fit_attribute_encoder(train: DataFrame) -> tuple[PipelineModel, list[str]]:
 def fit_attribute_gbt(train: DataFrame, seed: int = SEED, **overrides) -> PipelineModel:
     """The study's boosted trees on all attributes; the result scores cleaned rows as they are."""
     encoder, columns = fit_attribute_encoder(train)
-    rows = training_frame(encoder.transform(train), columns).persist()
+    rows = binned_training_frame(encoder.transform(train), columns, [c for c in columns if c.startswith("number_")]).persist()
     try:
         model = fit_gbt(rows, seed, **overrides)
     finally:
