@@ -12,8 +12,7 @@ are revised in a round, so that neighbours stand still while a word moves. Round
 go on until revising every word once no longer makes the training text more
 probable.
 
-Words that occur once, or less than once in 32 MiB of text, give clustering no
-evidence and share a class of their own. In it, unseen words together get the
+Words that occur once give clustering no evidence and share a class of their own. In it, unseen words together get the
 weight of the words seen once, which a model of spelling shares out among them: the
 chance of each letter after the one before, learned from all distinct words. So
 the probabilities of all words, seen or not, never add up to more than one.
@@ -41,7 +40,7 @@ RARE = CLASSES  # the class of words too rare to be clustered, and of unseen one
 END = CLASSES + 1  # the class of the end of a text, which also stands before its first word
 STATES = CLASSES + 2
 PRIOR = 20.0  # weight of a class's overall share among the classes after another
-WORD_BITS = 25  # a clustered word occurs in so many bytes on average, and two bytes hold one word at most
+WORD_BITS = 31  # two words and a side make up a 64-bit key
 _SUMMARY = -1  # the home to which parts tell their sums
 _WORDS_AT_ONCE = 50_000
 
@@ -276,11 +275,12 @@ def _score(parts: int, counts: _Counts, classes: np.ndarray, transitions: np.nda
     return run
 
 
-def score_texts(docs: DataFrame, learn: Column, tolerance: float = 1e-3) -> DataFrame:
+def score_texts(docs: DataFrame, learn: Column, tolerance: float = 1e-3, min_count: int = 2) -> DataFrame:
     """Learn from the ``docs`` (``doc_id, text``) that ``learn`` marks and score all of them.
 
     Clustering ends when two rounds, which revise every word once, lower the
-    training perplexity by less than the share ``tolerance``.
+    training perplexity by less than the share ``tolerance``. Words that occur at
+    least ``min_count`` times are clustered, however large the texts are.
 
     Per row: ``n_tokens``; ``n_known``, those that occur in training;
     ``train_tokens``, their number there; ``base_score``, the log10 probability
@@ -291,7 +291,7 @@ def score_texts(docs: DataFrame, learn: Column, tolerance: float = 1e-3) -> Data
     told = cut_lineage(
         by_home.applyInArrow(_post_words(parts), MESSAGE_SQL)
         .groupBy("part")
-        .applyInArrow(_count_words(max(2, -(-texts.size >> WORD_BITS))), MESSAGE_SQL)
+        .applyInArrow(_count_words(min_count), MESSAGE_SQL)
     )
     counts = _sums(told, parts)
     answers = told.where(F.col("home") != _SUMMARY).groupBy("home")

@@ -213,6 +213,17 @@ def test_language(spark, docs, empty):
     assert {r.lang_pred for r in language_id.identify(docs, None).collect()} == {"und"}
 
 
+def test_words_are_clustered_whatever_the_size_of_the_texts(spark):
+    # Made up: every word occurs twice. The other text is long, but blank and not learned from.
+    docs = spark.range(200).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *(
+        F.concat(F.lit("abcdef"[i]), (F.col("id") % 100).cast("string")) for i in range(6))).alias("text"))
+    blank = spark.range(1000, 1001).select(F.col("id").alias("doc_id"), F.repeat(F.lit(" "), (F.col("id") * 70_000).cast("int")).alias("text"))
+    alone, beside = (class_lm.score_texts(d, F.col("doc_id") < 1000).where("doc_id < 1000").agg(F.sum("score")).first()[0]
+                     for d in (docs, docs.unionByName(blank)))
+    # Clustering starts from other classes when words are dealt to more parts, so scores are only alike.
+    assert beside == pytest.approx(alone, rel=0.2)
+
+
 def test_language_model(docs, texts, empty):
     tokens = {i: [*"".join(c.lower() if c.isascii() else c for c in t).encode().split(), None] for i, t in texts.items()}
     learned = {i: zlib.crc32(str(i).encode()) % 3 != 0 for i in texts}
