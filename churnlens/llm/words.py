@@ -17,11 +17,11 @@ import pickle
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -95,20 +95,21 @@ def texts_of(table: pa.Table) -> Iterator[tuple]:
 
 def code_words(table: pa.Table, parts: int, fold_case: bool) -> Coded:
     """Number the words between ASCII white space; ``fold_case`` lower-cases A to Z."""
-    numbers: dict[bytes, int] = defaultdict(count().__next__)
-    ids, learned, coded = [], [], []
+    ids, learned, found = [], [], [pa.array([], pa.binary())]
     for doc_id, learn, text in texts_of(table):
-        found = (text.lower() if fold_case else text).split()
         ids.append(doc_id)
         learned.append(learn)
-        coded.append(np.fromiter(map(numbers.__getitem__, found), "i4", len(found)))
-    keyed = sorted((zlib.crc32(w) % parts, w) for w in numbers)
-    words = [w for _, w in keyed]
-    number = np.empty(len(words), "i4")
-    number[[numbers[w] for w in words]] = np.arange(len(words), dtype="i4")
-    codes = number[np.concatenate(coded)] if len(words) else np.zeros(0, "i4")
-    return Coded(ids, np.array(learned, bool), np.array([len(c) for c in coded]), codes, words,
-                 np.array([p for p, _ in keyed], "i4"))
+        found.append(pa.array((text.lower() if fold_case else text).split(), pa.binary()))
+    numbered = pa.chunked_array(found).dictionary_encode().combine_chunks()
+    words = numbered.dictionary.to_numpy(zero_copy_only=False)
+    part = np.array([zlib.crc32(w) % parts for w in words], "i4")
+    # The order follows from the words alone, so that answers fit a home whose texts are read again.
+    by_part = pa.table({"part": part, "word": numbered.dictionary})
+    order = pc.sort_indices(by_part, [("part", "ascending"), ("word", "ascending")]).to_numpy()
+    number = np.empty(len(order), "i4")
+    number[order] = np.arange(len(order), dtype="i4")
+    return Coded(ids, np.array(learned, bool), np.array([len(f) for f in found[1:]]), number[numbered.indices.to_numpy()],
+                 words[order].tolist(), part[order])
 
 
 def pack_words(words: list[bytes]) -> bytes:

@@ -3,19 +3,23 @@
 import hashlib
 import math
 import os
+import pickle
 import random
+import time
 import zlib
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from churnlens.llm import bpe, chat, class_lm, decontamination, language_id, line_dedup, ngram_join
 from churnlens.llm import permutation_index, repeated_passages, similar_sets, url_filter
+from churnlens.llm.words import code_words, texts_of
 
 DOCS = "doc_id long, text string, lang string, node string"  # `node` clashes with a name used inside
 
@@ -376,3 +380,27 @@ def test_trees_judge_held_out_urls(spark):
     judged = model.transform(featured.where("by_rule IS NULL"))
     right = judged.where((F.col("prediction") == 1) == (F.col("truth") == "block")).count()
     assert right >= 0.95 * judged.count() > 300
+
+
+def test_words_are_numbered_much_faster_than_one_by_one():
+    rng = np.random.default_rng(3)
+    texts = [(i, True, b" ".join(b"w%d" % w for w in rng.zipf(1.3, 2000) % 10**9)) for i in range(300)]
+    home = pa.table({"texts": [zstandard.compress(pickle.dumps(texts))]})
+
+    def one_by_one():
+        found = [w for _, _, text in texts_of(home) for w in text.lower().split()]
+        numbers = {w: i for i, w in enumerate(dict.fromkeys(found))}
+        ordered = [w for _, w in sorted((zlib.crc32(w) % 5, w) for w in numbers)]
+        place = {w: i for i, w in enumerate(ordered)}
+        return ordered, np.array([place[w] for w in found])
+
+    def seconds(run) -> float:
+        began = time.process_time()
+        run()
+        return time.process_time() - began
+
+    coded, (ordered, codes) = code_words(home, 5, fold_case=True), one_by_one()
+    assert coded.words == ordered and np.array_equal(coded.codes, codes)
+    assert coded.part.tolist() == [zlib.crc32(w) % 5 for w in ordered] and coded.lengths.tolist() == [2000] * 300
+    quick, plain = (min(seconds(run) for _ in range(5)) for run in (lambda: code_words(home, 5, fold_case=True), one_by_one))
+    assert quick < plain / 1.8
