@@ -15,12 +15,10 @@ Ids are taken to be unique; a document without one keeps all its lines.
 from __future__ import annotations
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from churnlens.llm.components import connected_components
 from churnlens.llm.minhash import mixed
@@ -112,13 +110,15 @@ def similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
         linked.where("other IS NOT NULL").select(F.col("item").alias("a"), F.col("other").alias("b")))
 
 
-@F.pandas_udf(StringType())
-def _without_lines(texts: pd.Series, removed: pd.Series) -> pd.Series:
-    def cut(text: str, places) -> str:
-        gone = set(places)
-        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+def _without_lines(text: str, removed: str) -> Column:
+    """The column ``text`` without the lines whose places ``removed`` lists; NULL removes none.
 
-    return pd.Series([text if places is None else cut(text, places) for text, places in zip(texts, removed)], dtype=object)
+    The split text is bound to a name, so that it is split once and not for every line.
+    """
+    return F.expr(f"""
+        CASE WHEN {removed} IS NULL THEN {text}
+        ELSE transform(array(split({text}, '\n')), lines -> array_join(
+            transform(array_except(sequence(0, size(lines) - 1), {removed}), i -> lines[i]), '\n'))[0] END""")
 
 
 def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
@@ -147,5 +147,5 @@ def remove_repeated_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     # As one value, the document's columns can't clash with those joined to them.
     cut = docs.select(F.struct("*").alias("doc")).join(removed, F.col("doc.doc_id") == F.col("cut_id"), "left")
     columns = {c: F.col("doc")[c] for c in docs.columns} | {
-        "text": _without_lines(F.col("doc.text"), "cut_lines"), "lines_removed": gone}
+        "text": _without_lines("doc.text", "cut_lines"), "lines_removed": gone}
     return cut.select(*(value.alias(name) for name, value in columns.items()))
